@@ -295,3 +295,33 @@ def reconcile_loaded_days(spark: SparkSession, lake: str) -> DataFrame:
     return days.join(per_day, "ds", "left").select(
         "ds", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
+
+
+def read_stage_csv(spark: SparkSession, lake: str) -> DataFrame:
+    """Staged CSV text rows typed: stray headers dropped, non-numbers flagged."""
+    from kilnworks.operators.staging import typed_staged_readings
+    return typed_staged_readings(read_table(spark, lake, "staged_readings"))
+
+
+_NUMBER_SQL = ("CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               "THEN try_cast({c} AS DOUBLE) END")
+
+READ_STAGE_CSV_SQL = f"""
+WITH s AS (
+  SELECT * FROM staged_readings
+  WHERE NOT coalesce(sensor_id = 'sensor_id' AND "timestamp" = 'timestamp'
+                     AND temperature = 'temperature' AND status = 'status'
+                     AND temperature_f = 'temperature_f', false)
+), t AS (
+  SELECT sensor_id, {q.reading_time('"timestamp"')} AS ts,
+         {_NUMBER_SQL.format(c='temperature')} AS t_c, status,
+         {_NUMBER_SQL.format(c='temperature_f')} AS t_f, ds,
+         temperature AS t_text, temperature_f AS f_text
+  FROM s
+)
+SELECT sensor_id, ts AS "timestamp", t_c AS temperature, status, t_f AS temperature_f, ds,
+       coalesce((t_text IS NOT NULL AND t_text <> '' AND t_c IS NULL)
+                OR (f_text IS NOT NULL AND f_text <> '' AND t_f IS NULL)
+                OR ts IS NULL, false) AS bad
+FROM t
+"""
