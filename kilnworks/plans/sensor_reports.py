@@ -269,20 +269,19 @@ def landed_normal_readings(spark: SparkSession, lake: str) -> DataFrame:
 def reconcile_loaded_days(spark: SparkSession, lake: str) -> DataFrame:
     """Per run date: normal landed readings against loaded rows, missing and extra.
 
-    Both sides are counted per distinct (ds, sensor, time, temperature) value
-    with map-side partial aggregation, then full-outer joined on that value, so
-    repeated readings never multiply rows and hot sensors are pre-aggregated.
+    Both sides are tagged and unioned, then counted per distinct
+    (ds, sensor, time, temperature) value in one aggregation (NULLs group
+    together, partial counts combine map-side), so no join is needed and
+    repeated readings never multiply rows.
     """
     key = ["ds", "sensor_id", "timestamp", "temperature_c"]
-    expected = (landed_normal_readings(spark, lake)
-                .groupBy(*key).agg(F.count(F.lit(1)).alias("e")))
-    loaded = (read_table(spark, lake, "sensor_readings")
-              .groupBy(*key).agg(F.count(F.lit(1)).alias("l")))
-    cond = [expected[c].eqNullSafe(loaded[c]) for c in key]
-    joined = expected.join(loaded, cond, "full_outer").select(
-        F.coalesce(expected["ds"], loaded["ds"]).alias("ds"),
-        F.coalesce("e", F.lit(0)).alias("e"), F.coalesce("l", F.lit(0)).alias("l"))
-    per_day = joined.groupBy("ds").agg(
+    expected = landed_normal_readings(spark, lake).select(
+        *key, F.lit(1).alias("e"), F.lit(0).alias("l"))
+    loaded = read_table(spark, lake, "sensor_readings").select(
+        *key, F.lit(0).alias("e"), F.lit(1).alias("l"))
+    per_value = expected.unionByName(loaded).groupBy(*key).agg(
+        F.sum("e").alias("e"), F.sum("l").alias("l"))
+    per_day = per_value.groupBy("ds").agg(
         F.sum("e").alias("expected_rows"),
         F.sum("l").alias("loaded_rows"),
         F.sum(F.greatest(F.col("e") - F.col("l"), F.lit(0))).alias("missing_rows"),
@@ -296,7 +295,6 @@ def reconcile_loaded_days(spark: SparkSession, lake: str) -> DataFrame:
         "ds", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
-
 def read_stage_csv(spark: SparkSession, lake: str) -> DataFrame:
     """Staged CSV text rows typed: stray headers dropped, non-numbers flagged."""
     from kilnworks.operators.staging import typed_staged_readings

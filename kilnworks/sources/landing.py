@@ -22,43 +22,52 @@ from kilnworks.schemas import LANDED_ELEMENT
 _CORRUPT = "_corrupt"
 _LINE_SCHEMA = T.StructType(LANDED_ELEMENT.fields + [T.StructField(_CORRUPT, T.StringType())])
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
-_WS = r"^\s+|\s+$"
+
+
+_SPACE = " \t\r\n"
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, _WS, "")
+    return F.trim(c, F.lit(_SPACE))
 
 
-def decode_payload(payload: Column | str) -> Column:
-    """A struct ``(layout, elements)`` for a landing payload.
+def with_decoded_payload(files: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``layout`` and ``elements`` decoded from the payload column.
 
     ``layout`` is 'array' when the whole payload is one JSON array of objects,
     'lines' when every non-empty line is one JSON object, else 'invalid'.
-    ``elements`` is the array of text-valued reading structs (empty when invalid).
+    ``elements`` is the array of text-valued reading structs (empty when
+    invalid). Each step is its own projection so that the array parse runs
+    once per payload and lines are split and parsed only for payloads that
+    are not an array.
     """
-    p = F.col(payload) if isinstance(payload, str) else payload
+    p = F.col(payload)
     body = _strip(p)
-    as_array = F.from_json(p, T.ArrayType(LANDED_ELEMENT), _JSON_OPTIONS)
-    is_array = body.startswith("[") & body.endswith("]") & as_array.isNotNull()
-
+    looks_like_array = body.startswith("[") & body.endswith("]")
+    out = files.withColumn(
+        "_arr", F.when(looks_like_array,
+                       F.from_json(p, T.ArrayType(LANDED_ELEMENT), _JSON_OPTIONS)))
     lines = F.filter(F.transform(F.split(p, "\n"), _strip), lambda line: line != "")
-    parsed = F.transform(lines, lambda line: F.struct(
-        (line.startswith("{") & line.endswith("}")).alias("shaped"),
-        F.from_json(line, _LINE_SCHEMA,
-                    {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}).alias("rec")))
-    is_lines = (F.size(lines) > 0) & F.forall(
-        parsed, lambda x: x["shaped"] & x["rec"].isNotNull() & x["rec"][_CORRUPT].isNull())
-    line_elements = F.transform(parsed, lambda x: F.struct(
+    out = out.withColumn("_lines", F.when(F.col("_arr").isNull(), F.transform(
+        lines, lambda line: F.struct(
+            (line.startswith("{") & line.endswith("}")).alias("shaped"),
+            F.from_json(line, _LINE_SCHEMA,
+                        {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}).alias("rec")))))
+    out = out.withColumn("_is_lines", F.coalesce(
+        (F.size("_lines") > 0) & F.forall(
+            "_lines", lambda x: x["shaped"] & x["rec"].isNotNull() & x["rec"][_CORRUPT].isNull()),
+        F.lit(False)))
+    line_elements = F.transform("_lines", lambda x: F.struct(
         *[x["rec"][f.name].alias(f.name) for f in LANDED_ELEMENT.fields]))
-
     empty = F.array().cast(T.ArrayType(LANDED_ELEMENT))
-    layout = (F.when(F.coalesce(is_array, F.lit(False)), F.lit("array"))
-              .when(F.coalesce(is_lines, F.lit(False)), F.lit("lines"))
-              .otherwise(F.lit("invalid")))
-    elements = (F.when(F.coalesce(is_array, F.lit(False)), as_array)
-                .when(F.coalesce(is_lines, F.lit(False)), line_elements)
-                .otherwise(empty))
-    return F.struct(layout.alias("layout"), elements.alias("elements"))
+    is_array = F.col("_arr").isNotNull()
+    return (out.withColumn("layout", F.when(is_array, F.lit("array"))
+                           .when(F.col("_is_lines"), F.lit("lines"))
+                           .otherwise(F.lit("invalid")))
+            .withColumn("elements", F.when(is_array, F.col("_arr"))
+                        .when(F.col("_is_lines"), line_elements)
+                        .otherwise(empty))
+            .drop("_arr", "_lines", "_is_lines"))
 
 
 def landed_temperature(text: Column | str) -> Column:
@@ -68,14 +77,6 @@ def landed_temperature(text: Column | str) -> Column:
     return F.regexp_replace(t, r'^"|"$', "").try_cast("double")
 
 
-def with_decoded_payload(files: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``layout`` and ``elements`` columns decoded from the payload column."""
-    return (files.withColumn("_decoded", decode_payload(payload))
-            .withColumn("layout", F.col("_decoded.layout"))
-            .withColumn("elements", F.col("_decoded.elements"))
-            .drop("_decoded"))
-
-
 def explode_readings(decoded: DataFrame, keep: list[str] | None = None,
                      position: bool = False) -> DataFrame:
     """One row per landed reading: ``keep`` columns plus typed reading fields.
