@@ -259,3 +259,25 @@ WITH {DECODED_REPLIES_SQL}
 SELECT batch_id, received_at, position, user_id, credit_score, grade FROM decoded
 WHERE reason IS NULL AND user_id NOT IN (SELECT user_id FROM customers)
 """
+
+
+def grade_migration(spark: SparkSession, lake: str) -> DataFrame:
+    """How a full rescore would move customers between grades: one row per
+    (stored grade, rescored grade) with the number of customers. Customers
+    without income or loan amount keep their stored grade."""
+    customers = _customers(spark, lake)
+    rescored = _score_customers(customers).select("user_id", F.col("grade").alias("new_grade"))
+    moved = customers.select("user_id", "grade").join(rescored, "user_id", "left")
+    return (moved.withColumn("new_grade", F.coalesce("new_grade", "grade"))
+            .groupBy(F.col("grade").alias("stored_grade"), "new_grade")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
+GRADE_MIGRATION_SQL = f"""
+WITH r AS (
+  SELECT user_id, grade,
+         CASE WHEN income IS NOT NULL AND loan_amt IS NOT NULL
+              THEN {q.grade(q.credit_score('income', 'user_id'))} ELSE grade END AS new_grade
+  FROM customers)
+SELECT grade AS stored_grade, new_grade, count(*) AS customers FROM r GROUP BY ALL
+"""

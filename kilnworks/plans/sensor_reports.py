@@ -323,3 +323,55 @@ SELECT sensor_id, ts AS "timestamp", t_c AS temperature, status, t_f AS temperat
                 OR ts IS NULL, false) AS bad
 FROM t
 """
+
+
+def sensor_daily_profile(spark: SparkSession, lake: str) -> DataFrame:
+    """Per sensor and run date: readings, normal readings, anomalies and the
+    min / mean / max of normal temperatures (°C). Partial aggregates combine
+    map-side, so a sensor with a large share of readings stays cheap."""
+    raw = _raw(spark, lake)
+    t = F.col("temperature")
+    normal_t = F.when(is_normal(t), t)
+    return raw.groupBy("sensor_id", "ds").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(is_normal(t)).alias("normal_readings"),
+        F.count_if(~is_normal(t)).alias("anomalies"),
+        F.min(normal_t).alias("min_c"),
+        F.avg(normal_t).alias("mean_c"),
+        F.max(normal_t).alias("max_c"))
+
+
+SENSOR_DAILY_PROFILE_SQL = f"""
+SELECT sensor_id, ds, count(*) AS readings,
+       count(*) FILTER (WHERE {q.normal('temperature')}) AS normal_readings,
+       count(*) FILTER (WHERE NOT coalesce({q.normal('temperature')}, false)) AS anomalies,
+       min(temperature) FILTER (WHERE {q.normal('temperature')}) AS min_c,
+       avg(temperature) FILTER (WHERE {q.normal('temperature')}) AS mean_c,
+       max(temperature) FILTER (WHERE {q.normal('temperature')}) AS max_c
+FROM raw_readings GROUP BY sensor_id, ds
+"""
+
+
+def landing_delays(spark: SparkSession, lake: str) -> DataFrame:
+    """Per run date: deliveries, distinct files, deliveries landed after the
+    run date ended (UTC), and the largest delay in hours after the run date's
+    end. Tells how far back an incremental refresh must look."""
+    files = read_table(spark, lake, "landing_files")
+    next_day = F.date_add("ds", 1)
+    day_end = F.make_timestamp(F.year(next_day), F.month(next_day), F.dayofmonth(next_day),
+                               F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    delay_h = (F.unix_timestamp("landed_at") - F.unix_timestamp(day_end)) / F.lit(3600.0)
+    return files.groupBy("ds").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("file_name").alias("files"),
+        F.count_if(F.col("landed_at") >= day_end).alias("late_deliveries"),
+        F.greatest(F.max(delay_h), F.lit(0.0)).alias("max_delay_hours"))
+
+
+LANDING_DELAYS_SQL = """
+SELECT ds, count(*) AS deliveries, count(DISTINCT file_name) AS files,
+       count(*) FILTER (WHERE landed_at >= CAST(ds + 1 AS TIMESTAMPTZ)) AS late_deliveries,
+       greatest(max(epoch(landed_at) - epoch(CAST(ds + 1 AS TIMESTAMPTZ))) / 3600.0, 0.0)
+         AS max_delay_hours
+FROM landing_files GROUP BY ds
+"""

@@ -13,7 +13,8 @@ REPORTS = [
     (sensor_reports, "late_readings"), (sensor_reports, "parse_reading_times"),
     (sensor_reports, "lookback_readings"), (sensor_reports, "duplicate_loaded_readings"),
     (sensor_reports, "check_loaded_fahrenheit"), (sensor_reports, "redelivered_landing_files"),
-    (sensor_reports, "read_stage_csv"),
+    (sensor_reports, "read_stage_csv"), (sensor_reports, "sensor_daily_profile"),
+    (sensor_reports, "landing_delays"), (customer_reports, "grade_migration"),
     (customer_reports, "grade_counts"), (customer_reports, "select_unscored"),
     (customer_reports, "validate_customer_inputs"), (customer_reports, "check_customer_grades"),
     (customer_reports, "score_customers"), (customer_reports, "entity_id_format_check"),
