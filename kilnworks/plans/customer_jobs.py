@@ -1,9 +1,14 @@
 """Customer scoring jobs that change the ``customers`` table.
 
 ``customers`` is a path table with one row per ``user_id``. Updates are
-computed as one keyed join and written back through a staged copy
-(:func:`kilnworks.sources.warehouse.rewrite`), so a failed write never loses
-rows. Scores come from the default formula unless a model is supplied.
+computed as one keyed join and written back through a staged copy, so a
+failed write never loses rows. Scores come from the default formula unless a
+model is supplied.
+
+A large table can be stored partitioned by ``user_bucket``, a hash bucket of
+``user_id`` (:func:`create_customers_table` with ``buckets``). Keyed updates
+then read and rewrite only the buckets that hold updated keys (partition
+pruning plus a partition overwrite), instead of the whole table.
 """
 
 from __future__ import annotations
@@ -39,15 +44,94 @@ def now_utc() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def create_customers_table(spark: SparkSession, target: str) -> bool:
-    """Create ``customers`` at ``target`` unless it exists (rows are kept)."""
+BUCKET = "user_bucket"
+
+
+def _bucketed_schema():
+    from pyspark.sql import types as T
+    return T.StructType(CUSTOMERS.fields + [T.StructField(BUCKET, T.IntegerType())])
+
+
+def user_bucket(buckets: int) -> F.Column:
+    """Hash bucket of user_id, 0 .. buckets - 1."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+
+
+def create_customers_table(spark: SparkSession, target: str, buckets: int | None = None
+                           ) -> bool:
+    """Create ``customers`` at ``target`` unless it exists (rows are kept).
+
+    With ``buckets`` the table is partitioned by ``user_bucket`` so that keyed
+    updates rewrite only the buckets they touch."""
+    if buckets:
+        created = wh.ensure_table(spark, target, _bucketed_schema(), [BUCKET])
+        if created:
+            wh.write_marker(spark, target, "buckets", str(buckets))
+        return created
     return wh.ensure_table(spark, target, CUSTOMERS)
 
 
+def table_buckets(spark: SparkSession, target: str) -> int | None:
+    """Bucket count of a bucketed customers table, else None."""
+    value = wh.read_marker(spark, target, "buckets")
+    return int(value) if value else None
+
+
 def read_customers(spark: SparkSession, target: str) -> DataFrame:
+    """The customers table in its declared columns (any bucket column dropped)."""
+    if table_buckets(spark, target):
+        return wh.read(spark, target, _bucketed_schema()).select(*COLUMNS)
     return wh.read(spark, target, CUSTOMERS)
 
 
+def write_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Replace the whole table with ``rows`` (which may read the table)."""
+    buckets = table_buckets(spark, target)
+    if buckets:
+        wh.rewrite(rows.withColumn(BUCKET, user_bucket(buckets)), target, _bucketed_schema(),
+                   [BUCKET])
+    else:
+        wh.rewrite(rows, target, CUSTOMERS)
+
+
+def append_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    buckets = table_buckets(spark, target)
+    if buckets:
+        wh.append(rows.select(*COLUMNS).withColumn(BUCKET, user_bucket(buckets)), target,
+                  [BUCKET])
+    else:
+        wh.append(rows.select(*COLUMNS), target)
+
+
+def apply_updates(spark: SparkSession, target: str, updates: DataFrame,
+                  check_unique: bool = True) -> None:
+    """Set credit_score and grade of customers whose user_id is in ``updates``.
+
+    Flat tables are rewritten whole; bucketed tables only in the buckets that
+    hold updated keys (the bucket list is at most the bucket count).
+    """
+    buckets = table_buckets(spark, target)
+    if not buckets:
+        customers = read_customers(spark, target)
+        write_customers(spark, update_by_key(customers, updates, "user_id", SCORE_COLUMNS,
+                                             check_unique=check_unique), target)
+        return
+    schema = _bucketed_schema()
+    staged_updates, updates_staging = wh.stage(
+        updates.select("user_id", *SCORE_COLUMNS).withColumn(BUCKET, user_bucket(buckets)),
+        "customer-updates")
+    touched = [r[0] for r in staged_updates.select(BUCKET).distinct().collect()]
+    if touched:
+        part = wh.read(spark, target, schema).where(F.col(BUCKET).isin(touched))
+        updated = update_by_key(part, staged_updates.drop(BUCKET), "user_id", SCORE_COLUMNS,
+                                check_unique=check_unique)
+        staged, staging = wh.stage(updated.select(*[f.name for f in schema.fields]),
+                                   "customer-buckets")
+        wh.replace_partitions(staged, target, BUCKET, touched, schema)
+        wh.remove_staging(spark, staging)
+    wh.remove_staging(spark, updates_staging)
+
+
 def _quarantine(df: DataFrame, path: str | None) -> None:
     if path:
         df.write.mode("append").parquet(path)
@@ -90,8 +174,7 @@ def score_pending(spark: SparkSession, target: str, seed: int = DEFAULT_SEED,
     if model is not None:
         # A model is called once: its answers are staged before they are used.
         scores, staging = wh.stage(scores, "model-scores")
-    wh.rewrite(update_by_key(customers, scores, "user_id", SCORE_COLUMNS,
-                             check_unique=model is not None), target, CUSTOMERS)
+    apply_updates(spark, target, scores, check_unique=model is not None)
     if staging:
         wh.remove_staging(spark, staging)
     return read_customers(spark, target)
@@ -104,8 +187,7 @@ def rescore_all_customers(spark: SparkSession, target: str, seed: int = DEFAULT_
     customers = read_customers(spark, target)
     ready = customers.where(F.col("income").isNotNull() & F.col("loan_amt").isNotNull())
     scores = _score(ready, seed, None)
-    wh.rewrite(update_by_key(customers, scores, "user_id", SCORE_COLUMNS, check_unique=False),
-               target, CUSTOMERS)
+    apply_updates(spark, target, scores, check_unique=False)
     return read_customers(spark, target)
 
 
@@ -134,7 +216,7 @@ def reload_customers(spark: SparkSession, source: DataFrame, target: str,
         F.col("loan_amt").cast("int"), F.lit(None).cast("int").alias("credit_score"),
         F.lit(None).cast("string").alias("grade"),
         F.lit(now).cast("timestamp").alias("created_at"))
-    wh.rewrite(rows, target, CUSTOMERS)
+    write_customers(spark, rows, target)
     return read_customers(spark, target)
 
 
@@ -160,9 +242,7 @@ def apply_score_replies(spark: SparkSession, replies: DataFrame, target: str,
     decoded = rep.decode_replies(replies)
     _quarantine(decoded.where(F.col("reason").isNotNull()), quarantine)
     winners = rep.latest_scores(decoded.where(F.col("reason").isNull()))
-    customers = read_customers(spark, target)
-    wh.rewrite(update_by_key(customers, winners, "user_id", SCORE_COLUMNS, check_unique=False),
-               target, CUSTOMERS)
+    apply_updates(spark, target, winners, check_unique=False)
     return read_customers(spark, target)
 
 
@@ -274,7 +354,7 @@ def score_and_insert(spark: SparkSession, requests: DataFrame, target: str,
         wh.remove_staging(spark, staging)
         raise NoScoresError("no accepted request batch: nothing to insert")
     now = now or now_utc()
-    wh.append(staged.select(
+    append_customers(spark, staged.select(
         "user_id", F.lit(None).cast("int").alias("income"),
         F.lit(None).cast("int").alias("loan_amt"), "credit_score", "grade",
         F.lit(now).cast("timestamp").alias("created_at")), target)

@@ -44,6 +44,33 @@ def remove_staging(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def write_marker(spark: SparkSession, path: str, name: str, value: str) -> None:
+    """Record a table property as a small file ``_<name>`` in the table folder
+    (names starting with '_' are ignored by Parquet readers)."""
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_{name}"), True)
+    try:
+        out.write(bytearray(value.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str, name: str) -> str | None:
+    """A table property written by :func:`write_marker`, or None."""
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_{name}")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a path table with its declared schema."""
     return spark.read.schema(schema).parquet(path)

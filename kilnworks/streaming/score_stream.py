@@ -8,12 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilnworks.functions.scoring import DEFAULT_SEED
 from kilnworks.operators import replies as rep
-from kilnworks.operators.keyed import update_by_key
 from kilnworks.operators.requests import parse_requests
 from kilnworks.operators.scoring import score_columns
-from kilnworks.plans.customer_jobs import SCORE_COLUMNS, read_customers
-from kilnworks.schemas import CUSTOMERS, SCORE_REPLIES, SCORE_REQUESTS
-from kilnworks.sources import warehouse as wh
+from kilnworks.plans.customer_jobs import apply_updates
+from kilnworks.schemas import SCORE_REPLIES, SCORE_REQUESTS
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -62,9 +60,7 @@ def apply_replies_batch(spark: SparkSession, replies: DataFrame, customers_path:
     winners = rep.latest_scores(decoded.where(F.col("reason").isNull()))
     if winners.isEmpty():
         return
-    customers = read_customers(spark, customers_path)
-    wh.rewrite(update_by_key(customers, winners, "user_id", SCORE_COLUMNS, check_unique=False),
-               customers_path, CUSTOMERS)
+    apply_updates(spark, customers_path, winners, check_unique=False)
 
 
 def start_reply_merge(spark: SparkSession, inbox: str, customers_path: str, checkpoint: str,

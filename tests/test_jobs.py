@@ -218,3 +218,39 @@ def test_score_and_insert_without_accepted_batches_fails(spark, customers):
     only_bad = spark.createDataFrame([(1, "C001", "1", "1", t)], SCORE_REQUESTS)
     with pytest.raises(customer_jobs.NoScoresError):
         customer_jobs.score_and_insert(spark, only_bad, customers)
+
+
+def _bucketed_copy(spark, flat, path, buckets=4):
+    customer_jobs.create_customers_table(spark, path, buckets=buckets)
+    customer_jobs.append_customers(spark, customer_jobs.read_customers(spark, flat), path)
+    return path
+
+
+def _bucket_files(path):
+    import os
+    out = {}
+    for d in sorted(os.listdir(path)):
+        if d.startswith("user_bucket="):
+            out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
+    return out
+
+
+def test_bucketed_table_matches_flat_and_rewrites_only_touched_buckets(spark, customers, scratch):
+    bucketed = _bucketed_copy(spark, customers, f"{scratch}/bucketed")
+    assert customer_jobs.table_buckets(spark, bucketed) == 4
+    flat_out = customer_jobs.score_pending(spark, customers).collect()
+    bucket_out = customer_jobs.score_pending(spark, bucketed).collect()
+    assert sorted(flat_out) == sorted(bucket_out)
+    before = _bucket_files(bucketed)
+    # Update a single key: only its bucket's files may change.
+    t = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    replies = spark.createDataFrame(
+        [(1, t, 200, '[{"user_id": "C003", "credit_score": 901, "grade": "A"}]')],
+        "batch_id long, received_at timestamp, status_code int, body string")
+    out = {r.user_id: r for r in customer_jobs.apply_score_replies(spark, replies, bucketed)
+           .collect()}
+    assert (out["C003"].credit_score, out["C003"].grade) == (901, "A")
+    assert len(out) == len(CUSTOMER_ROWS)
+    after = _bucket_files(bucketed)
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert len(changed) == 1
