@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnworks.operators.common import route_rows
 from kilnworks.functions.readings import (
     anomaly_reason, celsius_to_fahrenheit, is_normal, parse_reading_time,
     render_reading_time, with_round_half_even,
@@ -64,10 +65,7 @@ def route_readings(raw: DataFrame,
     if step is None:
         def step(df: DataFrame) -> DataFrame:
             return df.withColumn("temperature_f", celsius_to_fahrenheit("temperature"))
-    normal = is_normal("temperature")
-    processed = step(raw.where(normal)).withColumn("route", F.lit("process"))
-    skipped = raw.where(~normal).withColumn("route", F.lit("skip"))
-    return processed.unionByName(skipped, allowMissingColumns=True)
+    return route_rows(raw, is_normal("temperature"), step)
 
 
 def daily_anomaly_share(raw: DataFrame) -> DataFrame:

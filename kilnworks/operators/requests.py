@@ -59,6 +59,35 @@ def validate_score_requests(requests: DataFrame) -> DataFrame:
         "batch_id", "user_id", "income", "loan_amt", "reason", "batch_ok")
 
 
+class RejectedRequestsError(ValueError):
+    """Raised when request rows fail validation and rejects are not quarantined."""
+
+
+def check_score_requests(requests: DataFrame, on_reject: str = "raise",
+                         quarantine: str | None = None) -> DataFrame:
+    """Valid, typed request rows (user_id, income, loan_amt, batch_id).
+
+    By default any rejected row fails the call, as the scoring service
+    refuses a whole request on one bad row; with ``on_reject='quarantine'``
+    rejected rows are written to ``quarantine`` with their reasons and the
+    valid rows go on.
+    """
+    if on_reject not in ("raise", "quarantine"):
+        raise ValueError("on_reject must be 'raise' or 'quarantine'")
+    parsed = parse_requests(requests)
+    rejected = parsed.where(F.col("reason").isNotNull())
+    if on_reject == "raise":
+        sample = rejected.select("batch_id", "user_id", "reason").limit(5).collect()
+        if sample:
+            raise RejectedRequestsError(
+                "invalid scoring requests: " + "; ".join(
+                    f"batch {r.batch_id} user {r.user_id!r}: {r.reason}" for r in sample))
+    elif quarantine:
+        rejected.write.mode("append").parquet(quarantine)
+    return parsed.where(F.col("reason").isNull()).select(
+        "batch_id", "user_id", "income", "loan_amt")
+
+
 def encode_request_batches(requests: DataFrame) -> DataFrame:
     """Each batch's valid requests as one JSON array payload, as sent to the
     scoring service (batch sizes are bounded by the service's call limit)."""

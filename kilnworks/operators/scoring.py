@@ -76,6 +76,17 @@ def score_with_model(requests: DataFrame,
     return requests.select(*cols).mapInPandas(run, SCORE_RESPONSE)
 
 
+def score_batches(requests: DataFrame, scorer: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                  seed: int = DEFAULT_SEED, batch_rows: int = 500) -> DataFrame:
+    """``(user_id, credit_score, grade)`` for validated requests: the built-in
+    formula by default (pure JVM expressions), or ``scorer`` called on bounded
+    Arrow batches."""
+    if scorer is None:
+        return score_columns(requests.select("user_id", "income"), seed).select(
+            "user_id", "credit_score", "grade")
+    return score_with_model(requests, scorer, batch_rows)
+
+
 def formula_model(seed: int = DEFAULT_SEED) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The default formula as a pandas model, for checking custom-model plumbing."""
     import hashlib

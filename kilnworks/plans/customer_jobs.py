@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from kilnworks.functions.scoring import DEFAULT_SEED
 from kilnworks.operators import replies as rep
 from kilnworks.operators import requests as req
+from kilnworks.operators.common import EmptyResultError, fill_defaults
 from kilnworks.operators.keyed import DuplicateKeyError, update_by_key
-from kilnworks.operators.scoring import score_columns, score_with_model
+from kilnworks.operators.scoring import score_batches, score_columns
 from kilnworks.schemas import CUSTOMERS
 from kilnworks.sources import warehouse as wh
 
@@ -36,7 +37,7 @@ class RejectedBatchError(ValueError):
     """Raised when request batches are rejected and rejects are not quarantined."""
 
 
-class NoScoresError(ValueError):
+class NoScoresError(EmptyResultError):
     """Raised when a job that must store scores has none."""
 
 
@@ -140,10 +141,7 @@ def _quarantine(df: DataFrame, path: str | None) -> None:
 def _score(rows: DataFrame, seed: int,
            model: Callable[[pd.DataFrame], pd.DataFrame] | None) -> DataFrame:
     """(user_id, credit_score, grade) for validated rows, by formula or model."""
-    if model is None:
-        return score_columns(rows.select("user_id", "income"), seed).select(
-            "user_id", "credit_score", "grade")
-    return score_with_model(rows.select("user_id", "income", "loan_amt"), model)
+    return score_batches(rows.select("user_id", "income", "loan_amt"), model, seed)
 
 
 def pending_inputs(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -211,11 +209,7 @@ def reload_customers(spark: SparkSession, source: DataFrame, target: str,
     """
     check_source_keys(source)
     now = now or now_utc()
-    rows = source.select(
-        F.col("user_id").cast("string"), F.col("income").cast("int"),
-        F.col("loan_amt").cast("int"), F.lit(None).cast("int").alias("credit_score"),
-        F.lit(None).cast("string").alias("grade"),
-        F.lit(now).cast("timestamp").alias("created_at"))
+    rows = fill_defaults(source.select("user_id", "income", "loan_amt"), CUSTOMERS, now)
     write_customers(spark, rows, target)
     return read_customers(spark, target)
 
@@ -354,8 +348,5 @@ def score_and_insert(spark: SparkSession, requests: DataFrame, target: str,
         wh.remove_staging(spark, staging)
         raise NoScoresError("no accepted request batch: nothing to insert")
     now = now or now_utc()
-    append_customers(spark, staged.select(
-        "user_id", F.lit(None).cast("int").alias("income"),
-        F.lit(None).cast("int").alias("loan_amt"), "credit_score", "grade",
-        F.lit(now).cast("timestamp").alias("created_at")), target)
+    append_customers(spark, fill_defaults(staged.drop("batch_id"), CUSTOMERS, now), target)
     return staged
