@@ -48,14 +48,34 @@ def read_readings(spark: SparkSession, target: str) -> DataFrame:
     return wh.read(spark, target, SENSOR_READINGS)
 
 
+ID_MARK = "id_high_water"
+
+
+def id_high_water(spark: SparkSession, target: str) -> int:
+    """The largest id handed out for ``target``.
+
+    Loads record it in a marker file next to the data, so a daily load does not
+    scan the id column of the whole table; without a marker (a table written by
+    other tools) the ids are scanned once.
+    """
+    mark = wh.read_marker(spark, target, ID_MARK)
+    if mark is not None:
+        return int(mark)
+    return wh.max_value(spark, target, SENSOR_READINGS, "id", 0)
+
+
 def _number(batch: DataFrame, spark: SparkSession, target: str, now: _dt.datetime
-            ) -> tuple[DataFrame, str, int]:
+            ) -> tuple[DataFrame, DataFrame, str, int]:
     staged, staging = wh.stage(batch.select(*READING_COLUMNS), "readings-batch")
-    start = wh.max_value(spark, target, SENSOR_READINGS, "id", 0)
+    start = id_high_water(spark, target)
     rows = (assign_ids(staged, start)
             .withColumn("created_at", F.lit(now).cast("timestamp"))
             .select(*COLUMNS))
-    return rows, staging, start
+    return rows, staged, staging, start
+
+
+def _record_ids(spark: SparkSession, target: str, start: int, staged: DataFrame) -> None:
+    wh.write_marker(spark, target, ID_MARK, str(start + staged.count()))
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, target: str,
@@ -64,8 +84,9 @@ def append_batch(spark: SparkSession, batch: DataFrame, target: str,
     appended rows as stored. Existing rows are never rewritten."""
     now = now or now_utc()
     create_readings_table(spark, target)
-    rows, staging, start = _number(batch, spark, target, now)
+    rows, staged, staging, start = _number(batch, spark, target, now)
     wh.append(rows, target, [PARTITION])
+    _record_ids(spark, target, start, staged)
     wh.remove_staging(spark, staging)
     return read_readings(spark, target).where(F.col("id") > F.lit(start))
 
@@ -77,8 +98,10 @@ def replace_days(spark: SparkSession, batch: DataFrame, target: str, days: Itera
     now = now or now_utc()
     days = sorted({as_date(d) for d in days})
     create_readings_table(spark, target)
-    rows, staging, _ = _number(batch, spark, target, now)
-    wh.replace_partitions(rows, target, PARTITION, days, SENSOR_READINGS)
+    rows, staged, staging, start = _number(batch, spark, target, now)
+    present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+    wh.replace_partitions(rows, target, PARTITION, days, SENSOR_READINGS, present=present)
+    _record_ids(spark, target, start, staged)
     wh.remove_staging(spark, staging)
     return read_readings(spark, target).where(F.col(PARTITION).isin(days))
 

@@ -115,14 +115,16 @@ def _partition_value(v) -> str:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable,
-                       schema: T.StructType) -> None:
+                       schema: T.StructType, present: set | None = None) -> None:
     """Make partitions ``column = v`` for each v in ``values`` hold exactly ``rows``
     of that value; other partitions are untouched.
 
     ``rows`` should be a staged copy (see :func:`stage`) when it is derived from
     the table itself. Partitions that receive rows are replaced in one dynamic
     overwrite; the others are cleared by writing an empty file set, since a
-    dynamic overwrite leaves partitions without new rows in place.
+    dynamic overwrite leaves partitions without new rows in place. ``present``
+    (the values that have rows, when the caller already knows them) saves a
+    pass over ``rows``.
     """
     spark = rows.sparkSession
     values = sorted(set(values), key=_partition_value)
@@ -131,7 +133,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     wanted = rows.where(F.col(column).isin(values))
     (wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-    present = {r[0] for r in wanted.select(column).distinct().collect()}
+    if present is None:
+        present = {r[0] for r in wanted.select(column).distinct().collect()}
     data_schema = T.StructType([f for f in schema.fields if f.name != column])
     for v in values:
         if v not in present:
