@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnworks.schemas import READING_COLUMNS
@@ -22,13 +22,10 @@ def duplicate_groups(readings: DataFrame, key: list[str] | None = None) -> DataF
 def keep_first_copy(readings: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per group of copies: the row with the smallest id, unchanged.
 
-    Implemented as an aggregate of the row with the smallest id per key
-    (``min_by``), which combines map-side, instead of a window that would sort
-    every copy of a hot reading in one task.
+    The smallest id per key is a hash aggregate of key columns and id only
+    (combined map-side, so a heavily copied reading costs one partial row per
+    task); the rows are then selected by a semi-join on the unique id.
     """
     key = key or READING_COLUMNS
-    others = [c for c in readings.columns if c not in key]
-    kept = (readings.groupBy(*key)
-            .agg(F.min_by(F.struct(*others), F.col("id")).alias("_row")))
-    return kept.select(*[F.col(f"_row.{c}").alias(c) if c in others else F.col(c)
-                         for c in readings.columns])
+    first_ids = readings.groupBy(*key).agg(F.min("id").alias("id")).select("id")
+    return readings.join(first_ids, "id", "left_semi").select(*readings.columns)

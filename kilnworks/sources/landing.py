@@ -100,22 +100,25 @@ def explode_readings(decoded: DataFrame, keep: list[str] | None = None,
     return exploded.select(*cols)
 
 
+def _pick_delivery(files: DataFrame, pick) -> DataFrame:
+    chosen = files.groupBy("file_name").agg(pick("landed_at").alias("_chosen_at"))
+    cond = [files["file_name"] == chosen["file_name"],
+            files["landed_at"] == chosen["_chosen_at"]]
+    return files.join(chosen, cond, "left_semi")
+
+
 def latest_deliveries(files: DataFrame) -> DataFrame:
     """Keep, per file_name, only the delivery that landed last.
 
-    One aggregation with map-side combining: re-deliveries of a hot file
-    collapse before the shuffle. Equal (file_name, landed_at) rows are copies,
-    so ties are harmless.
+    Only (file_name, landed_at) is aggregated - the payload is not read for
+    it - and the result is semi-joined back; adaptive execution broadcasts the
+    small side when it is small at run time, so payloads do not move. Rows
+    equal in (file_name, landed_at) are copies and the table holds no row
+    twice, so one delivery remains per file.
     """
-    cols = [c for c in files.columns if c != "file_name"]
-    return (files.groupBy("file_name")
-            .agg(F.max_by(F.struct(*cols), F.col("landed_at")).alias("_d"))
-            .select("file_name", *[F.col(f"_d.{c}").alias(c) for c in cols]))
+    return _pick_delivery(files, F.max)
 
 
 def first_deliveries(files: DataFrame) -> DataFrame:
     """Keep, per file_name, only the delivery that landed first."""
-    cols = [c for c in files.columns if c != "file_name"]
-    return (files.groupBy("file_name")
-            .agg(F.min_by(F.struct(*cols), F.col("landed_at")).alias("_d"))
-            .select("file_name", *[F.col(f"_d.{c}").alias(c) for c in cols]))
+    return _pick_delivery(files, F.min)
