@@ -77,7 +77,10 @@ def read_stage_csv(spark: SparkSession, root: str, ds) -> DataFrame:
     """
     path = day_path(root, ds)
     _require(spark, path)
+    # The writer renders NULL as an empty field and an empty text as "";
+    # a NUL null marker (never present) keeps the two apart when reading.
     return (spark.read.schema(STAGED_TEXT).options(**CSV_OPTIONS)
+            .option("nullValue", "\u0000")
             .option("enforceSchema", "false").csv(path)
             .withColumn("ds", F.lit(as_date(ds))))
 

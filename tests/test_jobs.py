@@ -12,20 +12,20 @@ from kilnworks.operators.scoring import formula_model
 from kilnworks.plans import customer_jobs, sensor_jobs
 from kilnworks.schemas import CUSTOMERS, RAW_READINGS_TABLE, READING_COLUMNS, SCORE_REQUESTS
 
-D1, D2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+DAY1, DAY2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
 NOW = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 RAW = [
-    ("SENSOR_1", "2026-03-01 08:00:00", 20.0, "on", D1),
-    ("SENSOR_1", "2026-03-01 08:00:00", 20.0, "on", D1),        # exact repeat
-    ("SENSOR_2", "2026-02-27 23:59:59", 99.99, "off", D1),      # late reading
-    ("SENSOR_3", "2026-03-01T08:00:00", 36.6, None, D1),        # unparseable time
-    (" sensor_4 ", "2026-03-01 09:00:00", -40.0, "ON", D1),
-    ("SENSOR_5", "2026-03-01 10:00:00", 100.0, "on", D1),       # exactly 100: anomaly
-    ("SENSOR_6", "2026-03-01 10:00:00", None, "on", D1),
-    ("SENSOR_7", "2026-03-01 10:00:00", float("nan"), "on", D1),
-    ("SENSOR_8", "2026-03-02 10:00:00", 55.5, "on", D2),
-    ("SENSOR_9", "2026-03-02 11:00:00", 150.0, "on", D2),
+    ("SENSOR_1", "2026-03-01 08:00:00", 20.0, "on", DAY1),
+    ("SENSOR_1", "2026-03-01 08:00:00", 20.0, "on", DAY1),        # exact repeat
+    ("SENSOR_2", "2026-02-27 23:59:59", 99.99, "off", DAY1),      # late reading
+    ("SENSOR_3", "2026-03-01T08:00:00", 36.6, None, DAY1),        # unparseable time
+    (" sensor_4 ", "2026-03-01 09:00:00", -40.0, "ON", DAY1),
+    ("SENSOR_5", "2026-03-01 10:00:00", 100.0, "on", DAY1),       # exactly 100: anomaly
+    ("SENSOR_6", "2026-03-01 10:00:00", None, "on", DAY1),
+    ("SENSOR_7", "2026-03-01 10:00:00", float("nan"), "on", DAY1),
+    ("SENSOR_8", "2026-03-02 10:00:00", 55.5, "on", DAY2),
+    ("SENSOR_9", "2026-03-02 11:00:00", 150.0, "on", DAY2),
 ]
 
 
@@ -41,9 +41,9 @@ def _readings(df):
 
 def test_append_twice_duplicates_with_distinct_ids(spark, raw, scratch):
     target = f"{scratch}/sensor_readings"
-    first = sensor_jobs.append_readings(spark, raw, target, D1, NOW)
+    first = sensor_jobs.append_readings(spark, raw, target, DAY1, NOW)
     assert first.count() == 5
-    sensor_jobs.append_readings(spark, raw, target, D1, NOW)
+    sensor_jobs.append_readings(spark, raw, target, DAY1, NOW)
     table = sensor_jobs.read_readings(spark, target)
     ids = [r.id for r in table.collect()]
     assert len(ids) == 10 and sorted(ids) == list(range(1, 11))
@@ -52,40 +52,40 @@ def test_append_twice_duplicates_with_distinct_ids(spark, raw, scratch):
 
 def test_replace_day_is_idempotent_and_clears(spark, raw, scratch):
     target = f"{scratch}/sensor_readings"
-    sensor_jobs.append_readings(spark, raw, target, D2, NOW)
-    sensor_jobs.replace_reading_day(spark, raw, target, D1, NOW)
+    sensor_jobs.append_readings(spark, raw, target, DAY2, NOW)
+    sensor_jobs.replace_reading_day(spark, raw, target, DAY1, NOW)
     once = _readings(sensor_jobs.read_readings(spark, target))
-    sensor_jobs.replace_reading_day(spark, raw, target, D1, NOW)
+    sensor_jobs.replace_reading_day(spark, raw, target, DAY1, NOW)
     assert _readings(sensor_jobs.read_readings(spark, target)) == once
-    day2 = sensor_jobs.read_readings(spark, target).where(F.col("ds") == D2).collect()
+    day2 = sensor_jobs.read_readings(spark, target).where(F.col("ds") == DAY2).collect()
     only_anomalies = raw.where(F.col("temperature") >= 100)
-    sensor_jobs.replace_reading_day(spark, only_anomalies, target, D1, NOW)
+    sensor_jobs.replace_reading_day(spark, only_anomalies, target, DAY1, NOW)
     table = sensor_jobs.read_readings(spark, target)
-    assert table.where(F.col("ds") == D1).count() == 0
-    assert sorted(table.where(F.col("ds") == D2).collect()) == sorted(day2)
+    assert table.where(F.col("ds") == DAY1).count() == 0
+    assert sorted(table.where(F.col("ds") == DAY2).collect()) == sorted(day2)
 
 
 def _landing(spark, raw):
     """Landing files built from the raw rows: one JSON array per day."""
     import json
     files = []
-    for d in (D1, D2):
+    for d in (DAY1, DAY2):
         items = [{"sensor_id": r[0], "timestamp": r[1], "temperature": r[2], "status": r[3]}
                  for r in RAW if r[4] == d]
         text = json.dumps(items)
         files.append((f"sensor_data_{d:%Y%m%d}_0.json", d,
                       dt.datetime.combine(d, dt.time(23)), text))
-    files.append(("sensor_data_20260301_1.json", D1, dt.datetime(2026, 3, 1, 23), "oops"))
+    files.append(("sensor_data_20260301_1.json", DAY1, dt.datetime(2026, 3, 1, 23), "oops"))
     return spark.createDataFrame(files, "file_name string, ds date, landed_at timestamp, "
                                         "payload string")
 
 
 def test_etl_day_equals_staged_pipeline(spark, raw, scratch):
     landing = _landing(spark, raw)
-    day = sensor_jobs.sensor_etl_day(spark, landing, f"{scratch}/a", D1,
+    day = sensor_jobs.sensor_etl_day(spark, landing, f"{scratch}/a", DAY1,
                                      quarantine=f"{scratch}/bad", now=NOW)
     staged = sensor_jobs.sensor_etl_staged(spark, raw, f"{scratch}/landing",
-                                           f"{scratch}/stage", f"{scratch}/b", D1, NOW)
+                                           f"{scratch}/stage", f"{scratch}/b", DAY1, NOW)
     assert _readings(day) == _readings(staged)
     assert len(_readings(day)) == 5
     assert spark.read.parquet(f"{scratch}/bad").count() == 1
@@ -97,26 +97,26 @@ def test_backfill_replaces_landed_days_only(spark, raw, scratch):
     sensor_jobs.append_readings(spark, other, target, dt.date(2026, 2, 1), NOW)
     before = sensor_jobs.read_readings(spark, target).collect()
     out = sensor_jobs.sensor_etl_backfill(spark, _landing(spark, raw), target, now=NOW)
-    assert out.where(F.col("ds") == D1).count() == 5
-    assert out.where(F.col("ds") == D2).count() == 1
+    assert out.where(F.col("ds") == DAY1).count() == 5
+    assert out.where(F.col("ds") == DAY2).count() == 1
     assert sorted(out.where(F.col("ds") == dt.date(2026, 2, 1)).collect()) == sorted(before)
 
 
 def test_stages_fail_on_missing_input(spark, scratch):
     with pytest.raises(FileNotFoundError):
-        sensor_jobs.stage_sensor_day(spark, f"{scratch}/nothing", f"{scratch}/stage", D1)
+        sensor_jobs.stage_sensor_day(spark, f"{scratch}/nothing", f"{scratch}/stage", DAY1)
     with pytest.raises(FileNotFoundError):
-        sensor_jobs.load_staged_day(spark, f"{scratch}/nothing", f"{scratch}/t", D1)
+        sensor_jobs.load_staged_day(spark, f"{scratch}/nothing", f"{scratch}/t", DAY1)
 
 
 def test_dedupe_keeps_smallest_id_and_is_idempotent(spark, raw, scratch):
     target = f"{scratch}/sensor_readings"
-    sensor_jobs.append_readings(spark, raw, target, D1, NOW)
-    sensor_jobs.append_readings(spark, raw, target, D1, NOW)
-    sensor_jobs.append_readings(spark, raw, target, D2, NOW)
+    sensor_jobs.append_readings(spark, raw, target, DAY1, NOW)
+    sensor_jobs.append_readings(spark, raw, target, DAY1, NOW)
+    sensor_jobs.append_readings(spark, raw, target, DAY2, NOW)
     once = sensor_jobs.dedupe_sensor_readings(spark, target).collect()
     assert len(once) == 4 + 1
-    assert max(r.id for r in once if r.ds == D1) <= 5
+    assert max(r.id for r in once if r.ds == DAY1) <= 5
     twice = sensor_jobs.dedupe_sensor_readings(spark, target).collect()
     assert sorted(once) == sorted(twice)
 
