@@ -375,3 +375,45 @@ SELECT ds, count(*) AS deliveries, count(DISTINCT file_name) AS files,
          AS max_delay_hours
 FROM landing_files GROUP BY ds
 """
+
+
+READ_SENSOR_JSON_SQL = f"""
+WITH {q.landing_decode('SELECT * FROM landing_files')}
+SELECT file_name, ds, landed_at, sensor_id, "timestamp", temperature, status FROM readings
+"""
+
+AUDIT_LANDING_FILES_SQL = f"""
+WITH {q.landing_decode('SELECT * FROM landing_files')},
+per_file AS (
+  SELECT file_name, landed_at, count(*) FILTER (WHERE {q.normal('temperature')}) AS normal_records
+  FROM readings GROUP BY file_name, landed_at)
+SELECT d.file_name, d.landed_at, d.ds, d.layout, CAST(len(d.elements) AS BIGINT) AS records,
+       coalesce(p.normal_records, 0) AS normal_records,
+       len(d.elements) - coalesce(p.normal_records, 0) AS anomaly_records
+FROM decoded d LEFT JOIN per_file p ON d.file_name = p.file_name AND d.landed_at = p.landed_at
+"""
+
+RECONCILE_LOADED_DAYS_SQL = f"""
+WITH {q.landing_decode(q.LATEST_DELIVERY_SQL)},
+expected AS (
+  SELECT ds, sensor_id, "timestamp", CAST(temperature AS FLOAT) AS temperature_c, count(*) AS n
+  FROM readings WHERE {q.normal('temperature')} GROUP BY ALL),
+loaded AS (
+  SELECT ds, sensor_id, "timestamp", temperature_c, count(*) AS n FROM sensor_readings GROUP BY ALL),
+both_sides AS (
+  SELECT coalesce(e.ds, l.ds) AS ds, coalesce(e.n, 0) AS e, coalesce(l.n, 0) AS l
+  FROM expected e FULL OUTER JOIN loaded l
+    ON e.ds IS NOT DISTINCT FROM l.ds AND e.sensor_id IS NOT DISTINCT FROM l.sensor_id
+   AND e."timestamp" IS NOT DISTINCT FROM l."timestamp"
+   AND e.temperature_c IS NOT DISTINCT FROM l.temperature_c),
+days AS (SELECT ds FROM landing_files UNION SELECT ds FROM sensor_readings),
+per_day AS (
+  SELECT ds, sum(e) AS expected_rows, sum(l) AS loaded_rows,
+         sum(greatest(e - l, 0)) AS missing_rows, sum(greatest(l - e, 0)) AS extra_rows
+  FROM both_sides GROUP BY ds)
+SELECT d.ds, CAST(coalesce(expected_rows, 0) AS BIGINT) AS expected_rows,
+       CAST(coalesce(loaded_rows, 0) AS BIGINT) AS loaded_rows,
+       CAST(coalesce(missing_rows, 0) AS BIGINT) AS missing_rows,
+       CAST(coalesce(extra_rows, 0) AS BIGINT) AS extra_rows
+FROM days d LEFT JOIN per_day p ON d.ds = p.ds
+"""

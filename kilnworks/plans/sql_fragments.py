@@ -50,3 +50,64 @@ def credit_score(income: str, user_id: str) -> str:
 def grade(score: str) -> str:
     return (f"CASE WHEN {score} >= 800 THEN 'A' WHEN {score} >= 600 THEN 'B' "
             f"WHEN {score} IS NOT NULL THEN 'C' END")
+
+
+# Landing payload decoding in DuckDB. Its JSON reader rejects a bare NaN, so
+# bare NaN tokens are quoted first (a quoted "NaN" converts to NaN as well).
+_FIX_NAN = r"""regexp_replace({c}, '(^|[\[,:]\s*)NaN(\s*[\],}}]|$)', '\1"NaN"\2', 'g')"""
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+
+
+def landing_decode(source: str) -> str:
+    """CTEs ending in ``readings``: one row per element of every row of
+    ``source`` (a SELECT over landing files), with the layout of its file.
+
+    A payload is an 'array' when it is one JSON array of objects, 'lines' when
+    every non-empty line is a JSON object, else 'invalid' (no elements).
+    """
+    return f"""
+src AS ({source}),
+f AS (
+  SELECT *, {_FIX_NAN.format(c='payload')} AS fixed, trim(payload, {_WS}) AS body FROM src),
+a AS (
+  SELECT *, CASE WHEN NOT (starts_with(body, '[') AND ends_with(body, ']')) THEN false
+                 WHEN NOT json_valid(fixed) THEN false
+                 WHEN json_type(fixed) <> 'ARRAY' THEN false
+                 ELSE coalesce(list_bool_and(list_transform(CAST(fixed AS JSON[]),
+                          lambda x: json_type(x) = 'OBJECT')), true) END AS is_array
+  FROM f),
+l AS (
+  SELECT *, CASE WHEN NOT is_array THEN list_transform(list_filter(list_transform(
+                   string_split(payload, chr(10)), lambda x: trim(x, {_WS})), lambda x: x <> ''),
+                   lambda x: {_FIX_NAN.format(c='x')}) END AS lines
+  FROM a),
+k AS (
+  SELECT *, CASE WHEN is_array THEN 'array'
+                 WHEN len(lines) > 0 AND list_bool_and(list_transform(lines, lambda x:
+                      CASE WHEN NOT (starts_with(x, '{{') AND ends_with(x, '}}')) THEN false
+                           WHEN NOT json_valid(x) THEN false
+                           ELSE json_type(x) = 'OBJECT' END)) THEN 'lines'
+                 ELSE 'invalid' END AS layout
+  FROM l),
+decoded AS (
+  SELECT file_name, ds, landed_at, layout,
+         CASE WHEN layout = 'array' THEN CAST(fixed AS JSON[])
+              WHEN layout = 'lines' THEN CAST(lines AS JSON[])
+              ELSE CAST([] AS JSON[]) END AS elements
+  FROM k),
+exploded AS (
+  SELECT file_name, ds, landed_at, unnest(elements) AS el FROM decoded),
+readings AS (
+  SELECT file_name, ds, landed_at, el ->> 'sensor_id' AS sensor_id,
+         {reading_time("el ->> 'timestamp'")} AS "timestamp",
+         TRY_CAST(el ->> 'temperature' AS DOUBLE) AS temperature,
+         el ->> 'status' AS status
+  FROM exploded)
+"""
+
+
+# The delivery of each file that landed last, or first.
+LATEST_DELIVERY_SQL = ("SELECT * FROM landing_files QUALIFY row_number() OVER "
+                       "(PARTITION BY file_name ORDER BY landed_at DESC) = 1")
+FIRST_DELIVERY_SQL = ("SELECT * FROM landing_files QUALIFY row_number() OVER "
+                      "(PARTITION BY file_name ORDER BY landed_at) = 1")
