@@ -114,6 +114,17 @@ def round_readings(spark: SparkSession, lake: str) -> DataFrame:
     return ops.round_readings(_raw(spark, lake))
 
 
+# printf rounds the exact binary value with ties to even, as the Spark job does.
+ROUND_READINGS_SQL = """
+SELECT sensor_id, "timestamp", ds, temperature,
+       CASE WHEN temperature IS NULL OR isnan(temperature) THEN temperature
+            ELSE CAST(printf('%.2f', temperature) AS DOUBLE) END AS rounded,
+       CASE WHEN temperature IS NULL OR isnan(temperature) THEN NULL
+            ELSE CAST(printf('%.2f', temperature) AS DOUBLE) <> temperature END AS changed
+FROM raw_readings
+"""
+
+
 def parse_reading_times(spark: SparkSession, lake: str) -> DataFrame:
     """Distinct reading-time texts, their strict parse and rendering."""
     return ops.parse_reading_times(_raw(spark, lake))

@@ -16,7 +16,7 @@ REPORTS = [
     (sensor_reports, "read_stage_csv"), (sensor_reports, "sensor_daily_profile"),
     (sensor_reports, "landing_delays"), (customer_reports, "grade_migration"),
     (sensor_reports, "read_sensor_json"), (sensor_reports, "audit_landing_files"),
-    (sensor_reports, "reconcile_loaded_days"),
+    (sensor_reports, "reconcile_loaded_days"), (sensor_reports, "round_readings"),
     (customer_reports, "grade_counts"), (customer_reports, "select_unscored"),
     (customer_reports, "validate_customer_inputs"), (customer_reports, "check_customer_grades"),
     (customer_reports, "score_customers"), (customer_reports, "entity_id_format_check"),
