@@ -83,7 +83,7 @@ def check_score_requests(requests: DataFrame, on_reject: str = "raise",
                 "invalid scoring requests: " + "; ".join(
                     f"batch {r.batch_id} user {r.user_id!r}: {r.reason}" for r in sample))
     elif quarantine:
-        rejected.write.mode("append").parquet(quarantine)
+        rejected.write.mode("overwrite").parquet(quarantine)
     return parsed.where(F.col("reason").isNull()).select(
         "batch_id", "user_id", "income", "loan_amt")
 

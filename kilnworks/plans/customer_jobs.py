@@ -19,6 +19,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kilnworks.functions.scoring import DEFAULT_SEED
 from kilnworks.operators import replies as rep
@@ -31,6 +32,9 @@ from kilnworks.sources import warehouse as wh
 
 COLUMNS = [f.name for f in CUSTOMERS.fields]
 SCORE_COLUMNS = ["credit_score", "grade"]
+# Partition column of a bucketed customers table.
+BUCKET = "user_bucket"
+BUCKETED_CUSTOMERS = T.StructType(CUSTOMERS.fields + [T.StructField(BUCKET, T.IntegerType())])
 
 
 class RejectedBatchError(ValueError):
@@ -45,14 +49,6 @@ def now_utc() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-BUCKET = "user_bucket"
-
-
-def _bucketed_schema():
-    from pyspark.sql import types as T
-    return T.StructType(CUSTOMERS.fields + [T.StructField(BUCKET, T.IntegerType())])
-
-
 def user_bucket(buckets: int) -> F.Column:
     """Hash bucket of user_id, 0 .. buckets - 1."""
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
@@ -65,7 +61,7 @@ def create_customers_table(spark: SparkSession, target: str, buckets: int | None
     With ``buckets`` the table is partitioned by ``user_bucket`` so that keyed
     updates rewrite only the buckets they touch."""
     if buckets:
-        created = wh.ensure_table(spark, target, _bucketed_schema(), [BUCKET])
+        created = wh.ensure_table(spark, target, BUCKETED_CUSTOMERS, [BUCKET])
         if created:
             wh.write_marker(spark, target, "buckets", str(buckets))
         return created
@@ -81,7 +77,7 @@ def table_buckets(spark: SparkSession, target: str) -> int | None:
 def read_customers(spark: SparkSession, target: str) -> DataFrame:
     """The customers table in its declared columns (any bucket column dropped)."""
     if table_buckets(spark, target):
-        return wh.read(spark, target, _bucketed_schema()).select(*COLUMNS)
+        return wh.read(spark, target, BUCKETED_CUSTOMERS).select(*COLUMNS)
     return wh.read(spark, target, CUSTOMERS)
 
 
@@ -89,13 +85,14 @@ def write_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
     """Replace the whole table with ``rows`` (which may read the table)."""
     buckets = table_buckets(spark, target)
     if buckets:
-        wh.rewrite(rows.withColumn(BUCKET, user_bucket(buckets)), target, _bucketed_schema(),
+        wh.rewrite(rows.withColumn(BUCKET, user_bucket(buckets)), target, BUCKETED_CUSTOMERS,
                    [BUCKET])
     else:
         wh.rewrite(rows, target, CUSTOMERS)
 
 
 def append_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Append customer rows (in the declared columns), bucketed when the table is."""
     buckets = table_buckets(spark, target)
     if buckets:
         wh.append(rows.select(*COLUMNS).withColumn(BUCKET, user_bucket(buckets)), target,
@@ -117,7 +114,7 @@ def apply_updates(spark: SparkSession, target: str, updates: DataFrame,
         write_customers(spark, update_by_key(customers, updates, "user_id", SCORE_COLUMNS,
                                              check_unique=check_unique), target)
         return
-    schema = _bucketed_schema()
+    schema = BUCKETED_CUSTOMERS
     staged_updates, updates_staging = wh.stage(
         updates.select("user_id", *SCORE_COLUMNS).withColumn(BUCKET, user_bucket(buckets)),
         "customer-updates")
@@ -134,8 +131,9 @@ def apply_updates(spark: SparkSession, target: str, updates: DataFrame,
 
 
 def _quarantine(df: DataFrame, path: str | None) -> None:
+    # The quarantine holds the rejects of the latest run, so reruns do not pile up copies.
     if path:
-        df.write.mode("append").parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
 def _score(rows: DataFrame, seed: int,
@@ -336,10 +334,10 @@ def score_and_insert(spark: SparkSession, requests: DataFrame, target: str,
             sample = ", ".join(str(r["batch_id"]) for r in rejected.limit(5).collect())
             raise RejectedBatchError(f"request batches rejected: {sample}")
         if quarantine:
-            rejected.write.mode("append").parquet(f"{quarantine}/batches")
+            rejected.write.mode("overwrite").parquet(f"{quarantine}/batches")
             (req.find_key_conflicts(requests, customers)
              .join(rejected.select("batch_id"), "batch_id", "left_semi")
-             .write.mode("append").parquet(f"{quarantine}/key_conflicts"))
+             .write.mode("overwrite").parquet(f"{quarantine}/key_conflicts"))
     rows = req.parse_requests(requests).join(accepted, "batch_id", "left_semi")
     scored = score_columns(rows.select("batch_id", "user_id", "income"), seed)
     staged, staging = wh.stage(scored.select("user_id", "batch_id", "credit_score", "grade"),
