@@ -27,18 +27,6 @@ from kilnworks.sources.landing import explode_readings, with_decoded_payload
 _SEEN_STATE = T.StructType([T.StructField("first_landed_at", T.TimestampType())])
 
 
-def _keep_first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-                         ) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values("landed_at", kind="stable").head(1)
-    state.update((first["landed_at"].iloc[0],))
-    yield first[[f.name for f in LANDING_FILES.fields]]
-
-
 def read_deliveries(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
     """Stream of landing deliveries from Parquet files dropped in ``inbox``."""
@@ -49,9 +37,32 @@ def read_deliveries(spark: SparkSession, inbox: str, max_files_per_trigger: int
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Only the first delivery of every file name, across the stream's life."""
+    """Only the first delivery of every file name, across the stream's life.
+
+    The state per file name is the landed_at of its first delivery. The
+    per-group function is defined here so that it is shipped to the Python
+    workers by value and needs nothing but pandas there.
+    """
+    columns = [f.name for f in LANDING_FILES.fields]
+
+    def keep_first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+                            ) -> Iterator[pd.DataFrame]:
+        # Arrow batches of one file name arrive one by one; only the earliest
+        # delivery seen so far is kept, so memory does not grow with redeliveries.
+        first = None
+        for frame in frames:
+            if state.exists or frame.empty:
+                continue
+            candidate = frame.loc[[frame["landed_at"].idxmin()]]
+            if first is None or candidate["landed_at"].iloc[0] < first["landed_at"].iloc[0]:
+                first = candidate
+        if first is None:
+            return
+        state.update((first["landed_at"].iloc[0],))
+        yield first[columns]
+
     return deliveries.groupBy("file_name").applyInPandasWithState(
-        _keep_first_delivery, LANDING_FILES, _SEEN_STATE, "append",
+        keep_first_delivery, LANDING_FILES, _SEEN_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
 
