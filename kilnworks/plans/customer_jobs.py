@@ -269,9 +269,14 @@ def accepted_batches(requests: DataFrame, customers: DataFrame, checkpoint: bool
                           F.when(F.col("_repeated") > 0, F.lit("repeated user_id")),
                           F.when(F.col("_stored_keys") > 0, F.lit("user_id already stored")))
     verdict = verdict.withColumn("reason", F.when(reasons != "", reasons))
+    if checkpoint:
+        # Reused by every round below: computed once, lineage cut.
+        verdict = verdict.checkpoint()
     statically_rejected = verdict.where(F.col("reason").isNotNull()).select("batch_id", "reason")
     candidates = verdict.where(F.col("reason").isNull()).select("batch_id")
     pairs = keys.join(candidates, "batch_id", "left_semi").select("batch_id", "user_id")
+    if checkpoint:
+        pairs = pairs.checkpoint()
 
     state = candidates.withColumn("status", F.lit("open"))
     while True:
