@@ -85,10 +85,13 @@ def append_batch(spark: SparkSession, batch: DataFrame, target: str,
     now = now or now_utc()
     create_readings_table(spark, target)
     rows, staged, staging, start = _number(batch, spark, target, now)
+    days = _days(staged)
     wh.append(rows, target, [PARTITION])
     _record_ids(spark, target, start, staged)
     wh.remove_staging(spark, staging)
-    return read_readings(spark, target).where(F.col("id") > F.lit(start))
+    # Read back only the batch's days (partition pruning), then its new ids.
+    return read_readings(spark, target).where(
+        F.col(PARTITION).isin(days) & (F.col("id") > F.lit(start)))
 
 
 def replace_days(spark: SparkSession, batch: DataFrame, target: str, days: Iterable,
