@@ -122,3 +122,34 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
 def first_deliveries(files: DataFrame) -> DataFrame:
     """Keep, per file_name, only the delivery that landed first."""
     return _pick_delivery(files, F.min)
+
+
+# Landing file names carry the run date: sensor_data_<yyyyMMdd>[_<seq>].json
+LANDING_NAME_DATE = r"sensor_data_([0-9]{8})(_[0-9]+)?\.json$"
+
+
+def _deliveries_from_files(files: DataFrame) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    return files.select(
+        name.alias("file_name"),
+        F.try_to_date(F.regexp_extract(name, LANDING_NAME_DATE, 1), "yyyyMMdd").alias("ds"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("payload"))
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """Landed JSON files of a folder as deliveries ``(file_name, ds, landed_at,
+    payload)``: each file is read whole (any layout), its run date taken from
+    its name and its landing time from the file's modification time."""
+    return _deliveries_from_files(spark.read.text(folder, wholetext=True))
+
+
+def stream_landing_folder(spark, folder: str, max_files_per_trigger: int | None = None
+                          ) -> DataFrame:
+    """The same deliveries as a stream of newly landed files. A file source
+    never reads a path twice, so a redelivery under the same name is ignored,
+    which is the first-delivery rule."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _deliveries_from_files(reader.text(folder, wholetext=True))

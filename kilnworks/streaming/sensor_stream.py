@@ -22,7 +22,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kilnworks.functions.readings import anomaly_reason, celsius_to_fahrenheit, is_normal
 from kilnworks.schemas import LANDING_FILES
-from kilnworks.sources.landing import explode_readings, with_decoded_payload
+from kilnworks.sources.landing import (
+    explode_readings, stream_landing_folder, with_decoded_payload,
+)
 
 _SEEN_STATE = T.StructType([T.StructField("first_landed_at", T.TimestampType())])
 
@@ -124,3 +126,22 @@ def start_anomaly_stream(spark: SparkSession, inbox: str, anomaly_sink: str,
     firsts = first_deliveries(read_deliveries(spark, inbox))
     return _sink(anomaly_readings_stream(firsts), anomaly_sink, f"{checkpoint}/anomalies",
                  ["ds"], available_now)
+
+
+def start_folder_ingest(spark: SparkSession, landing_folder: str, readings_sink: str,
+                        checkpoint: str, invalid_sink: str | None = None,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Ingest landed JSON files straight from the landing folder.
+
+    The file source lists the folder, never reads a path twice (so only the
+    first delivery of a file name counts, without any keyed state) and
+    records what it read in the checkpoint; outputs are as in
+    :func:`start_sensor_ingest`.
+    """
+    deliveries = stream_landing_folder(spark, landing_folder)
+    queries = [_sink(normal_readings_stream(deliveries), readings_sink,
+                     f"{checkpoint}/readings", ["ds"], available_now)]
+    if invalid_sink:
+        queries.append(_sink(invalid_files_stream(deliveries), invalid_sink,
+                             f"{checkpoint}/invalid", ["ds"], available_now))
+    return queries

@@ -71,3 +71,17 @@ def test_delivery_choice(spark):
         {"f1": "new", "f2": "only"}
     assert {r.file_name: r.payload for r in first_deliveries(df).collect()} == \
         {"f1": "old", "f2": "only"}
+
+
+def test_read_landing_folder(spark, scratch):
+    from kilnworks.sources.landing import read_landing_folder
+    # Made-up landing files for the test.
+    with open(f"{scratch}/sensor_data_20260301_000.json", "w") as out:
+        out.write(PAYLOADS["pretty"])
+    with open(f"{scratch}/sensor_data_20260302_007.json", "w") as out:
+        out.write(PAYLOADS["lines"])
+    rows = {r.file_name: r for r in with_decoded_payload(read_landing_folder(spark, scratch))
+            .collect()}
+    assert {n: (str(r.ds), r.layout, len(r.elements)) for n, r in rows.items()} == {
+        "sensor_data_20260301_000.json": ("2026-03-01", "array", 2),
+        "sensor_data_20260302_007.json": ("2026-03-02", "lines", 2)}

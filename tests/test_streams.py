@@ -72,3 +72,31 @@ def test_request_stream_equals_batch_after_restart(spark, scratch):
         "batch_id", "user_id", "credit_score", "grade").collect())
     assert streamed[0][2] == 570
     assert spark.read.parquet(f"{scratch}/rejects").count() == 2
+
+
+def test_folder_ingest_reads_each_file_once(spark, scratch):
+    # Made-up landing files for the test.
+    folder, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    import os
+    os.makedirs(folder)
+
+    def land(name, text):
+        with open(f"{folder}/{name}", "w") as out:
+            out.write(text)
+
+    def run():
+        for q in sensor_stream.start_folder_ingest(spark, folder, sink, ckpt,
+                                                   invalid_sink=f"{scratch}/invalid"):
+            q.awaitTermination()
+
+    land("sensor_data_20260301_000.json", "[\n" + _payload(10.0, 150.0)[1:-1] + "\n]")
+    land("sensor_data_20260301_001.json", "not json")
+    run()
+    land("sensor_data_20260302_000.json", '{"sensor_id": "S", "temperature": 20.0}\n')
+    land("sensor_data_20260301_000.json", _payload(99.0))    # redelivery: ignored
+    run()
+    run()
+    rows = sorted((r.temperature_c, str(r.ds)) for r in spark.read.parquet(sink).collect())
+    assert rows == [(10.0, "2026-03-01"), (20.0, "2026-03-02")]
+    assert [r.file_name for r in spark.read.parquet(f"{scratch}/invalid").collect()] == \
+        ["sensor_data_20260301_001.json"]
