@@ -92,6 +92,24 @@ def invalid_files_stream(firsts: DataFrame) -> DataFrame:
         F.lit("payload is neither a JSON array nor JSON Lines").alias("reason"))
 
 
+def _starting_with_partitions(spark: SparkSession, partitions: int | None, start):
+    """Run ``start`` with ``spark.sql.shuffle.partitions`` set to ``partitions``.
+
+    A stream copies the session settings when it starts and keeps the number
+    of state partitions in its checkpoint for all later restarts, so the
+    setting only needs to hold while the query starts.
+    """
+    if not partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
           available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
@@ -104,28 +122,36 @@ def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
 
 def start_sensor_ingest(spark: SparkSession, inbox: str, readings_sink: str,
                         checkpoint: str, invalid_sink: str | None = None,
-                        available_now: bool = True) -> list[StreamingQuery]:
+                        available_now: bool = True, state_partitions: int | None = None
+                        ) -> list[StreamingQuery]:
     """Start the ingest: normal readings to ``readings_sink`` (partitioned by
     ds, a folder apart from the loaded table) and, optionally, undecodable
     deliveries to ``invalid_sink``. Each query keeps its own checkpoint below
     ``checkpoint``. With ``available_now`` the queries process what has landed
-    and stop."""
+    and stop. ``state_partitions`` sets how many partitions hold the per-file
+    state (fixed at the first start; the session's shuffle setting otherwise)."""
     firsts = first_deliveries(read_deliveries(spark, inbox))
-    queries = [_sink(normal_readings_stream(firsts), readings_sink, f"{checkpoint}/readings",
-                     ["ds"], available_now)]
-    if invalid_sink:
-        queries.append(_sink(invalid_files_stream(firsts), invalid_sink,
-                             f"{checkpoint}/invalid", ["ds"], available_now))
-    return queries
+
+    def start():
+        queries = [_sink(normal_readings_stream(firsts), readings_sink,
+                         f"{checkpoint}/readings", ["ds"], available_now)]
+        if invalid_sink:
+            queries.append(_sink(invalid_files_stream(firsts), invalid_sink,
+                                 f"{checkpoint}/invalid", ["ds"], available_now))
+        return queries
+
+    return _starting_with_partitions(spark, state_partitions, start)
 
 
 def start_anomaly_stream(spark: SparkSession, inbox: str, anomaly_sink: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Route every anomalous reading of newly landed files to ``anomaly_sink``
     (partitioned by ds) with its reason."""
     firsts = first_deliveries(read_deliveries(spark, inbox))
-    return _sink(anomaly_readings_stream(firsts), anomaly_sink, f"{checkpoint}/anomalies",
-                 ["ds"], available_now)
+    return _starting_with_partitions(spark, state_partitions, lambda: _sink(
+        anomaly_readings_stream(firsts), anomaly_sink, f"{checkpoint}/anomalies", ["ds"],
+        available_now))
 
 
 def start_folder_ingest(spark: SparkSession, landing_folder: str, readings_sink: str,
