@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from kilnworks.operators.common import (
@@ -63,3 +64,30 @@ def test_check_score_requests_raises_or_quarantines(spark, scratch):
     assert [tuple(r) for r in valid.collect()] == [(1, "C001", 5000, 2000)]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/q").collect())
     assert reasons == ["income not an integer", "user_id missing"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", None]), st.integers(0, 9)),
+                max_size=25),
+       st.dictionaries(st.sampled_from(["a", "b", "x"]), st.one_of(st.none(), st.integers(0, 9)),
+                       max_size=3))
+def test_update_by_key_keeps_rows_and_matches_a_dict_update(spark, rows, updates):
+    from kilnworks.operators.keyed import update_by_key
+    target = spark.createDataFrame(rows, "k string, v int")
+    new = spark.createDataFrame(list(updates.items()), "k string, v int")
+    out = sorted(update_by_key(target, new, "k", ["v"]).collect(), key=lambda r: (str(r.k), str(r.v)))
+    want = sorted(((k, updates[k] if k in updates else v) for k, v in rows),
+                  key=lambda r: (str(r[0]), str(r[1])))
+    assert [tuple(r) for r in out] == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.just(float("nan")), st.just(100.0),
+                          st.floats(min_value=-1e6, max_value=1e6)), max_size=30))
+def test_route_rows_loses_nothing(spark, temps):
+    from kilnworks.functions.readings import is_normal
+    df = spark.createDataFrame([(t,) for t in temps], "temperature double")
+    out = route_rows(df, is_normal("temperature")).collect()
+    assert len(out) == len(temps)
+    assert sum(r.route == "process" for r in out) == sum(
+        t is not None and t == t and t < 100 for t in temps)
