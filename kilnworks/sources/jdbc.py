@@ -1,7 +1,7 @@
 """Relational databases through Spark's JDBC source and sink.
 
-A relational database can be the load target of the readings and the home of the customers table
-is a relational database. Reads push their filters into the database and can
+A relational database can be the load target of the readings and the home
+of the customers table. Reads push their filters into the database and can
 be split into parallel range scans; writes go in batches through Spark's JDBC
 writer. Statements Spark cannot express (DDL with auto-increment and default
 columns, a keyed UPDATE from a staging table) run over one JDBC connection on
