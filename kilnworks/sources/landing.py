@@ -101,9 +101,10 @@ def explode_readings(decoded: DataFrame, keep: list[str] | None = None,
 
 
 def _pick_delivery(files: DataFrame, pick) -> DataFrame:
-    chosen = files.groupBy("file_name").agg(pick("landed_at").alias("_chosen_at"))
-    cond = [files["file_name"] == chosen["file_name"],
-            files["landed_at"] == chosen["_chosen_at"]]
+    chosen = files.groupBy(F.col("file_name").alias("_chosen_name")).agg(
+        pick("landed_at").alias("_chosen_at"))
+    cond = [F.col("file_name") == F.col("_chosen_name"),
+            F.col("landed_at") == F.col("_chosen_at")]
     return files.join(chosen, cond, "left_semi")
 
 

@@ -85,3 +85,17 @@ def test_read_landing_folder(spark, scratch):
     assert {n: (str(r.ds), r.layout, len(r.elements)) for n, r in rows.items()} == {
         "sensor_data_20260301_000.json": ("2026-03-01", "array", 2),
         "sensor_data_20260302_007.json": ("2026-03-02", "lines", 2)}
+
+
+def test_delivery_choice_compares_within_each_file(spark):
+    import datetime as dt
+    t1, t2, t3 = (dt.datetime(2026, 3, 1, h) for h in (1, 2, 3))
+    rows = [("a", dt.date(2026, 3, 1), t1, "a-old"), ("a", dt.date(2026, 3, 1), t3, "a-new"),
+            ("b", dt.date(2026, 3, 1), t1, "b-only"), ("c", dt.date(2026, 3, 1), t3, "c-only"),
+            ("c", dt.date(2026, 3, 1), t2, "c-mid")]
+    df = spark.createDataFrame(rows, "file_name string, ds date, landed_at timestamp, "
+                                     "payload string")
+    assert sorted(r.payload for r in latest_deliveries(df).collect()) == \
+        ["a-new", "b-only", "c-only"]
+    assert sorted(r.payload for r in first_deliveries(df).collect()) == \
+        ["a-old", "b-only", "c-mid"]
