@@ -29,7 +29,8 @@ REPORTS = {
             "approx_daily_active_sensors", "lookback_readings", "assign_reading_ids",
             "duplicate_loaded_readings", "check_loaded_fahrenheit", "read_sensor_json",
             "audit_landing_files", "redelivered_landing_files", "reconcile_loaded_days",
-            "read_stage_csv", "sensor_daily_profile", "landing_delays"]),
+            "read_stage_csv", "sensor_daily_profile", "landing_delays",
+            "sensor_hourly_anomaly_rate"]),
         (customer_reports, [
             "grade_counts", "select_unscored", "validate_customer_inputs",
             "check_customer_grades", "score_customers", "entity_id_format_check",

@@ -21,7 +21,7 @@ from kilnworks.sources.lake import read_table
 from kilnworks.sources.landing import (
     explode_readings, latest_deliveries, with_decoded_payload,
 )
-from kilnworks.functions.readings import celsius_to_fahrenheit, is_normal
+from kilnworks.functions.readings import celsius_to_fahrenheit, is_normal, parse_reading_time
 
 
 def _raw(spark: SparkSession, lake: str) -> DataFrame:
@@ -178,7 +178,7 @@ def assign_reading_ids(spark: SparkSession, lake: str) -> DataFrame:
     loaded = read_table(spark, lake, "sensor_readings")
     start = loaded.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     normal = ops.filter_normal_readings(raw).select(
-        "sensor_id", ops.parse_reading_time("timestamp").alias("timestamp"),
+        "sensor_id", parse_reading_time("timestamp").alias("timestamp"),
         "temperature", "ds")
     return assign_ids(normal, start).select("id", "sensor_id", "timestamp", "temperature", "ds")
 
@@ -428,3 +428,30 @@ SELECT d.ds, CAST(coalesce(expected_rows, 0) AS BIGINT) AS expected_rows,
        CAST(coalesce(extra_rows, 0) AS BIGINT) AS extra_rows
 FROM days d LEFT JOIN per_day p ON d.ds = p.ds
 """
+
+
+def sensor_hourly_anomaly_rate(spark: SparkSession, lake: str) -> DataFrame:
+    """Per sensor and hour of day (from the reading time; rows whose time does
+    not parse are left out): readings, anomalies and the anomalous share, to
+    find ovens that overheat at particular hours."""
+    raw = _raw(spark, lake)
+    ts = parse_reading_time("timestamp")
+    timed = raw.select("sensor_id", F.hour(ts).alias("hour"),
+                       (~is_normal("temperature")).alias("_anomaly")).where(
+        F.col("hour").isNotNull())
+    return (timed.groupBy("sensor_id", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("_anomaly").alias("anomalies"))
+        .withColumn("anomaly_share", F.col("anomalies") / F.col("readings"))
+        .withColumn("hour", F.col("hour").cast("int")))
+
+
+SENSOR_HOURLY_ANOMALY_RATE_SQL = f"""
+WITH t AS (
+  SELECT sensor_id, CAST(hour({q.reading_time('"timestamp"')}) AS INTEGER) AS hour,
+         NOT coalesce({q.normal('temperature')}, false) AS anomaly
+  FROM raw_readings)
+SELECT sensor_id, hour, count(*) AS readings, count(*) FILTER (WHERE anomaly) AS anomalies,
+       CAST(count(*) FILTER (WHERE anomaly) AS DOUBLE) / count(*) AS anomaly_share
+FROM t WHERE hour IS NOT NULL GROUP BY sensor_id, hour
+"""
