@@ -224,6 +224,17 @@ def dedupe_sensor_readings(spark: SparkSession, target: str,
     return read_readings(spark, target)
 
 
+def quarantine_anomalies(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """Write every raw reading the normal filter drops, with its reason, to
+    ``folder`` partitioned by ds (days present in ``raw`` are replaced, other
+    days kept). Returns the quarantined rows as stored."""
+    anomalies = ops.quarantine_anomalies(raw)
+    (anomalies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ds").parquet(folder))
+    stored = spark.read.parquet(folder)
+    return stored.select("sensor_id", "timestamp", "temperature", "status", "ds", "reason")
+
+
 # -- the three separately runnable stages -----------------------------------------------
 
 def land_raw_readings(raw: DataFrame, landing_root: str, ds) -> str:
