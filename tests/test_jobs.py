@@ -254,3 +254,23 @@ def test_bucketed_table_matches_flat_and_rewrites_only_touched_buckets(spark, cu
     after = _bucket_files(bucketed)
     changed = [b for b in before if before[b] != after.get(b)]
     assert len(changed) == 1
+
+
+def test_custom_model_answers_are_validated(spark, customers):
+    import pandas as pd
+    from kilnworks.operators.scoring import score_with_model
+    requests = spark.createDataFrame([("C1", 5000, 1), ("C2", 7000, 1)],
+                                     "user_id string, income long, loan_amt long").coalesce(1)
+
+    def shuffled(frame):
+        return pd.DataFrame({"user_id": frame["user_id"][::-1].values,
+                             "credit_score": 500, "grade": "C"})
+
+    def fractional(frame):
+        return pd.DataFrame({"user_id": frame["user_id"], "credit_score": 500.5, "grade": "C"})
+
+    for model in (shuffled, fractional):
+        with pytest.raises(Exception):
+            score_with_model(requests, model).collect()
+    ok = score_with_model(requests, formula_model()).collect()
+    assert [r.user_id for r in ok] == ["C1", "C2"]
