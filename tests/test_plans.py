@@ -25,3 +25,25 @@ def test_default_scorer_has_no_python(spark, data_dir):
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_id_assignment_moves_no_data_rows(spark, data_dir):
+    from kilnworks.operators.ids import assign_ids
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_readings.parquet")
+    df = assign_ids(raw, 0)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    # The scan feeds a broadcast hash join directly (its side of the plan has
+    # no exchange); only the per-partition counts are shuffled and broadcast.
+    assert "BroadcastHashJoin" in plan
+    data_side = plan.split("BroadcastHashJoin", 1)[1].split("BroadcastExchange", 1)[0]
+    assert "FileScan parquet" in data_side
+    assert "Exchange" not in data_side
+
+
+def test_latest_delivery_is_a_semi_join(spark, data_dir):
+    from kilnworks.sources.landing import latest_deliveries
+    files = spark.read.parquet(f"{data_dir}/sf0.001/landing_files.parquet")
+    plan = _plan(latest_deliveries(files))
+    assert "LeftSemi" in plan
+    assert "max_by" not in plan.lower()
