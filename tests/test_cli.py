@@ -17,6 +17,8 @@ def test_parser_accepts_commands():
     a = p.parse_args(["--conf", "spark.x=1", "score-and-insert", "--lake", "/l",
                       "--customers", "/c", "--fail-on-reject"])
     assert a.fail_on_reject and a.conf == ["spark.x=1"]
+    a = p.parse_args(["ingest-folder", "--landing", "/in", "--sink", "/s", "--checkpoint", "/c"])
+    assert (a.landing, a.continuous) == ("/in", False)
 
 
 def test_every_report_is_exposed():
