@@ -30,7 +30,7 @@ REPORTS = {
             "duplicate_loaded_readings", "check_loaded_fahrenheit", "read_sensor_json",
             "audit_landing_files", "redelivered_landing_files", "reconcile_loaded_days",
             "read_stage_csv", "sensor_daily_profile", "landing_delays",
-            "sensor_hourly_anomaly_rate"]),
+            "sensor_hourly_anomaly_rate", "unparseable_deliveries"]),
         (customer_reports, [
             "grade_counts", "select_unscored", "validate_customer_inputs",
             "check_customer_grades", "score_customers", "entity_id_format_check",

@@ -7,7 +7,9 @@ partitions. A run date is always an argument, never read from the rows:
 reading times can fall days before the run that landed them.
 
 Ids come from :func:`kilnworks.operators.ids.assign_ids` over the staged
-batch; the table is assumed to have one writer at a time.
+batch, above the table's id high-water mark (a small marker file beside the
+data, so a load never scans the whole id column); the table is assumed to
+have one writer at a time.
 """
 
 from __future__ import annotations

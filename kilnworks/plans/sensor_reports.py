@@ -229,6 +229,14 @@ def read_sensor_json(spark: SparkSession, lake: str) -> DataFrame:
         "file_name", "ds", "landed_at", "sensor_id", "timestamp", "temperature", "status")
 
 
+def unparseable_deliveries(spark: SparkSession, lake: str) -> DataFrame:
+    """Deliveries whose payload is neither one JSON array nor JSON Lines; they
+    yield no readings, so they are listed for follow-up."""
+    files = with_decoded_payload(read_table(spark, lake, "landing_files"))
+    return files.where(F.col("layout") == "invalid").select(
+        "file_name", "ds", "landed_at", F.length("payload").alias("payload_chars"))
+
+
 def audit_landing_files(spark: SparkSession, lake: str) -> DataFrame:
     """Per delivery: layout, number of readings, and how many are normal."""
     files = with_decoded_payload(read_table(spark, lake, "landing_files"))

@@ -81,3 +81,13 @@ def test_reconcile_matches_python(spark, data_dir, folder):
     got = {r.ds: (r.expected_rows, r.loaded_rows, r.missing_rows, r.extra_rows)
            for r in sensor_reports.reconcile_loaded_days(spark, lake).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unparseable_deliveries_match_python(spark, data_dir, folder):
+    lake = f"{data_dir}/{folder}"
+    want = sorted((f.file_name, f.landed_at) for f in _landing(spark, lake)
+                  if ref.decode(f.payload)[0] == "invalid")
+    got = sorted((r.file_name, r.landed_at)
+                 for r in sensor_reports.unparseable_deliveries(spark, lake).collect())
+    assert got == want
