@@ -463,3 +463,10 @@ SELECT sensor_id, hour, count(*) AS readings, count(*) FILTER (WHERE anomaly) AS
        CAST(count(*) FILTER (WHERE anomaly) AS DOUBLE) / count(*) AS anomaly_share
 FROM t WHERE hour IS NOT NULL GROUP BY sensor_id, hour
 """
+
+
+UNPARSEABLE_DELIVERIES_SQL = f"""
+WITH {q.landing_decode('SELECT * FROM landing_files')}
+SELECT file_name, ds, landed_at, CAST(length(payload) AS INTEGER) AS payload_chars
+FROM k WHERE layout = 'invalid'
+"""
