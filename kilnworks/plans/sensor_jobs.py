@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,18 +120,22 @@ def normal_day_batch(raw: DataFrame, ds) -> DataFrame:
     return ops.normal_readings(raw.where(F.col("ds") == F.lit(d)))
 
 
-def landed_batch(landing: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Normal readings of the latest delivery of each landed file, loaded shape.
+def decoded_deliveries(landing: DataFrame) -> DataFrame:
+    """The latest delivery of each landed file with its decoded layout and elements."""
+    return with_decoded_payload(latest_deliveries(landing))
 
-    With ``quarantine``, deliveries whose payload is neither a JSON array nor
-    JSON Lines are written there (one folder per run date, replaced per run).
-    """
-    decoded = with_decoded_payload(latest_deliveries(landing))
-    if quarantine:
-        bad = decoded.where(F.col("layout") == "invalid").select(
-            "file_name", "ds", "landed_at", "payload")
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ds").parquet(quarantine))
+
+def quarantine_unparseable(decoded: DataFrame, quarantine: str) -> None:
+    """Write deliveries whose payload is neither a JSON array nor JSON Lines to
+    ``quarantine`` (one folder per run date, replaced per run)."""
+    bad = decoded.where(F.col("layout") == "invalid").select(
+        "file_name", "ds", "landed_at", "payload")
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ds").parquet(quarantine))
+
+
+def landed_readings(decoded: DataFrame) -> DataFrame:
+    """Normal readings of decoded deliveries in the loaded shape."""
     readings = explode_readings(decoded, keep=["ds"]).where(is_normal("temperature"))
     return readings.select(
         "sensor_id", "timestamp",
@@ -138,6 +143,33 @@ def landed_batch(landing: DataFrame, quarantine: str | None = None) -> DataFrame
         celsius_to_fahrenheit("temperature").cast("float").alias("temperature_f"), "ds")
 
 
+def landed_batch(landing: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Normal readings of the latest delivery of each landed file, loaded shape.
+
+    With ``quarantine``, undecodable deliveries are written there first.
+    """
+    decoded = decoded_deliveries(landing)
+    if quarantine:
+        quarantine_unparseable(decoded, quarantine)
+    return landed_readings(decoded)
+
+
+def _load_landed(spark: SparkSession, landing: DataFrame, quarantine: str | None, load
+                 ) -> DataFrame:
+    """Decode once, quarantine undecodable deliveries, then ``load`` the normal
+    readings; the decoded deliveries are kept for both uses and released after."""
+    decoded = decoded_deliveries(landing)
+    if quarantine:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine:
+            quarantine_unparseable(decoded, quarantine)
+        return load(landed_readings(decoded))
+    finally:
+        if quarantine:
+            decoded.unpersist()
+
+
 def _days(df: DataFrame) -> list[_dt.date]:
     # One row per run date: bounded by the calendar, not by the data.
     return [r[0] for r in df.select("ds").distinct().collect()]
@@ -154,8 +186,9 @@ def sensor_etl_day(spark: SparkSession, landing: DataFrame, target: str, ds,
     or :func:`sensor_etl_backfill` for repeatable loads)."""
     d = as_date(ds)
     create_readings_table(spark, target)
-    batch = landed_batch(landing.where(F.col("ds") == F.lit(d)), quarantine)
-    return append_batch(spark, batch.withColumn("ds", F.lit(d)), target, now)
+    return _load_landed(spark, landing.where(F.col("ds") == F.lit(d)), quarantine,
+                        lambda batch: append_batch(spark, batch.withColumn("ds", F.lit(d)),
+                                                   target, now))
 
 
 def append_readings(spark: SparkSession, raw: DataFrame, target: str, ds,
@@ -177,7 +210,8 @@ def sensor_etl_backfill(spark: SparkSession, landing: DataFrame, target: str,
     """Rebuild every run date present in the landing files in one pass; days
     without landing files are untouched. Returns the whole table."""
     days = _days(landing)
-    replace_days(spark, landed_batch(landing, quarantine), target, days, now)
+    _load_landed(spark, landing, quarantine,
+                 lambda batch: replace_days(spark, batch, target, days, now))
     return read_readings(spark, target)
 
 
@@ -201,7 +235,8 @@ def refresh_late_landed_days(spark: SparkSession, landing: DataFrame, target: st
     if not days:
         return read_readings(spark, target).where(F.lit(False))
     affected = landing.where(F.col("ds").isin(days))
-    out = replace_days(spark, landed_batch(affected, quarantine), target, days, now)
+    out = _load_landed(spark, affected, quarantine,
+                       lambda batch: replace_days(spark, batch, target, days, now))
     if state is not None:
         newest = landing.agg(F.max("landed_at").alias("cutoff"))
         newest.write.mode("overwrite").parquet(state)
