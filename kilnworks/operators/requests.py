@@ -88,9 +88,32 @@ def check_score_requests(requests: DataFrame, on_reject: str = "raise",
         "batch_id", "user_id", "income", "loan_amt")
 
 
-def encode_request_batches(requests: DataFrame) -> DataFrame:
+# Largest number of rows one scoring call (one JSON payload) may carry.
+MAX_CALL_ROWS = 100_000
+
+
+class OversizedBatchError(ValueError):
+    """Raised when a batch is too large to be sent as one scoring call."""
+
+
+def check_batch_sizes(requests: DataFrame, max_rows: int = MAX_CALL_ROWS) -> None:
+    """Fail before any payload is built when a batch exceeds ``max_rows``.
+
+    One payload per batch gathers the batch in one task; this bound keeps that
+    gathering bounded. The count combines map-side, so the check is cheap.
+    """
+    big = (requests.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > max_rows).limit(1).collect())
+    if big:
+        raise OversizedBatchError(
+            f"batch {big[0]['batch_id']} has {big[0]['_n']} rows, more than {max_rows} "
+            "for one scoring call")
+
+
+def encode_request_batches(requests: DataFrame, max_rows: int = MAX_CALL_ROWS) -> DataFrame:
     """Each batch's valid requests as one JSON array payload, as sent to the
-    scoring service (batch sizes are bounded by the service's call limit)."""
+    scoring service. Batches above ``max_rows`` are refused before encoding."""
+    check_batch_sizes(requests, max_rows)
     valid = parse_requests(requests).where(F.col("reason").isNull())
     return valid.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
@@ -98,9 +121,12 @@ def encode_request_batches(requests: DataFrame) -> DataFrame:
         .alias("payload"))
 
 
-def predict_batches(requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_batches(requests: DataFrame, seed: int = DEFAULT_SEED,
+                    max_rows: int = MAX_CALL_ROWS) -> DataFrame:
     """Answer each batch as the scoring service does: 422 and no body when any
-    row is invalid, else 200 with every row scored (repeats allowed)."""
+    row is invalid, else 200 with every row scored (repeats allowed). Batches
+    above ``max_rows`` are refused before any answer is built."""
+    check_batch_sizes(requests, max_rows)
     scored = score_columns(parse_requests(requests), seed)
     answer = scored.groupBy("batch_id").agg(
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),
