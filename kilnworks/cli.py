@@ -36,7 +36,7 @@ REPORTS = {
             "check_customer_grades", "score_customers", "entity_id_format_check",
             "validate_score_requests", "encode_request_batches", "predict_batches",
             "find_key_conflicts", "validate_score_replies", "orphan_score_replies",
-            "grade_migration"]),
+            "grade_migration", "scoring_backlog"]),
     )
     for name in names
 }

@@ -281,3 +281,29 @@ WITH r AS (
   FROM customers)
 SELECT grade AS stored_grade, new_grade, count(*) AS customers FROM r GROUP BY ALL
 """
+
+
+def scoring_backlog(spark: SparkSession, lake: str) -> DataFrame:
+    """Per day customers were created (UTC): customers, scored, pending, and
+    pending that cannot be scored because income or loan amount is missing."""
+    c = _customers(spark, lake)
+    pending = F.col("credit_score").isNull()
+    blocked = pending & (F.col("income").isNull() | F.col("loan_amt").isNull())
+    # The UTC calendar day of the instant, whatever the session time zone.
+    created = F.date_from_unix_date(
+        F.floor(F.unix_seconds("created_at") / F.lit(86400)).cast("int"))
+    return c.groupBy(created.alias("created_on")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(~pending).alias("scored"),
+        F.count_if(pending).alias("pending"),
+        F.count_if(blocked).alias("blocked"))
+
+
+SCORING_BACKLOG_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS created_on, count(*) AS customers,
+       count(*) FILTER (WHERE credit_score IS NOT NULL) AS scored,
+       count(*) FILTER (WHERE credit_score IS NULL) AS pending,
+       count(*) FILTER (WHERE credit_score IS NULL AND (income IS NULL OR loan_amt IS NULL))
+         AS blocked
+FROM customers GROUP BY 1
+"""

@@ -25,4 +25,4 @@ def test_every_report_is_exposed():
     for name, fn in cli.REPORTS.items():
         assert fn is getattr(sensor_reports, name, None) or \
             fn is getattr(customer_reports, name, None)
-    assert len(cli.REPORTS) == 34
+    assert len(cli.REPORTS) == 35

@@ -17,7 +17,7 @@ REPORTS = [
     (sensor_reports, "landing_delays"), (customer_reports, "grade_migration"),
     (sensor_reports, "read_sensor_json"), (sensor_reports, "audit_landing_files"),
     (sensor_reports, "reconcile_loaded_days"), (sensor_reports, "round_readings"),
-    (sensor_reports, "sensor_hourly_anomaly_rate"), (sensor_reports, "unparseable_deliveries"),
+    (sensor_reports, "sensor_hourly_anomaly_rate"), (customer_reports, "scoring_backlog"), (sensor_reports, "unparseable_deliveries"),
     (customer_reports, "grade_counts"), (customer_reports, "select_unscored"),
     (customer_reports, "validate_customer_inputs"), (customer_reports, "check_customer_grades"),
     (customer_reports, "score_customers"), (customer_reports, "entity_id_format_check"),
