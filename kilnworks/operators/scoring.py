@@ -48,7 +48,8 @@ def score_with_model(requests: DataFrame,
     ``model`` receives a pandas frame of those three columns and returns one
     row per input row with ``user_id, credit_score, grade``. Calls never see
     more than ``batch_rows`` rows, so a remote service gets bounded requests.
-    The response is checked like any service reply: a wrong row count raises.
+    The answer is checked like a service reply (row count, order of user_ids,
+    integer scores, grades present); a bad answer fails the task.
 
     Spark may run a task again after a failure, calling the model again for
     that partition; materialise the result once (write it, or checkpoint it)
@@ -58,43 +59,38 @@ def score_with_model(requests: DataFrame,
         raise ValueError("batch_rows must be positive")
     cols = ["user_id", "income", "loan_amt"]
 
+    # Everything below runs on the executors; it is a closure so that it is
+    # shipped by value and needs only pandas there.
+    def checked(chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
+        # Validated like a scoring-service response: one row per request, in
+        # request order, same user_id, an integer score within INT range and a grade.
+        if len(answer) != len(chunk):
+            raise ValueError(f"model answered {len(answer)} rows for {len(chunk)} requests")
+        missing = {"user_id", "credit_score", "grade"} - set(answer.columns)
+        if missing:
+            raise ValueError(f"model answer lacks {sorted(missing)}")
+        answer = answer.reset_index(drop=True)
+        if not answer["user_id"].astype("string").equals(chunk["user_id"].astype("string")):
+            raise ValueError("model answer does not follow the requested user_ids")
+        scores = pd.to_numeric(answer["credit_score"], errors="coerce")
+        bad = scores.isna() | (scores % 1 != 0) | (scores < -(2 ** 31)) | (scores > 2 ** 31 - 1)
+        if bad.any() or answer["grade"].isna().any():
+            raise ValueError("model answer has a missing or non-integer score or grade")
+        return pd.DataFrame({
+            "user_id": answer["user_id"].astype("string"),
+            "credit_score": scores.astype("Int32"),
+            "grade": answer["grade"].astype("string"),
+        })
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             for start in range(0, len(frame), batch_rows):
                 chunk = frame.iloc[start:start + batch_rows][cols].reset_index(drop=True)
-                answer = model(chunk)
-                yield _checked_answer(chunk, answer)
+                yield checked(chunk, model(chunk))
 
     return requests.select(*cols).mapInPandas(run, SCORE_RESPONSE)
 
 
-class ModelAnswerError(ValueError):
-    """Raised when a model's answer does not match the requests it was given."""
-
-
-def _checked_answer(chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
-    """Validate a model's answer like a scoring-service response: one row per
-    request, in request order, with the same user_id, an integer credit_score
-    within INT range and a grade; anything else fails the task."""
-    if len(answer) != len(chunk):
-        raise ModelAnswerError(f"model answered {len(answer)} rows for {len(chunk)} requests")
-    missing = {"user_id", "credit_score", "grade"} - set(answer.columns)
-    if missing:
-        raise ModelAnswerError(f"model answer lacks {sorted(missing)}")
-    answer = answer.reset_index(drop=True)
-    if not answer["user_id"].astype("string").equals(chunk["user_id"].astype("string")):
-        raise ModelAnswerError("model answer does not follow the requested user_ids")
-    scores = pd.to_numeric(answer["credit_score"], errors="coerce")
-    bad = scores.isna() | (scores % 1 != 0) | (scores < -(2 ** 31)) | (scores > 2 ** 31 - 1)
-    if bad.any() or answer["grade"].isna().any():
-        raise ModelAnswerError("model answer has a missing or non-integer score or grade")
-    return pd.DataFrame({
-        "user_id": answer["user_id"].astype("string"),
-        "credit_score": scores.astype("Int32"),
-        "grade": answer["grade"].astype("string"),
-    })
-
-
 def score_batches(requests: DataFrame, scorer: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                   seed: int = DEFAULT_SEED, batch_rows: int = 500) -> DataFrame:
     """``(user_id, credit_score, grade)`` for validated requests: the built-in
