@@ -47,3 +47,13 @@ def test_latest_delivery_is_a_semi_join(spark, data_dir):
     plan = _plan(latest_deliveries(files))
     assert "LeftSemi" in plan
     assert "max_by" not in plan.lower()
+
+
+def test_reconcile_counts_without_joining_readings(spark, data_dir):
+    plan = _plan(sensor_reports.reconcile_loaded_days(spark, f"{data_dir}/sf0.001"))
+    # Landed and loaded readings meet in a union and one aggregation; the only
+    # joins attach per-day counts to the days (on ds) and pick the latest
+    # delivery of each file (a semi-join).
+    assert "Union" in plan
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("[ds#" in line or "LeftSemi" in line for line in joins)
