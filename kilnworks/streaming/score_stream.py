@@ -48,15 +48,18 @@ def start_request_scoring(spark: SparkSession, inbox: str, scores_sink: str,
 
 
 def apply_replies_batch(spark: SparkSession, replies: DataFrame, customers_path: str,
-                        quarantine: str | None = None) -> None:
+                        quarantine: str | None = None, batch_id: int | None = None) -> None:
     """Merge one micro-batch of replies into customers by key.
 
     Setting a key to the batch's latest valid score is idempotent, so a
-    micro-batch replayed after a failure leaves the same table.
+    micro-batch replayed after a failure leaves the same table. Rejects of
+    micro-batch N go to ``quarantine/stream_batch=N``, replaced on a replay.
     """
     decoded = rep.decode_replies(replies)
     if quarantine:
-        decoded.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+        target = quarantine if batch_id is None else f"{quarantine}/stream_batch={batch_id}"
+        decoded.where(F.col("reason").isNotNull()).write.mode(
+            "append" if batch_id is None else "overwrite").parquet(target)
     winners = rep.latest_scores(decoded.where(F.col("reason").isNull()))
     if winners.isEmpty():
         return
@@ -70,7 +73,7 @@ def start_reply_merge(spark: SparkSession, inbox: str, customers_path: str, chec
     replies = spark.readStream.schema(SCORE_REPLIES).parquet(inbox)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_replies_batch(spark, batch, customers_path, quarantine)
+        apply_replies_batch(spark, batch, customers_path, quarantine, batch_id)
 
     writer = replies.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
