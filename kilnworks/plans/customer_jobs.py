@@ -87,6 +87,8 @@ def write_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
     if buckets:
         wh.rewrite(rows.withColumn(BUCKET, user_bucket(buckets)), target, BUCKETED_CUSTOMERS,
                    [BUCKET])
+        # The overwrite replaced the whole folder, marker included.
+        wh.write_marker(spark, target, "buckets", str(buckets))
     else:
         wh.rewrite(rows, target, CUSTOMERS)
 

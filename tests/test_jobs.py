@@ -274,3 +274,17 @@ def test_custom_model_answers_are_validated(spark, customers):
             score_with_model(requests, model).collect()
     ok = score_with_model(requests, formula_model()).collect()
     assert [r.user_id for r in ok] == ["C1", "C2"]
+
+
+def test_bucketed_table_reload_and_insert(spark, customers, scratch):
+    bucketed = _bucketed_copy(spark, customers, f"{scratch}/bucketed2", buckets=3)
+    src = customer_jobs.read_customers(spark, customers).select("user_id", "income", "loan_amt")
+    out = customer_jobs.reload_and_score_customers(spark, src, bucketed, now=NOW).collect()
+    flat = customer_jobs.reload_and_score_customers(spark, src, customers, now=NOW).collect()
+    assert sorted(out) == sorted(flat)
+    assert customer_jobs.table_buckets(spark, bucketed) == 3
+    inserted = customer_jobs.score_and_insert(spark, _requests(spark), bucketed, now=NOW)
+    assert sorted(r.user_id for r in inserted.collect()) == ["N001", "N002", "N005"]
+    table = customer_jobs.read_customers(spark, bucketed)
+    assert table.count() == len(CUSTOMER_ROWS) + 3
+    assert table.columns == [f.name for f in CUSTOMERS.fields]
