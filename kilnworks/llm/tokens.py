@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END = b" "
+#: Bytes of text that are split into words at a time.
+SLICE = 1 << 20
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -40,7 +42,7 @@ class TextEncoder:
     encoded once and remembered (up to ``remembered`` words); otherwise whole texts are.
     """
 
-    def __init__(self, path: str, end_id: int, remembered: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, remembered: int = 600_000):
         self.path, self.end_id, self.remembered = path, end_id, remembered
         self.forget()
 
@@ -66,6 +68,17 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text ends among them."""
+        ids, ends, begin, size = [], [], 0, 0
+        for at, text in enumerate(texts, 1):
+            size += len(text or b"")
+            if size >= SLICE or at == len(texts):
+                part, stops = self.encode_slice(texts[begin:at])
+                ends.append(stops + sum(map(len, ids)))
+                ids.append(part)
+                begin, size = at, 0
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def encode_slice(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
             parts = [np.append(ids, np.uint32(self.end_id)) for ids in
                      self.encode_all([(text or b"").decode("utf-8", "replace") for text in texts])]
