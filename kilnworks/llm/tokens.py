@@ -9,6 +9,7 @@ documents' ids (``.docs``, 64-bit) and where each ends within the part (``.ends`
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 END = b" "
 #: Bytes of text that are split into words at a time.
 SLICE = 1 << 20
+#: A mark after a letter, which a vocabulary of words never joins with it.
+MARK = re.compile(rb"(?<=[A-Za-z])[.,!?;:]")
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -35,11 +38,21 @@ class Words(dict):
         return number
 
 
+def spelled(text: bytes | None) -> list[bytes]:
+    """The words of a text and the marks after them, in lower case.
+
+    Texts that may name a special token, such as ``<|end|>``, keep their case.
+    """
+    text = text or b""
+    return MARK.sub(rb" \g<0>", text if b"<|" in text else text.lower()).split()
+
+
 class TextEncoder:
     """Encodes texts with a file of the tokenizers library and ends each with ``end_id``.
 
-    If the vocabulary's tokens never span white space, every distinct word is
-    encoded once and remembered (up to ``remembered`` words); otherwise whole texts are.
+    If the vocabulary ignores case and white space and keeps words apart, every distinct
+    word is encoded once and remembered (up to ``remembered`` words); otherwise whole
+    texts are encoded.
     """
 
     def __init__(self, path: str, end_id: int, remembered: int = 600_000):
@@ -59,8 +72,45 @@ class TextEncoder:
 
     @cached_property
     def by_word(self) -> bool:
-        a, b, both = (ids.tolist() for ids in self.encode_all(["Ab,", "c", " Ab, \n c"]))
-        return a + b == both
+        sample = "It's <b>Ab,</b> \n cde. Fgh!?\tIJ; 12,5 k:l"
+        whole, *parts = self.encode_all([sample, *(w.decode() for w in spelled(sample.encode()))])
+        return whole.tolist() == np.concatenate(parts).tolist()
+
+    @cached_property
+    def letters_only(self):
+        """The same vocabulary without the search for marks and digits inside words, and
+        which ids end a word; None if ids don't tell."""
+        from tokenizers import Tokenizer, pre_tokenizers
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        plain = Tokenizer.from_file(self.path)
+        plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        last = np.zeros(plain.get_vocab_size(), bool)
+        last[[i for token, i in plain.get_vocab().items() if token.endswith(suffix)]] = True
+        return plain, last
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of every word. Words of letters alone are encoded many at a time."""
+        if not self.letters_only:
+            return self.encode_all(words)
+        plain, last = self.letters_only
+        simple = np.array([word.isalpha() and word.lower().isalpha() for word in words])
+        found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(words)
+        for place, ids in zip(np.flatnonzero(~simple), self.encode_all(
+                [word for word, alone in zip(words, simple) if not alone])):
+            found[place] = ids
+        places = np.flatnonzero(simple)
+        groups = [places[at:at + 64] for at in range(0, len(places), 64)]
+        for group, encoded in zip(groups, plain.encode_batch_fast(
+                [" ".join(words[i] for i in group) for group in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.uint32)
+            ends = np.flatnonzero(last[ids]) + 1
+            for place, start, end in zip(group, [0, *ends], ends):
+                found[place] = ids[start:end]
+        return found
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -86,13 +136,13 @@ class TextEncoder:
         if len(self.words) > self.remembered:
             self.forget()
         known = len(self.words)
-        split = [(text or b"").split() for text in texts]
+        split = [spelled(text) for text in texts]
         sizes = np.fromiter((len(words) + 1 for words in split), np.int64, len(split))
-        spelled = chain.from_iterable(chain(words, (END,)) for words in split)
-        numbers = np.fromiter(map(self.words.__getitem__, spelled), np.int64, sizes.sum())
+        ended = chain.from_iterable(chain(words, (END,)) for words in split)
+        numbers = np.fromiter(map(self.words.__getitem__, ended), np.int64, sizes.sum())
         if len(self.words) > known:
             new = [word.decode("utf-8", "replace") for word in list(self.words)[known:]]
-            parts = self.encode_all(new)
+            parts = self.encode_words(new)
             self.ids = np.concatenate([self.ids, *parts])
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in parts]))
         lengths = np.diff(self.ends, prepend=0)[numbers]
