@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +61,18 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id",
     return df.filter(draw < (1.0 if share is None else share))
 
 
+def kept_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this Python process first asked for ``key``.
+
+    Functions sent by value lose their module's globals after each task. Objects that
+    are slow to build are kept in a module of their own for the tasks that follow.
+    """
+    kept = vars(sys.modules.setdefault("kept_by_worker", ModuleType("kept_by_worker")))
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def per_text(function: Callable[[bytes | None], tuple], fields: str) -> Callable[..., Column]:
     """A vectorised UDF that applies ``function`` to the UTF-8 bytes of every text.
 

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnworks.llm.tokens import TextEncoder
+from kilnworks.llm.tokens import text_encoder
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
                    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -84,8 +84,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 409
     more than ``most_open`` windows are open, what they hold is joined and cut,
     so a partition pads one sequence at most.
     """
-    encoder = TextEncoder(tokenizer, end_id)
-
     def rows(windows: list[list[Piece]], first: int) -> pa.RecordBatch:
         out = [(doc_id, start, ids.astype("<u4").tobytes(), total, first + number, offset)
                for number, window in enumerate(windows)
@@ -95,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 409
             [pa.array(column, field.type) for column, field in zip(zip(*out), PIECE)], schema=PIECE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, done = Packer(size, most_open), []
+        encoder, packer, done = text_encoder(tokenizer, end_id), Packer(size, most_open), []
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             ids, ends = encoder.encode(batch["text"].to_pylist()) if batch.num_rows else ((), ())

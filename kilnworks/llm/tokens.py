@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnworks.llm.common import kept_by_worker
+
 END = b" "
 #: Bytes of text that are split into words at a time.
 SLICE = 1 << 20
@@ -151,6 +153,11 @@ class TextEncoder:
         return self.ids[places], ends[np.cumsum(sizes) - 1]
 
 
+def text_encoder(path: str, end_id: int) -> TextEncoder:
+    """The encoder of this Python process, with the words it has met so far."""
+    return kept_by_worker(f"{path} {end_id}", lambda: TextEncoder(path, end_id))
+
+
 def mounted(folder: str) -> str:
     """The path of a folder that all machines have mounted, from a path or file URI."""
     where = urlparse(folder)
@@ -177,11 +184,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     ``doc_id`` come first. A part is written under a temporary name and renamed
     when whole, so a task that runs twice leaves one complete part.
     """
-    folder, encoder = mounted(folder), TextEncoder(tokenizer, end_id)
+    folder = mounted(folder)
     os.makedirs(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
+        task, encoder = TaskContext.get(), text_encoder(tokenizer, end_id)
         name = f"{folder}/part-{task.partitionId():06d}"
         kind = np.min_scalar_type(encoder.tokenizer.get_vocab_size() - 1)
         endings, docs, tokens = ("ids", "docs", "ends"), 0, 0
