@@ -53,7 +53,8 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id",
     ``key`` and ``per`` are read to count the groups.
     """
     groups = [per] if per else []
-    shares = df.groupBy(*groups).agg((F.lit(float(rows)) / F.count("*")).alias("_share"))
+    shares = df.groupBy(*groups).agg(
+        F.try_divide(F.lit(float(rows)), F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     if per:
         return df.join(F.broadcast(shares), per).filter(draw < F.col("_share")).drop("_share")
