@@ -52,7 +52,7 @@ def parse_reading_time(text: Column | str) -> Column:
     """
     t = _col(text)
     fmt = F.lit(READING_TIME_FORMAT)
-    valid = F.try_to_timestamp(t, fmt).isNotNull()
+    valid = (F.length(t) == len("2026-01-01 00:00:00")) & F.try_to_timestamp(t, fmt).isNotNull()
     return F.when(valid, F.to_timestamp_ntz(t, fmt))
 
 

@@ -75,9 +75,14 @@ def base_score(user_id: Column | str, seed: int = DEFAULT_SEED) -> Column:
 
 
 def credit_score(income: Column | str, base: Column) -> Column:
-    """min(base + income_bonus, 990), no lower bound; NULL when either is NULL."""
+    """min(base + income_bonus, 990) as BIGINT, no lower bound; NULL when either is NULL."""
     total = base.cast("long") + income_bonus(income)
-    return F.when(total.isNotNull(), F.least(total, F.lit(SCORE_CAP).cast("long"))).cast("int")
+    return F.when(total.isNotNull(), F.least(total, F.lit(SCORE_CAP).cast("long")))
+
+
+def stored_score(score: Column) -> Column:
+    """A BIGINT score as the INT that tables hold; scores below its range become its minimum."""
+    return F.greatest(score, F.lit(-(2 ** 31)).cast("long")).cast("int")
 
 
 def credit_grade(score: Column | str) -> Column:

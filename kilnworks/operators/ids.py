@@ -18,10 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Offsets (one row of two longs per input partition) are broadcast up to this
-# many partitions; beyond it the offsets are joined by a shuffle instead.
-MAX_BROADCAST_PARTITIONS = 2_000_000
-
 _PART = "_kw_part"
 _MONO = "_kw_mono"
 _OFFSET = "_kw_offset"
@@ -36,8 +32,6 @@ def assign_ids(df: DataFrame, start: int | Column = 0, id_col: str = "id") -> Da
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(running), F.lit(0))
                             .alias(_OFFSET))
-    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     # Position within the partition is the low 33 bits of the monotonic id.
     position = F.col(_MONO) - F.call_function("shiftleft", F.col(_PART).cast("long"), F.lit(33))
     return (tagged.join(offsets, _PART)

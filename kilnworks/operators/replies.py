@@ -20,8 +20,10 @@ _WS = r"^\s+|\s+$"
 
 def _reply_elements(body: F.Column) -> F.Column:
     trimmed = F.regexp_replace(body, _WS, "")
-    parsed = F.from_json(body, T.ArrayType(REPLY_ELEMENT), {"mode": "PERMISSIVE"})
-    return F.when(trimmed.startswith("[") & trimmed.endswith("]"), parsed)
+    # Inside brackets of its own, text after the array breaks the JSON or adds to it.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")),
+                         T.ArrayType(T.ArrayType(REPLY_ELEMENT)), {"mode": "PERMISSIVE"})
+    return F.when(trimmed.startswith("[") & trimmed.endswith("]") & (F.size(parsed) == 1), parsed[0])
 
 
 def _score_value(text: F.Column) -> F.Column:

@@ -88,32 +88,9 @@ def check_score_requests(requests: DataFrame, on_reject: str = "raise",
         "batch_id", "user_id", "income", "loan_amt")
 
 
-# Largest number of rows one scoring call (one JSON payload) may carry.
-MAX_CALL_ROWS = 100_000
-
-
-class OversizedBatchError(ValueError):
-    """Raised when a batch is too large to be sent as one scoring call."""
-
-
-def check_batch_sizes(requests: DataFrame, max_rows: int = MAX_CALL_ROWS) -> None:
-    """Fail before any payload is built when a batch exceeds ``max_rows``.
-
-    One payload per batch gathers the batch in one task; this bound keeps that
-    gathering bounded. The count combines map-side, so the check is cheap.
-    """
-    big = (requests.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > max_rows).limit(1).collect())
-    if big:
-        raise OversizedBatchError(
-            f"batch {big[0]['batch_id']} has {big[0]['_n']} rows, more than {max_rows} "
-            "for one scoring call")
-
-
-def encode_request_batches(requests: DataFrame, max_rows: int = MAX_CALL_ROWS) -> DataFrame:
+def encode_request_batches(requests: DataFrame) -> DataFrame:
     """Each batch's valid requests as one JSON array payload, as sent to the
-    scoring service. Batches above ``max_rows`` are refused before encoding."""
-    check_batch_sizes(requests, max_rows)
+    scoring service. A batch of any size gives one payload."""
     valid = parse_requests(requests).where(F.col("reason").isNull())
     return valid.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
@@ -121,22 +98,21 @@ def encode_request_batches(requests: DataFrame, max_rows: int = MAX_CALL_ROWS) -
         .alias("payload"))
 
 
-def predict_batches(requests: DataFrame, seed: int = DEFAULT_SEED,
-                    max_rows: int = MAX_CALL_ROWS) -> DataFrame:
+def predict_batches(requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Answer each batch as the scoring service does: 422 and no body when any
-    row is invalid, else 200 with every row scored (repeats allowed). Batches
-    above ``max_rows`` are refused before any answer is built."""
-    check_batch_sizes(requests, max_rows)
-    scored = score_columns(parse_requests(requests), seed)
-    answer = scored.groupBy("batch_id").agg(
-        F.count_if(F.col("reason").isNotNull()).alias("_bad"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.collect_list(F.struct("user_id", "credit_score", "grade")).alias("_scores"))
-    ok = F.col("_bad") == 0
+    row is invalid, else 200 with every row scored (repeats allowed, scores of
+    any size exact). Refused batches are known before any row is gathered, so
+    their rows never are."""
+    parsed = parse_requests(requests)
+    judged = score_columns(parsed, seed, exact=True).join(batch_verdicts(parsed), "batch_id")
+    answer = judged.groupBy("batch_id", "batch_ok", "batch_rows").agg(
+        F.collect_list(F.when(F.col("batch_ok"), F.struct("user_id", "credit_score", "grade")))
+        .alias("_scores"))
+    ok = F.col("batch_ok")
     return answer.select(
         "batch_id",
         F.when(ok, F.lit(200)).otherwise(F.lit(422)).cast("int").alias("status_code"),
-        F.when(ok, F.col("_rows")).otherwise(F.lit(0)).cast("long").alias("n_scored"),
+        F.when(ok, F.col("batch_rows")).otherwise(F.lit(0)).cast("long").alias("n_scored"),
         F.when(ok, F.to_json(F.array_sort("_scores"))).alias("body"))
 
 
@@ -145,11 +121,9 @@ def find_key_conflicts(requests: DataFrame, customers: DataFrame) -> DataFrame:
     already stored. Keys compare exactly (case and spaces included)."""
     per_key = requests.groupBy("batch_id", "user_id").agg(F.count(F.lit(1)).alias("rows"))
     stored = customers.select("user_id").distinct().withColumn("_stored", F.lit(True))
-    flagged = per_key.join(stored, "user_id", "left")
-    nulls = flagged.where(F.col("user_id").isNull()).select(
-        "batch_id", "user_id", F.lit("null").alias("reason"), "rows")
-    repeated = flagged.where(F.col("user_id").isNotNull() & (F.col("rows") > 1)).select(
-        "batch_id", "user_id", F.lit("repeated").alias("reason"), "rows")
-    present = flagged.where(F.col("_stored").isNotNull()).select(
-        "batch_id", "user_id", F.lit("stored").alias("reason"), "rows")
-    return nulls.unionByName(repeated).unionByName(present)
+    is_null, rows = F.col("user_id").isNull(), F.col("rows")
+    reasons = F.array_compact(F.array(
+        F.when(is_null, F.lit("null")), F.when(~is_null & (rows > 1), F.lit("repeated")),
+        F.when(F.col("_stored"), F.lit("stored"))))
+    return per_key.join(stored, "user_id", "left").select(
+        "batch_id", "user_id", F.explode(reasons).alias("reason"), "rows")

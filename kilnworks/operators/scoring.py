@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 
 from kilnworks.functions.scoring import (
     DEFAULT_SEED, base_score, credit_grade, credit_score, income_bonus,
+    stored_score,
 )
 from kilnworks.schemas import SCORE_RESPONSE
 
 
-def score_columns(df: DataFrame, seed: int = DEFAULT_SEED, keep_parts: bool = False
-                  ) -> DataFrame:
+def score_columns(df: DataFrame, seed: int = DEFAULT_SEED, keep_parts: bool = False,
+                  exact: bool = False) -> DataFrame:
     """Add ``credit_score`` and ``grade`` (and optionally the formula's parts)
-    from ``user_id`` and ``income``. ``loan_amt`` does not affect the score."""
+    from ``user_id`` and ``income``. ``loan_amt`` does not affect the score.
+
+    Scores are INT, as tables store them, or BIGINT when ``exact``."""
     out = df.withColumn("base_score", base_score("user_id", seed)).withColumn(
         "income_bonus", income_bonus("income"))
-    out = out.withColumn("credit_score", credit_score("income", F.col("base_score")))
+    score = credit_score("income", F.col("base_score"))
+    out = out.withColumn("credit_score", score if exact else stored_score(score))
     out = out.withColumn("grade", credit_grade("credit_score"))
     return out if keep_parts else out.drop("base_score", "income_bonus")
 

@@ -71,16 +71,15 @@ def _number(batch: DataFrame, spark: SparkSession, target: str, now: _dt.datetim
             ) -> tuple[DataFrame, DataFrame, str, int]:
     staged, staging = wh.stage(batch.select(*READING_COLUMNS), "readings-batch")
     start = id_high_water(spark, target)
+    # The ids are taken before any row is written: a load that stops midway
+    # leaves a gap, never ids that the next load gives again.
+    wh.write_marker(spark, target, ID_MARK, str(start + staged.count()))
     rows = (assign_ids(staged, start)
             .withColumn("created_at", F.lit(now).cast("timestamp"))
             .select(*COLUMNS))
     return rows, staged, staging, start
 
 
-def _record_ids(spark: SparkSession, target: str, start: int, staged: DataFrame) -> None:
-    wh.write_marker(spark, target, ID_MARK, str(start + staged.count()))
-
-
 def append_batch(spark: SparkSession, batch: DataFrame, target: str,
                  now: _dt.datetime | None = None) -> DataFrame:
     """Append loaded-shape rows with new ids and one load instant; returns the
@@ -90,7 +89,6 @@ def append_batch(spark: SparkSession, batch: DataFrame, target: str,
     rows, staged, staging, start = _number(batch, spark, target, now)
     days = _days(staged)
     wh.append(rows, target, [PARTITION])
-    _record_ids(spark, target, start, staged)
     wh.remove_staging(spark, staging)
     # Read back only the batch's days (partition pruning), then its new ids.
     return read_readings(spark, target).where(
@@ -107,7 +105,6 @@ def replace_days(spark: SparkSession, batch: DataFrame, target: str, days: Itera
     rows, staged, staging, start = _number(batch, spark, target, now)
     present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
     wh.replace_partitions(rows, target, PARTITION, days, SENSOR_READINGS, present=present)
-    _record_ids(spark, target, start, staged)
     wh.remove_staging(spark, staging)
     return read_readings(spark, target).where(F.col(PARTITION).isin(days))
 
@@ -266,9 +263,8 @@ def quarantine_anomalies(spark: SparkSession, raw: DataFrame, folder: str) -> Da
     ``folder`` partitioned by ds (days present in ``raw`` are replaced, other
     days kept). Returns the quarantined rows as stored."""
     anomalies = ops.quarantine_anomalies(raw)
-    (anomalies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ds").parquet(folder))
-    stored = spark.read.parquet(folder)
+    wh.replace_partitions(anomalies, folder, PARTITION, _days(raw), anomalies.schema)
+    stored = spark.read.schema(anomalies.schema).parquet(folder)
     return stored.select("sensor_id", "timestamp", "temperature", "status", "ds", "reason")
 
 

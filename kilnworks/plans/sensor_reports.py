@@ -17,7 +17,8 @@ from kilnworks.operators import readings as ops
 from kilnworks.operators.dedupe import duplicate_groups
 from kilnworks.operators.ids import assign_ids
 from kilnworks.plans import sql_fragments as q
-from kilnworks.sources.lake import read_table
+from kilnworks.schemas import TABLES
+from kilnworks.sources.lake import read_table, table_path
 from kilnworks.sources.landing import (
     explode_readings, latest_deliveries, with_decoded_payload,
 )
@@ -317,6 +318,10 @@ def reconcile_loaded_days(spark: SparkSession, lake: str) -> DataFrame:
 def read_stage_csv(spark: SparkSession, lake: str) -> DataFrame:
     """Staged CSV text rows typed: stray headers dropped, non-numbers flagged."""
     from kilnworks.operators.staging import typed_staged_readings
+    # Read with the declared schema, a renamed column would be null throughout.
+    found = spark.read.parquet(table_path(lake, "staged_readings")).columns
+    if missing := [f.name for f in TABLES["staged_readings"].fields if f.name not in found]:
+        raise ValueError(f"staged rows lack columns {missing}")
     return typed_staged_readings(read_table(spark, lake, "staged_readings"))
 
 

@@ -22,6 +22,12 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A quote inside a field is doubled and backslashes stand for themselves, so
+    # that any text, line breaks included, comes back as it was.
+    "escape": '"',
+    "multiLine": "true",
+    # A file with line breaks inside fields is read by one task.
+    "maxRecordsPerFile": "1000000",
 }
 
 

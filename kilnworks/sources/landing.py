@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilnworks.functions.readings import parse_reading_time
+from kilnworks.operators.staging import number_text
 from kilnworks.schemas import LANDED_ELEMENT
 
-_CORRUPT = "_corrupt"
-_LINE_SCHEMA = T.StructType(LANDED_ELEMENT.fields + [T.StructField(_CORRUPT, T.StringType())])
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 
@@ -31,6 +30,12 @@ def _strip(c: Column) -> Column:
     return F.trim(c, F.lit(_SPACE))
 
 
+def _only(values: Column) -> Column:
+    """The single value of an array. JSON text is parsed inside brackets of its own, where
+    anything after the first value breaks the array or adds to it."""
+    return F.when(F.size(values) == 1, values[0])
+
+
 def with_decoded_payload(files: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``layout`` and ``elements`` decoded from the payload column.
 
@@ -46,16 +51,17 @@ def with_decoded_payload(files: DataFrame, payload: str = "payload") -> DataFram
     looks_like_array = body.startswith("[") & body.endswith("]")
     out = files.withColumn(
         "_arr", F.when(looks_like_array,
-                       F.from_json(p, T.ArrayType(LANDED_ELEMENT), _JSON_OPTIONS)))
+                       _only(F.from_json(F.concat(F.lit("["), p, F.lit("]")),
+                                         T.ArrayType(T.ArrayType(LANDED_ELEMENT)), _JSON_OPTIONS))))
     lines = F.filter(F.transform(F.split(p, "\n"), _strip), lambda line: line != "")
     out = out.withColumn("_lines", F.when(F.col("_arr").isNull(), F.transform(
         lines, lambda line: F.struct(
             (line.startswith("{") & line.endswith("}")).alias("shaped"),
-            F.from_json(line, _LINE_SCHEMA,
-                        {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}).alias("rec")))))
+            _only(F.from_json(F.concat(F.lit("["), line, F.lit("]")),
+                              T.ArrayType(LANDED_ELEMENT), _JSON_OPTIONS)).alias("rec")))))
     out = out.withColumn("_is_lines", F.coalesce(
         (F.size("_lines") > 0) & F.forall(
-            "_lines", lambda x: x["shaped"] & x["rec"].isNotNull() & x["rec"][_CORRUPT].isNull()),
+            "_lines", lambda x: x["shaped"] & x["rec"].isNotNull()),
         F.lit(False)))
     line_elements = F.transform("_lines", lambda x: F.struct(
         *[x["rec"][f.name].alias(f.name) for f in LANDED_ELEMENT.fields]))
@@ -72,9 +78,10 @@ def with_decoded_payload(files: DataFrame, payload: str = "payload") -> DataFram
 
 def landed_temperature(text: Column | str) -> Column:
     """Temperature from a captured JSON value: numbers and quoted numbers convert,
-    a bare NaN stays NaN, JSON null stays NULL, other text gives NULL."""
+    a bare NaN (captured with quote marks, unlike quoted text) stays NaN, JSON null
+    stays NULL, other text gives NULL."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(t, r'^"|"$', "").try_cast("double")
+    return F.when(t == '"NaN"', F.lit(float("nan"))).otherwise(number_text(t))
 
 
 def explode_readings(decoded: DataFrame, keep: list[str] | None = None,
@@ -86,7 +93,9 @@ def explode_readings(decoded: DataFrame, keep: list[str] | None = None,
     :func:`landed_temperature`. Files without readings give no rows.
     """
     keep = list(keep or [])
-    exploded = decoded.select(*keep, F.posexplode("elements").alias("_pos", "_e"))
+    # A plain posexplode makes Spark test the array, and so decode the payload, twice.
+    exploded = decoded.select(*keep, F.posexplode_outer("elements").alias("_pos", "_e")).where(
+        F.col("_pos").isNotNull())
     cols = [F.col(c) for c in keep]
     if position:
         cols.append((F.col("_pos") + 1).cast("int").alias("position"))

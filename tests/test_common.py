@@ -91,17 +91,3 @@ def test_route_rows_loses_nothing(spark, temps):
     assert len(out) == len(temps)
     assert sum(r.route == "process" for r in out) == sum(
         t is not None and t == t and t < 100 for t in temps)
-
-
-def test_oversized_batches_are_refused(spark):
-    from kilnworks.operators.requests import (
-        OversizedBatchError, encode_request_batches, predict_batches,
-    )
-    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    rows = [(1, f"C{i:03d}", "5000", "100", t) for i in range(5)] + [(2, "C999", "1", "1", t)]
-    df = spark.createDataFrame(rows, SCORE_REQUESTS)
-    with pytest.raises(OversizedBatchError):
-        encode_request_batches(df, max_rows=4)
-    with pytest.raises(OversizedBatchError):
-        predict_batches(df, max_rows=4)
-    assert encode_request_batches(df, max_rows=5).count() == 2
