@@ -46,9 +46,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, ranges_per_shard: int = 64,
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
         F.xxhash64("text").alias("place")))
     total, ranges = sized.agg(F.sum("size")).first()[0] or 1, shards * ranges_per_shard
-    # Kept, since the joins below would otherwise carry the bisection to their other side.
-    placed = checkpointed(sized.withColumn("range", range_number(
-        F.col("place"), sampled_bounds(sized, total, ranges, sample_per_range))))
+    # As an exploded value, the bisection isn't copied to the other side of the joins below.
+    placed = sized.withColumn("range", F.explode(F.array(range_number(
+        F.col("place"), sampled_bounds(sized, total, ranges, sample_per_range)))))
 
     # Each task of these jobs returns one small row per range at most.
     parts = placed.groupBy("range").agg(
