@@ -88,8 +88,8 @@ def padded(text: bytes) -> np.ndarray:
     return np.frombuffer(b" " * (WIDTH - 1) + text + b" " * fill, np.uint8)
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, sample_docs: int = 2000,
-                     n_filters: int = 16, epochs: int = 4, batch: int = 16,
+def train_classifier(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000,
+                     n_filters: int = 16, epochs: int = 6, batch: int = 16,
                      rate: float = 0.01, seed: int = 5) -> ByteConvNet:
     """Fit the network to ``labels`` (``doc_id, quality``) of ``docs`` (``doc_id, text``).
 
