@@ -16,7 +16,9 @@ import argparse
 import datetime as _dt
 import sys
 
-from kilnworks.plans import customer_jobs, customer_reports, sensor_jobs, sensor_reports
+from kilnworks.plans import (
+    credit_model, customer_jobs, customer_reports, score_upkeep, sensor_jobs, sensor_reports,
+)
 from kilnworks.session import build_session
 from kilnworks.sources.lake import read_table
 
@@ -30,7 +32,7 @@ REPORTS = {
             "duplicate_loaded_readings", "check_loaded_fahrenheit", "read_sensor_json",
             "audit_landing_files", "redelivered_landing_files", "reconcile_loaded_days",
             "read_stage_csv", "sensor_daily_profile", "landing_delays",
-            "sensor_hourly_anomaly_rate", "unparseable_deliveries"]),
+            "sensor_hourly_anomaly_rate", "unparseable_deliveries", "overheating_episodes"]),
         (customer_reports, [
             "grade_counts", "select_unscored", "validate_customer_inputs",
             "check_customer_grades", "score_customers", "entity_id_format_check",
@@ -62,7 +64,41 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--lake", required=True)
         c.add_argument("--target", required=True)
         c.add_argument("--ds", required=True, type=_dt.date.fromisoformat)
-        c.add_argument("--quarantine")
+        if name == "sensor-etl-day":
+            c.add_argument("--quarantine")
+
+    for name, help_text, folders in (
+            ("land-day", "stage 1: write one run date's raw readings as JSON", ["lake", "landing"]),
+            ("stage-day", "stage 2: write its normal readings as CSV", ["landing", "stage"]),
+            ("load-day", "stage 3: append its CSV rows to the readings table", ["stage", "target"])):
+        c = sub.add_parser(name, help=help_text)
+        for folder in folders:
+            c.add_argument(f"--{folder}", required=True)
+        c.add_argument("--ds", required=True, type=_dt.date.fromisoformat)
+
+    c = sub.add_parser("complete-loads", help="append landed readings that the table lacks")
+    c.add_argument("--lake", required=True)
+    c.add_argument("--target", required=True)
+
+    c = sub.add_parser("reload-customers", help="empty customers and load them unscored")
+    c.add_argument("--lake", required=True)
+    c.add_argument("--customers", required=True)
+    c.add_argument("--score", action="store_true", help="score the loaded customers as well")
+
+    c = sub.add_parser("log-scores", help="apply replies, score the rest and log every score")
+    c.add_argument("--lake", required=True)
+    c.add_argument("--customers", required=True)
+    c.add_argument("--history", required=True)
+
+    c = sub.add_parser("renew-scores", help="score customers without a score or with an old one")
+    c.add_argument("--lake", required=True)
+    c.add_argument("--customers", required=True)
+    c.add_argument("--scoring-times", required=True)
+    c.add_argument("--period-days", type=int, default=30)
+
+    c = sub.add_parser("train-model", help="learn a credit model from scored customers")
+    c.add_argument("--customers", required=True)
+    c.add_argument("--model", required=True, help="a new folder for the model")
 
     c = sub.add_parser("backfill", help="rebuild every landed run date")
     c.add_argument("--lake", required=True)
@@ -134,6 +170,29 @@ def main(argv: list[str] | None = None) -> int:
     elif cmd == "append-day":
         sensor_jobs.append_readings(spark, read_table(spark, args.lake, "raw_readings"),
                                     args.target, args.ds)
+    elif cmd == "land-day":
+        sensor_jobs.land_raw_readings(read_table(spark, args.lake, "raw_readings"), args.landing,
+                                      args.ds)
+    elif cmd == "stage-day":
+        sensor_jobs.stage_sensor_day(spark, args.landing, args.stage, args.ds)
+    elif cmd == "load-day":
+        sensor_jobs.load_staged_day(spark, args.stage, args.target, args.ds)
+    elif cmd == "complete-loads":
+        sensor_jobs.complete_partial_loads(spark, read_table(spark, args.lake, "landing_files"),
+                                           args.target)
+    elif cmd == "reload-customers":
+        reload = (customer_jobs.reload_and_score_customers if args.score
+                  else customer_jobs.reload_customers)
+        reload(spark, read_table(spark, args.lake, "customers"), args.customers)
+    elif cmd == "log-scores":
+        score_upkeep.apply_and_log_scores(spark, read_table(spark, args.lake, "score_replies"),
+                                          args.customers, args.history)
+    elif cmd == "renew-scores":
+        score_upkeep.renew_due_scores(spark, read_table(spark, args.lake, "score_replies"),
+                                      args.customers, args.scoring_times,
+                                      period_days=args.period_days)
+    elif cmd == "train-model":
+        credit_model.fit_credit_model(customer_jobs.read_customers(spark, args.customers), args.model)
     elif cmd == "backfill":
         sensor_jobs.sensor_etl_backfill(spark, read_table(spark, args.lake, "landing_files"),
                                         args.target, args.quarantine)

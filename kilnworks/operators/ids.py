@@ -1,16 +1,10 @@
 """Surrogate ids: unique, consecutive, increasing 64-bit ids for a batch.
 
-Ids are numbered by input partition and position within it: one small
-aggregate counts rows per partition (one row per partition), a running sum
-over those counts gives each partition its offset, and every row gets
-start + offset + position + 1. Nothing is sorted globally and no row moves
-between tasks, so a hot sensor or a group of identical readings cannot
-overload a task.
-
-The input must yield the same rows in the same partitions each time it is
-evaluated - a Parquet scan with narrow operators on top does. Batches that
-come out of a shuffle are written to a staging folder first (see
-:func:`kilnworks.sources.warehouse.stage`).
+Rows are numbered by where they lie in their Parquet files (file path and row
+index), so the same files give the same ids however the scan is split and
+however many executors read them. A whole table needs one count per file: no
+row moves between tasks. Rows that passed a filter are ranked within blocks of
+at most ``BLOCK_ROWS`` file rows, so no task gets more than one block at once.
 """
 
 from __future__ import annotations
@@ -18,22 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_kw_part"
-_MONO = "_kw_mono"
+#: File rows that one block of a filtered table spans.
+BLOCK_ROWS = 1 << 20
+
+_FILE = "_kw_file"
+_ROW = "_kw_row"
+_BLOCK = "_kw_block"
 _OFFSET = "_kw_offset"
 
 
-def assign_ids(df: DataFrame, start: int | Column = 0, id_col: str = "id") -> DataFrame:
-    """Add ``id_col`` = start + 1 .. start + n over the rows of ``df``."""
+def assign_ids(df: DataFrame, start: int | Column = 0, id_col: str = "id",
+               filtered: bool = False) -> DataFrame:
+    """Add ``id_col`` = start + 1 .. start + n over the rows of ``df``.
+
+    ``df`` is a Parquet table as read, or with ``filtered`` one with filters and
+    projections on top."""
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    tagged = df.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _MONO, F.monotonically_increasing_id())
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(running), F.lit(0))
+    placed = df.withColumns({_FILE: F.col("_metadata.file_path"),
+                             _ROW: F.col("_metadata.row_index")})
+    block = F.floor(F.col(_ROW) / BLOCK_ROWS) if filtered else F.lit(0)
+    placed = placed.withColumn(_BLOCK, block.cast("long"))
+    counts = placed.groupBy(_FILE, _BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(_FILE, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_FILE, _BLOCK, F.coalesce(F.sum("_n").over(running), F.lit(0))
                             .alias(_OFFSET))
-    # Position within the partition is the low 33 bits of the monotonic id.
-    position = F.col(_MONO) - F.call_function("shiftleft", F.col(_PART).cast("long"), F.lit(33))
-    return (tagged.join(offsets, _PART)
-            .withColumn(id_col, (start_col + F.col(_OFFSET) + position + F.lit(1)).cast("long"))
-            .drop(_PART, _MONO, _OFFSET))
+    if filtered:
+        position = F.row_number().over(Window.partitionBy(_FILE, _BLOCK).orderBy(_ROW))
+        placed = placed.withColumn(_ROW, position - 1)
+    return (placed.join(offsets, [_FILE, _BLOCK])
+            .withColumn(id_col, (start_col + F.col(_OFFSET) + F.col(_ROW) + F.lit(1)).cast("long"))
+            .drop(_FILE, _ROW, _BLOCK, _OFFSET))

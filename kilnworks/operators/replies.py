@@ -8,59 +8,61 @@ ranges and grade letters are not checked here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilnworks.functions.scoring import strict_int_text
-from kilnworks.schemas import REPLY_ELEMENT
-
-_WS = r"^\s+|\s+$"
 
 
 def _reply_elements(body: F.Column) -> F.Column:
-    trimmed = F.regexp_replace(body, _WS, "")
     # Inside brackets of its own, text after the array breaks the JSON or adds to it.
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")),
-                         T.ArrayType(T.ArrayType(REPLY_ELEMENT)), {"mode": "PERMISSIVE"})
-    return F.when(trimmed.startswith("[") & trimmed.endswith("]") & (F.size(parsed) == 1), parsed[0])
+                         T.ArrayType(T.ArrayType(T.VariantType())), {"mode": "PERMISSIVE"})
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
+def _field(name: str) -> tuple[F.Column, F.Column]:
+    """A field's text and its JSON type; NULL where the element isn't an object or lacks it."""
+    element = F.col("_e")
+    return (F.try_variant_get(element, f"$.{name}", "string"),
+            F.schema_of_variant(F.try_variant_get(element, f"$.{name}", "variant")))
+
+
+def _string(name: str) -> F.Column:
+    text, kind = _field(name)
+    return F.when(kind == "STRING", text)
 
 
-def _score_value(text: F.Column) -> F.Column:
-    unquoted = F.regexp_replace(text, r'^"|"$', "")
-    return F.when(strict_int_text(unquoted), unquoted.try_cast("int"))
+def _integer(name: str) -> F.Column:
+    text, kind = _field(name)
+    return F.when(kind.isin("BIGINT", "STRING") & strict_int_text(text), text.try_cast("int"))
 
 
-def decode_replies(replies: DataFrame) -> DataFrame:
+def decode_replies(replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per reply element, or one 'reply failed' row per failed reply.
 
     Columns: batch_id, received_at, position (from 1), user_id, credit_score,
-    grade, reason (NULL when the element is valid).
+    grade, reason (NULL when the element is valid), then the replies' ``keep`` columns.
     """
     elements = F.when(F.col("status_code") == 200, _reply_elements(F.col("body")))
-    tagged = replies.select("batch_id", "received_at", elements.alias("_elements"))
-    failed = tagged.where(F.col("_elements").isNull()).select(
-        "batch_id", "received_at",
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("user_id"),
-        F.lit(None).cast("int").alias("credit_score"),
-        F.lit(None).cast("string").alias("grade"),
-        F.lit("reply failed").alias("reason"))
-    exploded = tagged.where(F.col("_elements").isNotNull()).select(
-        "batch_id", "received_at", F.posexplode("_elements").alias("_pos", "_e"))
-    score = _score_value(F.col("_e.credit_score"))
-    reason = F.concat_ws(", ",
-                         F.when(F.col("_e.user_id").isNull(), F.lit("user_id missing")),
-                         F.when(score.isNull(), F.lit("credit_score invalid")),
-                         F.when(F.col("_e.grade").isNull(), F.lit("grade missing")))
-    decoded = exploded.select(
-        "batch_id", "received_at",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_e.user_id").alias("user_id"),
-        score.alias("credit_score"),
-        F.col("_e.grade").alias("grade"),
-        F.when(reason != "", reason).alias("reason"))
-    return decoded.unionByName(failed)
+    exploded = (replies.select("batch_id", "received_at", *keep, elements.alias("_elements"))
+                .select("batch_id", "received_at", *keep, F.col("_elements").isNull().alias("_failed"),
+                        F.posexplode_outer("_elements").alias("_pos", "_e"))
+                .where(F.col("_failed") | F.col("_pos").isNotNull()))
+    fields = exploded.select(
+        "batch_id", "received_at", (F.col("_pos") + 1).cast("int").alias("position"),
+        _string("user_id").alias("user_id"), _integer("credit_score").alias("credit_score"),
+        _string("grade").alias("grade"), "_failed", *keep)
+    faults = F.concat_ws(", ",
+                         F.when(F.col("user_id").isNull(), F.lit("user_id missing")),
+                         F.when(F.col("credit_score").isNull(), F.lit("credit_score invalid")),
+                         F.when(F.col("grade").isNull(), F.lit("grade missing")))
+    reason = F.when(F.col("_failed"), F.lit("reply failed")).when(faults != "", faults)
+    return fields.select("batch_id", "received_at", "position", "user_id", "credit_score", "grade",
+                         reason.alias("reason"), *keep)
 
 
 def valid_scores(replies: DataFrame) -> DataFrame:

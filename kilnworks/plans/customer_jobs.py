@@ -70,6 +70,7 @@ def create_customers_table(spark: SparkSession, target: str, buckets: int | None
 
 def table_buckets(spark: SparkSession, target: str) -> int | None:
     """Bucket count of a bucketed customers table, else None."""
+    wh.finish_replacement(spark, target)
     value = wh.read_marker(spark, target, "buckets")
     return int(value) if value else None
 
@@ -86,9 +87,7 @@ def write_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
     buckets = table_buckets(spark, target)
     if buckets:
         wh.rewrite(rows.withColumn(BUCKET, user_bucket(buckets)), target, BUCKETED_CUSTOMERS,
-                   [BUCKET])
-        # The overwrite replaced the whole folder, marker included.
-        wh.write_marker(spark, target, "buckets", str(buckets))
+                   [BUCKET], markers=["buckets"])
     else:
         wh.rewrite(rows, target, CUSTOMERS)
 
@@ -127,7 +126,7 @@ def apply_updates(spark: SparkSession, target: str, updates: DataFrame,
                                 check_unique=check_unique)
         staged, staging = wh.stage(updated.select(*[f.name for f in schema.fields]),
                                    "customer-buckets")
-        wh.replace_partitions(staged, target, BUCKET, touched, schema)
+        wh.replace_partitions(staged, target, BUCKET, touched, schema, staging=staging)
         wh.remove_staging(spark, staging)
     wh.remove_staging(spark, updates_staging)
 
@@ -317,6 +316,19 @@ def accepted_batches(requests: DataFrame, customers: DataFrame, checkpoint: bool
     return accepted, rejected
 
 
+def taken_keys(requests: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Keys of rejected batches that an earlier accepted batch inserts, in the columns of
+    :func:`kilnworks.operators.requests.find_key_conflicts`. Accepted keys are unique, so
+    the join adds no rows."""
+    keys = requests.where(F.col("user_id").isNotNull())
+    taken = keys.join(accepted, "batch_id", "left_semi").select(
+        "user_id", F.col("batch_id").alias("_by"))
+    return (keys.join(rejected.select("batch_id"), "batch_id", "left_semi")
+            .groupBy("batch_id", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+            .join(taken, "user_id").where(F.col("_by") < F.col("batch_id"))
+            .select("batch_id", "user_id", F.lit("inserted by an earlier batch").alias("reason"), "rows"))
+
+
 def score_and_insert(spark: SparkSession, requests: DataFrame, target: str,
                      seed: int = DEFAULT_SEED, on_reject: str = "quarantine",
                      quarantine: str | None = None, now: _dt.datetime | None = None
@@ -344,6 +356,7 @@ def score_and_insert(spark: SparkSession, requests: DataFrame, target: str,
             rejected.write.mode("overwrite").parquet(f"{quarantine}/batches")
             (req.find_key_conflicts(requests, customers)
              .join(rejected.select("batch_id"), "batch_id", "left_semi")
+             .unionByName(taken_keys(requests, accepted, rejected))
              .write.mode("overwrite").parquet(f"{quarantine}/key_conflicts"))
     rows = req.parse_requests(requests).join(accepted, "batch_id", "left_semi")
     scored = score_columns(rows.select("batch_id", "user_id", "income"), seed)

@@ -240,6 +240,31 @@ def refresh_late_landed_days(spark: SparkSession, landing: DataFrame, target: st
     return out
 
 
+def lacking_readings(expected: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of ``expected`` in excess of their copies in ``loaded``.
+
+    Rows compare by run date, sensor, time and Celsius value, NULLs being equal.
+    Both sides meet in one sum, which combines copies before the shuffle."""
+    key = ["ds", "sensor_id", "timestamp", "temperature_c"]
+    both = expected.select(*key, "temperature_f", F.lit(1).alias("_n")).unionByName(
+        loaded.select(*key, F.lit(None).cast("float").alias("temperature_f"), F.lit(-1).alias("_n")))
+    return (both.groupBy(*key).agg(F.max("temperature_f").alias("temperature_f"),
+                                   F.sum("_n").alias("_n"))
+            .where(F.col("_n") > 0)
+            .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n"))
+
+
+def complete_partial_loads(spark: SparkSession, landing: DataFrame, target: str,
+                           now: _dt.datetime | None = None) -> DataFrame:
+    """Append the landed normal readings that the loaded table still lacks.
+
+    Loaded rows never change. Each run compares anew, so one that follows a
+    stopped run appends only what that one didn't. Returns the appended rows."""
+    create_readings_table(spark, target)
+    expected = landed_readings(decoded_deliveries(landing))
+    return append_batch(spark, lacking_readings(expected, read_readings(spark, target)), target, now)
+
+
 def dedupe_sensor_readings(spark: SparkSession, target: str,
                            now: _dt.datetime | None = None) -> DataFrame:
     """Keep one row per group of copied readings, the one with the smallest id.
@@ -253,7 +278,7 @@ def dedupe_sensor_readings(spark: SparkSession, target: str,
     if days:
         kept = keep_first_copy(table.where(F.col(PARTITION).isin(days)))
         staged, staging = wh.stage(kept.select(*COLUMNS), "dedupe")
-        wh.replace_partitions(staged, target, PARTITION, days, SENSOR_READINGS)
+        wh.replace_partitions(staged, target, PARTITION, days, SENSOR_READINGS, staging=staging)
         wh.remove_staging(spark, staging)
     return read_readings(spark, target)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kilnworks.functions.dates import as_date
 from kilnworks.operators import readings as ops
+from kilnworks.operators import episodes
 from kilnworks.operators.dedupe import duplicate_groups
 from kilnworks.operators.ids import assign_ids
 from kilnworks.plans import sql_fragments as q
@@ -172,8 +173,8 @@ WHERE {q.normal('temperature')}
 def assign_reading_ids(spark: SparkSession, lake: str) -> DataFrame:
     """Ids M+1..M+n for all normal raw readings, M the largest loaded id.
 
-    Ids follow the scan's partition order, so the same input files give the
-    same ids on every run; no global sort or single-partition step is needed.
+    Ids follow the rows' places in their files, so the same files give the same
+    ids on every run, however the scan is split.
     """
     raw = _raw(spark, lake)
     loaded = read_table(spark, lake, "sensor_readings")
@@ -181,7 +182,8 @@ def assign_reading_ids(spark: SparkSession, lake: str) -> DataFrame:
     normal = ops.filter_normal_readings(raw).select(
         "sensor_id", parse_reading_time("timestamp").alias("timestamp"),
         "temperature", "ds")
-    return assign_ids(normal, start).select("id", "sensor_id", "timestamp", "temperature", "ds")
+    return assign_ids(normal, start, filtered=True).select(
+        "id", "sensor_id", "timestamp", "temperature", "ds")
 
 
 # -- loaded table audits ----------------------------------------------------
@@ -475,3 +477,25 @@ WITH {q.landing_decode('SELECT * FROM landing_files')}
 SELECT file_name, ds, landed_at, CAST(length(payload) AS INTEGER) AS payload_chars
 FROM k WHERE layout = 'invalid'
 """
+
+
+def overheating_episodes(spark: SparkSession, lake: str) -> DataFrame:
+    """Per oven sensor, each run of readings of 100 °C or more: when it began, how hot
+    it got and when the oven was normal again."""
+    return episodes.overheating_episodes(_raw(spark, lake))
+
+
+OVERHEATING_EPISODES_SQL = f"""
+WITH s AS (
+  SELECT sensor_id, {q.reading_time('"timestamp"')} AS at, max(temperature) AS peak
+  FROM raw_readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+  GROUP BY ALL HAVING at IS NOT NULL),
+n AS (
+  SELECT *, count(*) FILTER (WHERE peak < 100) OVER (PARTITION BY sensor_id ORDER BY at) AS normals,
+         min(at) FILTER (WHERE peak < 100) OVER (
+           PARTITION BY sensor_id ORDER BY at ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_normal
+  FROM s)
+SELECT sensor_id, min(at) AS started_at, max(at) AS last_hot_at, count(*) AS hot_seconds,
+       max(peak) AS peak_c, min(next_normal) AS recovered_at
+FROM n WHERE peak >= 100 GROUP BY sensor_id, normals
+"""

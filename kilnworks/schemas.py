@@ -80,13 +80,6 @@ SCORE_REPLIES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# One element of a scoring reply body, fields kept as text for validation.
-REPLY_ELEMENT = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("credit_score", T.StringType()),
-    T.StructField("grade", T.StringType()),
-])
-
 # A scoring request as the scoring service accepts it.
 SCORE_REQUEST = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -101,11 +94,39 @@ SCORE_RESPONSE = T.StructType([
     T.StructField("grade", T.StringType()),
 ])
 
+# The log of scores applied to customers, one row per score.
+SCORE_HISTORY = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("previous_score", T.IntegerType()),
+    T.StructField("previous_grade", T.StringType()),
+    T.StructField("credit_score", T.IntegerType()),
+    T.StructField("grade", T.StringType()),
+    T.StructField("applied_at", T.TimestampType()),
+])
+
+# As stored: it also tells replies of one call and instant apart, and names the write.
+SCORE_HISTORY_TABLE = T.StructType(SCORE_HISTORY.fields + [
+    T.StructField("body_hash", T.StringType()),
+    T.StructField("body_no", T.IntegerType()),
+    T.StructField("write_id", T.StringType()),
+])
+
+# When the renewal job scored which customer.
+SCORING_TIMES = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
 TABLES = {
     "raw_readings": RAW_READINGS_TABLE,
     "landing_files": LANDING_FILES,
     "staged_readings": STAGED_READINGS_TABLE,
     "sensor_readings": SENSOR_READINGS,
+    "loaded_readings": SENSOR_READINGS,
     "customers": CUSTOMERS,
     "score_requests": SCORE_REQUESTS,
     "score_replies": SCORE_REPLIES,

@@ -1,21 +1,23 @@
 """Path-based Parquet tables: create, append, replace partitions, rewrite.
 
 A table is a folder of Parquet files, optionally partitioned (the readings
-table by ``ds``). Parquet has no UPDATE, MERGE or transactions, so every
-change that replaces data goes through a staged copy:
+table by ``ds``). Parquet has no UPDATE, MERGE or transactions, so a change
+that replaces data by what was computed from it goes through a staged copy:
 
 1. the new content is computed and written to a fresh staging folder below
-   the shared checkpoint root (so a failure leaves the table untouched and
-   lineage to the table being replaced is cut);
-2. the table, or only the affected partitions, is overwritten from the
-   staged copy;
-3. the staging folder is removed only after the overwrite succeeded.
-
-If step 2 fails, the staged copy is left in place and the error names it.
+   the shared checkpoint root (a failure leaves the table untouched);
+2. a note beside the table (``<table>.pending``) names the staged copy;
+3. the table, or only the affected partitions, is overwritten from it;
+4. the note is emptied and the staging folder removed.
+
+A job that dies during step 3 leaves the note, and the next one that reads or
+appends to the table first repeats the overwrite. So a table is always found
+whole, as it was or as it should be. One job at a time works on a table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,35 +46,91 @@ def remove_staging(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def write_marker(spark: SparkSession, path: str, name: str, value: str) -> None:
-    """Record a table property as a small file ``_<name>`` in the table folder
-    (names starting with '_' are ignored by Parquet readers)."""
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_{name}"), True)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small one-line file, replacing any earlier one."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
     try:
-        out.write(bytearray(value.encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str, name: str) -> str | None:
-    """A table property written by :func:`write_marker`, or None."""
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_{name}")
-    if not fs.exists(marker):
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The line that :func:`write_text` wrote, or None."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
         return None
-    stream = fs.open(marker)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
 
 
+def _marker(path: str, name: str) -> str:
+    # Parquet readers ignore names that start with '_'.
+    return f"{path.rstrip('/')}/_{name}"
+
+
+def write_marker(spark: SparkSession, path: str, name: str, value: str) -> None:
+    """Record a table property as a small file ``_<name>`` in the table folder."""
+    write_text(spark, _marker(path, name), value)
+
+
+def read_marker(spark: SparkSession, path: str, name: str) -> str | None:
+    """A table property written by :func:`write_marker`, or None."""
+    return read_text(spark, _marker(path, name))
+
+
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}.pending"
+
+
+def _replace(spark: SparkSession, path: str, work: dict) -> None:
+    """Overwrite a table, or some partitions, from a staged copy; can be repeated."""
+    schema = T.StructType.fromJson(work["schema"])
+    staged = spark.read.schema(schema).parquet(work["staging"])
+    if work["values"] is not None:
+        _overwrite_partitions(staged, path, work["partition_by"][0], work["values"], schema)
+        return
+    writer = staged.write.mode("overwrite")
+    if work["partition_by"]:
+        writer = writer.partitionBy(*work["partition_by"])
+    writer.parquet(path)
+    for name, value in work["markers"].items():
+        write_marker(spark, path, name, value)
+
+
+def _replace_noted(spark: SparkSession, path: str, staging: str, schema: T.StructType,
+                   partition_by: Sequence[str], values: list[str] | None = None,
+                   markers: dict[str, str] | None = None) -> None:
+    work = {"staging": staging, "schema": schema.jsonValue(), "partition_by": list(partition_by),
+            "values": values, "markers": markers or {}}
+    write_text(spark, _pending(path), json.dumps(work))
+    _replace(spark, path, work)
+    write_text(spark, _pending(path), "")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Repeat an overwrite of the table that an earlier job began and didn't finish."""
+    note = read_text(spark, _pending(path))
+    if not note:
+        return
+    try:
+        work = json.loads(note)
+    except ValueError:
+        # The job died while it wrote the note, before it touched the table.
+        work = None
+    if work:
+        _replace(spark, path, work)
+    write_text(spark, _pending(path), "")
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a path table with its declared schema."""
+    finish_replacement(spark, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -80,6 +138,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> bool:
     """Create an empty table at ``path`` unless one exists; existing rows are
     kept. Returns True when the table was created."""
+    finish_replacement(spark, path)
     if path_exists(spark, path):
         return False
     empty = spark.createDataFrame([], schema)
@@ -104,6 +163,7 @@ def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a table, never touching existing files."""
+    finish_replacement(df.sparkSession, path)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -114,51 +174,59 @@ def _partition_value(v) -> str:
     return v.isoformat() if hasattr(v, "isoformat") else str(v)
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, column: str, values: list[str],
+                          schema: T.StructType, present: set[str] | None = None) -> None:
+    text = F.col(column).cast("string")
+    wanted = rows.where(text.isin(values))
+    (wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    if present is None:
+        present = {r[0] for r in wanted.select(text).distinct().collect()}
+    data_schema = T.StructType([f for f in schema.fields if f.name != column])
+    for v in values:
+        if v not in present:
+            (rows.sparkSession.createDataFrame([], data_schema).write.mode("overwrite")
+             .parquet(f"{path.rstrip('/')}/{column}={v}"))
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable,
-                       schema: T.StructType, present: set | None = None) -> None:
+                       schema: T.StructType, present: set | None = None,
+                       staging: str | None = None) -> None:
     """Make partitions ``column = v`` for each v in ``values`` hold exactly ``rows``
     of that value; other partitions are untouched.
 
-    ``rows`` should be a staged copy (see :func:`stage`) when it is derived from
-    the table itself. Partitions that receive rows are replaced in one dynamic
-    overwrite; the others are cleared by writing an empty file set, since a
-    dynamic overwrite leaves partitions without new rows in place. ``present``
-    (the values that have rows, when the caller already knows them) saves a
-    pass over ``rows``.
+    Rows derived from the table itself must be a staged copy (see :func:`stage`);
+    ``staging`` names its folder, so that an interrupted overwrite is finished later.
+    Partitions that receive rows are replaced in one dynamic overwrite; the others
+    are cleared by writing an empty file set, since a dynamic overwrite leaves
+    partitions without new rows in place. ``present`` (the values that have rows,
+    when the caller already knows them) saves a pass over ``rows``.
     """
-    spark = rows.sparkSession
-    values = sorted(set(values), key=_partition_value)
+    values = sorted({_partition_value(v) for v in values})
     if not values:
         return
-    wanted = rows.where(F.col(column).isin(values))
-    (wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-    if present is None:
-        present = {r[0] for r in wanted.select(column).distinct().collect()}
-    data_schema = T.StructType([f for f in schema.fields if f.name != column])
-    for v in values:
-        if v not in present:
-            (spark.createDataFrame([], data_schema).write.mode("overwrite")
-             .parquet(f"{path.rstrip('/')}/{column}={_partition_value(v)}"))
+    spark = rows.sparkSession
+    if staging:
+        _replace_noted(spark, path, staging, rows.schema, [column], values)
+        return
+    finish_replacement(spark, path)
+    _overwrite_partitions(rows, path, column, values, schema,
+                          None if present is None else {_partition_value(v) for v in present})
 
 
 def rewrite(df: DataFrame, path: str, schema: T.StructType,
-            partition_by: Sequence[str] = ()) -> None:
+            partition_by: Sequence[str] = (), markers: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path`` with ``df``, which may read ``path``.
 
     The new content is staged first, so the table is only overwritten from a
-    complete copy that no longer depends on it.
+    complete copy that no longer depends on it. Table properties named in
+    ``markers`` are kept.
     """
+    spark = df.sparkSession
     staged, staging = stage(df.select(*[f.name for f in schema.fields]), "rewrite")
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.parquet(path)
-    except Exception as exc:
-        raise RuntimeError(
-            f"rewriting {path} failed; its new content is kept at {staging}") from exc
-    remove_staging(df.sparkSession, staging)
+    kept = {name: value for name in markers if (value := read_marker(spark, path, name))}
+    _replace_noted(spark, path, staging, staged.schema, partition_by, markers=kept)
+    remove_staging(spark, staging)
 
 
 def max_value(spark: SparkSession, path: str, schema: T.StructType, column: str,

@@ -19,10 +19,12 @@ def test_parser_accepts_commands():
     assert a.fail_on_reject and a.conf == ["spark.x=1"]
     a = p.parse_args(["ingest-folder", "--landing", "/in", "--sink", "/s", "--checkpoint", "/c"])
     assert (a.landing, a.continuous) == ("/in", False)
+    a = p.parse_args(["stage-day", "--landing", "/in", "--stage", "/s", "--ds", "2026-05-29"])
+    assert (a.landing, a.stage, a.ds) == ("/in", "/s", dt.date(2026, 5, 29))
 
 
 def test_every_report_is_exposed():
     for name, fn in cli.REPORTS.items():
         assert fn is getattr(sensor_reports, name, None) or \
             fn is getattr(customer_reports, name, None)
-    assert len(cli.REPORTS) == 35
+    assert len(cli.REPORTS) == 36

@@ -21,9 +21,9 @@ def test_ids_are_consecutive_and_repeatable(spark, scratch):
     assert sorted((r.id, r.s, r.v) for r in first) == sorted((r.id, r.s, r.v) for r in again)
 
 
-def test_assign_ids_on_empty_input(spark):
-    empty = spark.createDataFrame([], "s string")
-    assert assign_ids(empty, 10).count() == 0
+def test_assign_ids_on_empty_input(spark, scratch):
+    spark.createDataFrame([], "s string").write.parquet(f"{scratch}/empty")
+    assert assign_ids(spark.read.parquet(f"{scratch}/empty"), 10).count() == 0
 
 
 def test_assign_reading_ids_continue_after_loaded_max(spark, data_dir):

@@ -14,7 +14,7 @@ REPORTS = [
     (sensor_reports, "lookback_readings"), (sensor_reports, "duplicate_loaded_readings"),
     (sensor_reports, "check_loaded_fahrenheit"), (sensor_reports, "redelivered_landing_files"),
     (sensor_reports, "read_stage_csv"), (sensor_reports, "sensor_daily_profile"),
-    (sensor_reports, "landing_delays"), (customer_reports, "grade_migration"),
+    (sensor_reports, "landing_delays"), (sensor_reports, "overheating_episodes"), (customer_reports, "grade_migration"),
     (sensor_reports, "read_sensor_json"), (sensor_reports, "audit_landing_files"),
     (sensor_reports, "reconcile_loaded_days"), (sensor_reports, "round_readings"),
     (sensor_reports, "sensor_hourly_anomaly_rate"), (customer_reports, "scoring_backlog"), (sensor_reports, "unparseable_deliveries"),
