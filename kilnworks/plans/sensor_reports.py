@@ -486,16 +486,17 @@ def overheating_episodes(spark: SparkSession, lake: str) -> DataFrame:
 
 
 OVERHEATING_EPISODES_SQL = f"""
-WITH s AS (
-  SELECT sensor_id, {q.reading_time('"timestamp"')} AS at, max(temperature) AS peak
-  FROM raw_readings WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
-  GROUP BY ALL HAVING at IS NOT NULL),
+WITH t AS (
+  SELECT sensor_id, {q.reading_time('"timestamp"')} AS read_at, temperature FROM raw_readings
+  WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+s AS (SELECT sensor_id, read_at, max(temperature) AS peak FROM t WHERE read_at IS NOT NULL GROUP BY ALL),
 n AS (
-  SELECT *, count(*) FILTER (WHERE peak < 100) OVER (PARTITION BY sensor_id ORDER BY at) AS normals,
-         min(at) FILTER (WHERE peak < 100) OVER (
-           PARTITION BY sensor_id ORDER BY at ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_normal
+  SELECT *, count(*) FILTER (WHERE peak < 100) OVER (PARTITION BY sensor_id ORDER BY read_at) AS normals,
+         min(read_at) FILTER (WHERE peak < 100) OVER (
+           PARTITION BY sensor_id ORDER BY read_at
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_normal
   FROM s)
-SELECT sensor_id, min(at) AS started_at, max(at) AS last_hot_at, count(*) AS hot_seconds,
+SELECT sensor_id, min(read_at) AS started_at, max(read_at) AS last_hot_at, count(*) AS hot_seconds,
        max(peak) AS peak_c, min(next_normal) AS recovered_at
 FROM n WHERE peak >= 100 GROUP BY sensor_id, normals
 """
