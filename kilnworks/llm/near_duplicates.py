@@ -5,7 +5,7 @@ the shingle falls into, and each bin keeps its smallest hash; an empty bin copie
 a filled one picked by a fixed random order (optimal densification). Bands of
 bins make bucket keys. A bucket doesn't emit all its pairs: its members are
 compared with one hub, on their full shingle sets, and only buckets that still
-hold several components get another hub.
+hold several components get further hubs.
 """
 
 from __future__ import annotations
@@ -110,33 +110,42 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * union).select("hub", "id"))
 
 
-def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of the bucket members (``key, id``) linked by similar sets.
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
+                 hubs_per_round: int = 8) -> DataFrame:
+    """Components of the bucket members (``key, id, n_shingles``) linked by similar sets.
 
     In every round each bucket that holds more than one component compares its
-    members with one hub, which then leaves the bucket. The first hub is the
-    smallest id, the same for most buckets of a group of copies; later hubs are
-    drawn by a hash for each bucket, so that documents far from the first one
-    meet others. Rounds end when one finds no link.
+    members with hubs, which then leave the bucket. The first hub is the smallest
+    id, the same for most buckets of a group of copies; later rounds draw
+    ``hubs_per_round`` hubs by hashes for each bucket, so that documents far from
+    the first one meet others. Pairs whose sizes alone rule out a link aren't
+    compared. Rounds end when one finds no link.
     """
     members = members.withColumn("component", F.col("id"))
+    member = F.struct("id", "component", "n_shingles")
     links, turn = None, 0
     while True:
-        order = F.xxhash64("id", "key", F.lit(turn)) if turn else F.col("id")
+        orders = [F.xxhash64("id", "key", F.lit(turn), F.lit(i))
+                  for i in range(hubs_per_round)] if turn else [F.col("id")]
         hubs = members.groupBy("key").agg(
-            F.min_by(F.struct("id", "component"), order).alias("hub"),
+            F.array(*(F.min_by(member, order) for order in orders)).alias("hubs"),
             F.min("component").alias("low"), F.max("component").alias("high")
-        ).filter("low < high").select("key", "hub")
+        ).filter("low < high").select("key", F.array_distinct("hubs").alias("hubs"))
         members = checkpointed(members.join(hubs, "key"))
-        pairs = members.filter("component != hub.component").select("hub.id", "id").toDF(
-            "hub", "id").distinct()
-        found = checkpointed(similar(pairs, sets, percent))
+        pairs = members.withColumn("hub", F.explode("hubs")).filter(
+            (F.col("component") != F.col("hub.component"))
+            & (100 * F.least("n_shingles", "hub.n_shingles")
+               >= percent * F.greatest("n_shingles", "hub.n_shingles")))
+        found = checkpointed(similar(
+            pairs.select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub"))
+            .distinct(), sets, percent))
         links = found if links is None else links.union(found)
         if turn and found.isEmpty():
             return connected_components(links)
         components = connected_components(links)
-        members = (members.filter("id != hub.id").select("key", "id").join(components, "id", "left")
-                   .select("key", "id", F.coalesce("component", "id").alias("component")))
+        members = (members.filter(~F.array_contains("hubs.id", F.col("id")))
+                   .select("key", "id", "n_shingles").join(components, "id", "left")
+                   .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
         turn += 1
 
 
@@ -155,8 +164,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     described = checkpointed(describe(docs, shingle_words))
     classes = checkpointed(described.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys")))
-    members = classes.filter("id is not null").select(F.explode("keys").alias("key"), "id")
+        F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"),
+        F.first("n_shingles").alias("n_shingles")))
+    members = classes.filter("id is not null").select(
+        F.explode("keys").alias("key"), "id", "n_shingles")
     crowded = members.groupBy("key").count().filter("count > 1").select("key")
     members = checkpointed(members.join(crowded, "key", "left_semi"))
     sets = checkpointed(shingle_sets(docs, members.select("id").distinct(), shingle_words))
