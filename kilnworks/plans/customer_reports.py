@@ -13,6 +13,7 @@ from kilnworks.functions.ids import is_customer_id, is_sensor_id
 from kilnworks.functions.scoring import credit_grade
 from kilnworks.operators import replies as rep
 from kilnworks.operators import requests as req
+from kilnworks.operators.scoring import score_columns
 from kilnworks.operators.scoring import score_customers as _score_customers
 from kilnworks.plans import sql_fragments as q
 from kilnworks.sources.lake import read_table
@@ -265,11 +266,11 @@ def grade_migration(spark: SparkSession, lake: str) -> DataFrame:
     """How a full rescore would move customers between grades: one row per
     (stored grade, rescored grade) with the number of customers. Customers
     without income or loan amount keep their stored grade."""
-    customers = _customers(spark, lake)
-    rescored = _score_customers(customers).select("user_id", F.col("grade").alias("new_grade"))
-    moved = customers.select("user_id", "grade").join(rescored, "user_id", "left")
-    return (moved.withColumn("new_grade", F.coalesce("new_grade", "grade"))
-            .groupBy(F.col("grade").alias("stored_grade"), "new_grade")
+    customers = _customers(spark, lake).withColumnRenamed("grade", "stored_grade")
+    ready = F.col("income").isNotNull() & F.col("loan_amt").isNotNull()
+    return (score_columns(customers)
+            .withColumn("new_grade", F.when(ready, F.col("grade")).otherwise(F.col("stored_grade")))
+            .groupBy("stored_grade", "new_grade")
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
