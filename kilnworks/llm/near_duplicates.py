@@ -4,8 +4,9 @@ Every word shingle is hashed once. The hash says which of the signature's bins
 the shingle falls into, and each bin keeps its smallest hash; an empty bin copies
 a filled one picked by a fixed random order (optimal densification). Bands of
 bins make bucket keys. A bucket doesn't emit all its pairs: its members are
-compared with one hub, on their full shingle sets, and only buckets that still
-hold several components get further hubs.
+compared with hubs, on their full shingle sets, and only buckets that still hold
+several components get further ones. Once hubs find nothing more, the rest is
+compared wherever two sets share one of their rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -110,6 +111,54 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * union).select("hub", "id"))
 
 
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``hub, id`` of different components among which are all similar ones.
+
+    Every set is put in one order, rarest shingles first. Two sets of m and n shingles
+    that share ``percent`` of their union share at least s = (m + n) * percent /
+    (100 + percent), so they have a shingle in common among the first m - s + 1 of one
+    and n - s + 1 of the other. What a large family shares stands behind these places,
+    unless its texts are similar enough to be linked already.
+
+    ``members`` are ``id, component``. The smaller set of a pair takes part with the
+    places it needs beside an equal one, the larger with those beside the smallest
+    that fits. In each shingle's list the rows of the largest component (``main``)
+    aren't paired with each other.
+    """
+    least = lambda total: F.ceil(total * percent / F.lit(100 + percent) - 1e-9)
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"))
+    words = members.select("id").join(sets, "id").select(
+        "id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = words.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    # A shingle of one set only pairs nothing, but takes one of the first places.
+    ordered = words.join(common, "shingle").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("ordered"))
+    n = F.col("n")
+    places = (ordered.withColumn("alone", n - F.size("ordered"))
+              .withColumn("reach", n - F.ceil(n * percent / F.lit(100) - 1e-9) + 1 - F.col("alone"))
+              .filter("reach > 0")
+              .select("id", "n", "alone", F.posexplode(F.expr("slice(ordered, 1, int(reach))")))
+              .select("id", "n", F.col("col.shingle").alias("shingle"),
+                      (F.col("pos") + F.col("alone") + 1).alias("place"))
+              .join(members.join(sizes, "component"), "id"))
+    short = F.col("place") <= n - least(2 * n) + 1
+    lists = places.groupBy("shingle").agg(
+        F.max(F.struct("members", "component"))["component"].alias("largest"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max(short).alias("short")
+    ).filter("short and low < high").select("shingle", "largest")
+    places = checkpointed(places.join(lists, "shingle").select(
+        "shingle", "id", "component", "n", "place", (F.col("component") == F.col("largest")).alias("main")))
+    small = places.filter(short).withColumn("with_main", F.explode(
+        F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("a")
+    a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
+    needed = least(a("n") + b("n"))
+    return small.join(places.alias("b"), (
+        (a("shingle") == b("shingle")) & (a("with_main") == b("main")) & (a("component") != b("component"))
+        & (F.struct(a("n"), a("id")) < F.struct(b("n"), b("id"))) & (100 * a("n") >= percent * b("n"))
+        & (a("place") <= a("n") - needed + 1) & (b("place") <= b("n") - needed + 1))
+    ).select(F.least(a("id"), b("id")).alias("hub"), F.greatest(a("id"), b("id")).alias("id")).distinct()
+
+
 def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
                  hubs_per_round: int = 8) -> DataFrame:
     """Components of the bucket members (``key, id, n_shingles``) linked by similar sets.
@@ -119,7 +168,8 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
     id, the same for most buckets of a group of copies; later rounds draw
     ``hubs_per_round`` hubs by hashes for each bucket, so that documents far from
     the first one meet others. Pairs whose sizes alone rule out a link aren't
-    compared. Rounds end when one finds no link.
+    compared. Rounds end when one finds no link; members of buckets that still hold
+    several components are then compared by their rarest shingles.
     """
     members = members.withColumn("component", F.col("id"))
     member = F.struct("id", "component", "n_shingles")
@@ -141,12 +191,19 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
             .distinct(), sets, percent))
         links = found if links is None else links.union(found)
         if turn and found.isEmpty():
-            return connected_components(links)
+            break
         components = connected_components(links)
         members = (members.filter(~F.array_contains("hubs.id", F.col("id")))
                    .select("key", "id", "n_shingles").join(components, "id", "left")
                    .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
         turn += 1
+    members = members.filter(~F.array_contains("hubs.id", F.col("id")))
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")
+                                       ).filter("low < high").select("key")
+    rest = checkpointed(members.join(apart, "key", "left_semi").select("id", "component").distinct())
+    if not rest.isEmpty():
+        links = links.union(similar(rare_shingle_pairs(rest, sets, percent), sets, percent))
+    return connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
