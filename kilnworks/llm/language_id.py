@@ -22,6 +22,13 @@ from kilnworks.llm.common import bounded_sample, per_text
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 TRIGRAM_BLOCK = 4096
+#: Numbers of trigrams for which the usual cosines are learned.
+LENGTHS = 2 ** np.arange(2, 12)
+
+
+def letters(text: str) -> str:
+    """Lower-cased words without digits and marks, with single spaces around them."""
+    return f" {NOT_LETTERS.sub(' ', text.lower()).strip()} "
 
 
 class Encoder:
@@ -46,7 +53,10 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray | None:
         """The bundled trigrams of a text; None if it has no letter."""
-        spaced = f" {NOT_LETTERS.sub(' ', text.lower()).strip()} "
+        return self.bundle(letters(text))
+
+    def bundle(self, spaced: str) -> np.ndarray | None:
+        """The same for what ``letters`` returned."""
         if spaced.isspace():
             return None
         rows = self.rows(np.frombuffer(spaced.encode("utf-32-le", "replace"), np.uint32))
@@ -65,28 +75,59 @@ class Encoder:
 
 @dataclass
 class LanguageProfiles:
-    """Language names, their unit prototypes, and what made the letter vectors."""
+    """Language names, their unit prototypes, what made the letter vectors, and the least
+    usual cosine of a text with each of ``LENGTHS`` trigrams."""
 
     languages: list[str]
     prototypes: np.ndarray
     seed: int
+    least: np.ndarray
 
     def column(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred`` and ``score`` (the cosine, at least 0) of a text column.
+        """A struct of ``lang_pred``, ``score`` (the cosine, at least 0) and ``least`` of a text column.
 
-        Null texts and texts without a letter are ``und`` with score 0.
+        ``least`` is the lowest cosine that is still usual for so short a text. Null
+        texts and texts without a letter are ``und`` with score 0.
         """
         encoder = Encoder(self.prototypes.shape[1], self.seed)
 
-        def predict(text: bytes | None) -> tuple[str, float]:
-            vector = encoder.encode(text.decode("utf-8", "replace")) if text else None
+        def predict(text: bytes | None) -> tuple[str, float, float]:
+            spaced = letters(text.decode("utf-8", "replace")) if text else " "
+            vector = encoder.bundle(spaced)
             if vector is None or not self.languages:
-                return UNKNOWN, 0.0
+                return UNKNOWN, 0.0, 0.0
             cosines = self.prototypes @ vector
             best = int(cosines.argmax())
-            return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
+            return self.languages[best], float(min(1.0, max(0.0, cosines[best]))), float(
+                np.interp(np.log2(len(spaced) - 2), np.log2(LENGTHS), self.least))
+
+        return per_text(predict, "lang_pred string, score double, least double")(text)
+
+
+def least_cosines(labelled: DataFrame, languages: list[str], prototypes: np.ndarray, seed: int,
+                  spread: float = 3.0) -> np.ndarray:
+    """The lowest usual cosine of a text with its own language, for each of ``LENGTHS``.
+
+    Few texts are very short, so the beginnings of ``labelled`` texts (``text, lang``)
+    stand for them. The limit is the lower quartile less ``spread`` times the distance
+    between the quartiles, at least 0.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(prototypes.shape[1], seed)
+        for batch in batches:
+            found = []
+            for text, lang in zip(*(column.to_pylist() for column in batch.columns)):
+                spaced = letters(text)
+                found += [(int(size), float(prototypes[languages.index(lang)] @ encoder.bundle(spaced[:size + 2])))
+                          for size in LENGTHS if size + 2 <= len(spaced) and lang in languages]
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()),
+                                              pa.array([x[1] for x in found], pa.float64())], ["size", "cosine"])
 
-        return per_text(predict, "lang_pred string, score double")(text)
+    rows = (labelled.select("text", "lang").mapInArrow(measure, "size long, cosine double").groupBy("size")
+            .agg(F.percentile_approx("cosine", [0.25, 0.75]).alias("q")).collect())
+    found = {row["size"]: max(0.0, row["q"][0] - spread * (row["q"][1] - row["q"][0])) for row in rows}
+    known = sorted(found)
+    return np.interp(LENGTHS, known, [found[size] for size in known]) if known else np.zeros(len(LENGTHS))
 
 
 def learn_profiles(labelled: DataFrame, docs_per_language: int = 4000, dims: int = 1024,
@@ -116,4 +157,7 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = 4000, dims: int
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.array(row["total"])
     languages = sorted(totals)
     prototypes = np.array([totals[x] / np.linalg.norm(totals[x]) for x in languages], np.float32)
-    return LanguageProfiles(languages, prototypes.reshape(len(languages), dims), seed)
+    prototypes = prototypes.reshape(len(languages), dims)
+    beginnings = bounded_sample(known, docs_per_language // 10, per="lang")
+    return LanguageProfiles(languages, prototypes, seed,
+                            least_cosines(beginnings, languages, prototypes, seed))
