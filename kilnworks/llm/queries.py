@@ -16,6 +16,7 @@ from kilnworks.llm.near_duplicates import near_duplicates
 from kilnworks.llm.packing import pack_documents
 from kilnworks.llm.quality_classifier import train_classifier
 from kilnworks.llm.quality_rules import apply_quality_rules
+from kilnworks.llm.repeated_strings import remove_repeats
 from kilnworks.llm.sharding import shard_by_bytes
 from kilnworks.llm.tokens import read_token_files, write_token_files
 from kilnworks.llm.url_rules import judge_urls
@@ -114,3 +115,10 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_texts(docs, docs.filter(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    return remove_repeats(table(spark, folder, "documents"), 200).select(
+        "doc_id", "n_bytes", F.expr("n_bytes - octet_length(kept)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
