@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnworks.llm.alignment import align_tokens, rate_links
 from kilnworks.llm.common import id_bucket, shared_dir
 from kilnworks.llm.decontamination import leaked_items
 from kilnworks.llm.language_id import learn_profiles
@@ -62,9 +63,9 @@ def document_quality(spark: SparkSession, folder: str,
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
-def vocabulary_file() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, by default the word-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +123,12 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(table(spark, folder, "documents"), 200).select(
         "doc_id", "n_bytes", F.expr("n_bytes - octet_length(kept)").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie on one another in every document."""
+    aligned = align_tokens(table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                           vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
