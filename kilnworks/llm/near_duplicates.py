@@ -4,9 +4,9 @@ Every word shingle is hashed once. The hash says which of the signature's bins
 the shingle falls into, and each bin keeps its smallest hash; an empty bin copies
 a filled one picked by a fixed random order (optimal densification). Bands of
 bins make bucket keys. A bucket doesn't emit all its pairs: its members are
-compared with hubs, on their full shingle sets, and only buckets that still hold
-several components get further ones. Once hubs find nothing more, the rest is
-compared wherever two sets share one of their rarest shingles, which misses no link.
+compared with a hub, on their full shingle sets, and buckets that still hold
+several components once more with another. What is left is compared wherever two
+sets share one of their rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -159,30 +159,23 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int) -> Dat
     ).select(F.least(a("id"), b("id")).alias("hub"), F.greatest(a("id"), b("id")).alias("id")).distinct()
 
 
-def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
-                 hubs_per_round: int = 8) -> DataFrame:
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 2) -> DataFrame:
     """Components of the bucket members (``key, id, n_shingles``) linked by similar sets.
 
-    In every round each bucket that holds more than one component compares its
-    members with hubs, which then leave the bucket. The first hub is the smallest
-    id, the same for most buckets of a group of copies; later rounds draw
-    ``hubs_per_round`` hubs by hashes for each bucket, so that documents far from
-    the first one meet others. Pairs whose sizes alone rule out a link aren't
-    compared. Rounds end when one finds no link; members of buckets that still hold
-    several components are then compared by their rarest shingles.
+    In each of a few rounds, every bucket that holds more than one component compares its
+    members with one of them, its hub. The first hub is the smallest id, the same for most
+    buckets of a group of copies; the next is drawn by a hash for each bucket. Pairs whose
+    sizes alone rule out a link aren't compared. Members of buckets that still hold several
+    components are then compared by their rarest shingles, which misses no link.
     """
     members = members.withColumn("component", F.col("id"))
-    member = F.struct("id", "component", "n_shingles")
-    links, turn = None, 0
-    while True:
-        orders = [F.xxhash64("id", "key", F.lit(turn), F.lit(i))
-                  for i in range(hubs_per_round)] if turn else [F.col("id")]
-        hubs = members.groupBy("key").agg(
-            F.array(*(F.min_by(member, order) for order in orders)).alias("hubs"),
-            F.min("component").alias("low"), F.max("component").alias("high")
-        ).filter("low < high").select("key", F.array_distinct("hubs").alias("hubs"))
-        members = checkpointed(members.join(hubs, "key"))
-        pairs = members.withColumn("hub", F.explode("hubs")).filter(
+    member, links = F.struct("id", "component", "n_shingles"), None
+    apart = (F.min("component").alias("low"), F.max("component").alias("high"))
+    for turn in range(rounds):
+        order = F.xxhash64("id", "key") if turn else F.col("id")
+        hubs = members.groupBy("key").agg(F.min_by(member, order).alias("hub"), *apart).filter(
+            "low < high").select("key", "hub")
+        pairs = members.join(hubs, "key").filter(
             (F.col("component") != F.col("hub.component"))
             & (100 * F.least("n_shingles", "hub.n_shingles")
                >= percent * F.greatest("n_shingles", "hub.n_shingles")))
@@ -190,17 +183,10 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
             pairs.select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub"))
             .distinct(), sets, percent))
         links = found if links is None else links.union(found)
-        if turn and found.isEmpty():
-            break
-        components = connected_components(links)
-        members = (members.filter(~F.array_contains("hubs.id", F.col("id")))
-                   .select("key", "id", "n_shingles").join(components, "id", "left")
-                   .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
-        turn += 1
-    members = members.filter(~F.array_contains("hubs.id", F.col("id")))
-    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                       ).filter("low < high").select("key")
-    rest = checkpointed(members.join(apart, "key", "left_semi").select("id", "component").distinct())
+        members = members.drop("component").join(connected_components(links), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+    mixed = members.groupBy("key").agg(*apart).filter("low < high").select("key")
+    rest = checkpointed(members.join(mixed, "key", "left_semi").select("id", "component").distinct())
     if not rest.isEmpty():
         links = links.union(similar(rare_shingle_pairs(rest, sets, percent), sets, percent))
     return connected_components(links)
