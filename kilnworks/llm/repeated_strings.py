@@ -190,13 +190,14 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         "*", F.xxhash64("doc_id", "text").alias("key"),
         F.xxhash64(F.lit(length), "doc_id", "text").alias("other_key"))
     keys, place = ["key", "other_key"], F.struct("key", "other_key", "first")
-    alike, around = Window.partitionBy("half", "all"), Window.partitionBy("half")
-    # One of each kind of settled entry stays open beside others that may hold some of its windows.
-    filed = (file_windows(docs.select("text", *keys), length)
-             .withColumn("settled", F.count("*").over(alike) > 1)
-             .withColumn("one", F.min(place).over(alike) == place)
-             .withColumn("times", F.count("*").over(around))
-             .withColumn("unsettled", F.max(~F.col("settled")).over(around)).filter("times > 1"))
+    entry, around = file_windows(docs.select("text", *keys), length), Window.partitionBy("half")
+    # Kinds of entries are few where one string fills much of the corpus. One entry of each settled
+    # kind stays open beside others that may hold some of its windows.
+    kinds = (entry.groupBy("half", "all").agg(F.count("*").alias("times"), F.min(place).alias("one"))
+             .withColumn("unsettled", F.min("times").over(around) == 1)
+             .withColumn("around", F.sum("times").over(around)).filter("around > 1")
+             .select("half", "all", "unsettled", "one", (F.col("times") > 1).alias("settled")))
+    filed = entry.join(kinds, ["half", "all"]).withColumn("one", F.col("one") == place)
     spans = checkpointed(filed.groupBy(keys).agg(
         F.collect_list(F.when(F.col("settled"), F.struct("first", "last"))).alias("settled"),
         F.collect_list(F.when(F.col("unsettled") & F.col("one"), F.struct("first", "last", "half"))).alias("open")))
