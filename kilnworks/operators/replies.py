@@ -1,7 +1,7 @@
 """Replies of the external scoring service: decoding, validation, latest score.
 
-A reply counts when its status is 200 and its body is one JSON array. Each
-element should carry a string ``user_id``, an integer ``credit_score`` (a
+A reply counts when its status is 200 and its body is one JSON array (in double
+quotes; of a name that an object repeats, the last value counts). Each element should carry a string ``user_id``, an integer ``credit_score`` (a
 JSON number or quoted digits within INT range) and a string ``grade``;
 ranges and grade letters are not checked here.
 """
@@ -17,18 +17,28 @@ from pyspark.sql import types as T
 from kilnworks.functions.scoring import strict_int_text
 
 
+_FIELDS = ("user_id", "credit_score", "grade")
+
+
 def _reply_elements(body: F.Column) -> F.Column:
-    # Inside brackets of its own, text after the array breaks the JSON or adds to it.
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")),
-                         T.ArrayType(T.ArrayType(T.VariantType())), {"mode": "PERMISSIVE"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    """The fields of each element, in their JSON types."""
+    def array_of(element: T.DataType) -> F.Column:
+        # Inside brackets of its own, text after the array breaks the JSON or adds to it.
+        parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.ArrayType(element)),
+                             {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+        return F.when(F.size(parsed) == 1, parsed[0])
+
+    objects = array_of(T.StructType([T.StructField(name, T.VariantType()) for name in _FIELDS]))
+    # An array with other values than objects has to be read value by value.
+    values = F.transform(array_of(T.VariantType()), lambda value: F.struct(*(
+        F.try_variant_get(value, f"$.{name}", "variant").alias(name) for name in _FIELDS)))
+    return F.coalesce(objects, values)
 
 
 def _field(name: str) -> tuple[F.Column, F.Column]:
     """A field's text and its JSON type; NULL where the element isn't an object or lacks it."""
-    element = F.col("_e")
-    return (F.try_variant_get(element, f"$.{name}", "string"),
-            F.schema_of_variant(F.try_variant_get(element, f"$.{name}", "variant")))
+    value = F.col("_e")[name]
+    return F.try_variant_get(value, "$", "string"), F.schema_of_variant(value)
 
 
 def _string(name: str) -> F.Column:

@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every kilnworks job expects. Times are compared as wall clock in
-# UTC; adaptive execution coalesces small shuffles and splits skewed joins.
+# UTC; adaptive execution coalesces small shuffles and splits skewed joins. JSON
+# objects may repeat a name also beside values of other kinds.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -4,7 +4,8 @@ A landing file holds readings either as one JSON array (on one line or
 pretty-printed over many) or as JSON Lines, one object per line. Anything else
 (a truncated array, error text, an empty file) yields no readings and is
 reported as ``invalid``. Each element is captured field by field as text so
-that a quoted number or a bare ``NaN`` in one element never spoils the rest.
+that a quoted number, a bare ``NaN`` or an element that isn't an object never
+spoils the rest. Only real JSON counts: single-quoted text doesn't.
 
 Decoding is a projection over the payload column followed by an explode, so
 it runs inside the scan stage with no shuffle.
@@ -20,8 +21,7 @@ from kilnworks.functions.readings import parse_reading_time
 from kilnworks.operators.staging import number_text
 from kilnworks.schemas import LANDED_ELEMENT
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
-
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 _SPACE = " \t\r\n"
 
@@ -36,23 +36,39 @@ def _only(values: Column) -> Column:
     return F.when(F.size(values) == 1, values[0])
 
 
+def _element_of(value: Column) -> Column:
+    """The reading in a JSON value of any kind, as :data:`LANDED_ELEMENT`; null unless an object."""
+    def text(name: str) -> Column:
+        field = F.try_variant_get(value, f"$.{name}", "variant")
+        plain = F.try_variant_get(value, f"$.{name}", "string")
+        bare_nan = (plain == "NaN") & (F.schema_of_variant(field) == "DOUBLE")
+        return F.when(bare_nan, '"NaN"').otherwise(plain)
+
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"),
+                  F.struct(*(text(name).alias(name) for name in LANDED_ELEMENT.names)))
+
+
 def with_decoded_payload(files: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``layout`` and ``elements`` decoded from the payload column.
 
-    ``layout`` is 'array' when the whole payload is one JSON array of objects,
-    'lines' when every non-empty line is one JSON object, else 'invalid'.
-    ``elements`` is the array of text-valued reading structs (empty when
-    invalid). Each step is its own projection so that the array parse runs
-    once per payload and lines are split and parsed only for payloads that
-    are not an array.
+    ``layout`` is 'array' when the whole payload is one JSON array, 'lines' when
+    every non-empty line is one JSON object, else 'invalid'. ``elements`` is the
+    array of text-valued reading structs, null for array elements that aren't
+    objects (empty when invalid). Each step is its own projection so that the
+    array parse runs once per payload. Arrays that hold anything but objects are
+    parsed again, value by value, and lines only for payloads that are not an array.
     """
     p = F.col(payload)
     body = _strip(p)
     looks_like_array = body.startswith("[") & body.endswith("]")
-    out = files.withColumn(
-        "_arr", F.when(looks_like_array,
-                       _only(F.from_json(F.concat(F.lit("["), p, F.lit("]")),
-                                         T.ArrayType(T.ArrayType(LANDED_ELEMENT)), _JSON_OPTIONS))))
+
+    def array_of(element: T.DataType) -> Column:
+        return _only(F.from_json(F.concat(F.lit("["), p, F.lit("]")),
+                                 T.ArrayType(T.ArrayType(element)), _JSON_OPTIONS))
+
+    out = files.withColumn("_arr", F.when(looks_like_array, array_of(LANDED_ELEMENT)))
+    out = out.withColumn("_arr", F.when(F.col("_arr").isNotNull(), F.col("_arr")).when(
+        looks_like_array, F.transform(array_of(T.VariantType()), _element_of)))
     lines = F.filter(F.transform(F.split(p, "\n"), _strip), lambda line: line != "")
     out = out.withColumn("_lines", F.when(F.col("_arr").isNull(), F.transform(
         lines, lambda line: F.struct(
@@ -95,7 +111,7 @@ def explode_readings(decoded: DataFrame, keep: list[str] | None = None,
     keep = list(keep or [])
     # A plain posexplode makes Spark test the array, and so decode the payload, twice.
     exploded = decoded.select(*keep, F.posexplode_outer("elements").alias("_pos", "_e")).where(
-        F.col("_pos").isNotNull())
+        F.col("_e").isNotNull())
     cols = [F.col(c) for c in keep]
     if position:
         cols.append((F.col("_pos") + 1).cast("int").alias("position"))

@@ -12,15 +12,16 @@ _TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 _NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def decode(payload: str) -> tuple[str, list[dict]]:
+def decode(payload: str) -> tuple[str, list[dict | None]]:
+    """The layout and the elements; None stands for array elements that aren't objects."""
     body = payload.strip(_SPACE)
     if body.startswith("[") and body.endswith("]"):
         try:
             value = json.loads(payload)
         except ValueError:
             value = None
-        if isinstance(value, list) and all(isinstance(e, dict) for e in value):
-            return "array", value
+        if isinstance(value, list):
+            return "array", [e if isinstance(e, dict) else None for e in value]
     lines = [line.strip(_SPACE) for line in payload.split("\n")]
     lines = [line for line in lines if line]
     objects = []

@@ -41,7 +41,7 @@ def test_layouts(spark):
         "array": ("array", 2), "pretty": ("array", 2), "lines": ("lines", 2),
         "one_line": ("lines", 1), "empty_array": ("array", 0), "truncated": ("invalid", 0),
         "bad_line": ("invalid", 0), "error_text": ("invalid", 0), "blank": ("invalid", 0),
-        "scalars": ("invalid", 0),
+        "scalars": ("array", 2),
     }
 
 

@@ -29,11 +29,13 @@ def test_read_and_audit_match_python(spark, data_dir, folder):
     expected_audit = {}
     for f in files:
         layout, items = ref.decode(f.payload)
-        temps = [ref.temperature(e.get("temperature")) for e in items]
+        temps = [ref.temperature(e.get("temperature")) if e is not None else None for e in items]
         normal = sum(ref.is_normal(t) for t in temps)
         expected_audit[(f.file_name, f.landed_at)] = (layout, len(items), normal,
                                                        len(items) - normal)
         for e, t in zip(items, temps):
+            if e is None:
+                continue
             expected_rows[(f.file_name, f.landed_at, e.get("sensor_id"),
                            ref.reading_time(e.get("timestamp")),
                            "nan" if t is not None and math.isnan(t) else t,
@@ -60,7 +62,7 @@ def test_reconcile_matches_python(spark, data_dir, folder):
     expected = collections.Counter()
     days = {f.ds for f in latest.values()}
     for f in latest.values():
-        for e in ref.decode(f.payload)[1]:
+        for e in filter(None, ref.decode(f.payload)[1]):
             t = ref.temperature(e.get("temperature"))
             if ref.is_normal(t):
                 expected[(f.ds, e.get("sensor_id"), ref.reading_time(e.get("timestamp")),

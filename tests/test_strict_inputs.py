@@ -58,6 +58,12 @@ def test_key_conflicts(spark):
     ('{"temperature": 1}\n\n{"temperature": 2}', "lines", [1.0, 2.0]),
     ('{"temperature": 1} {"temperature": 2}', "invalid", []),
     ("[]", "array", []),
+    ('[{"temperature": 1}, 5, "x", null, {"temperature": NaN}, {"temperature": "NaN"}, [2]]',
+     "array", [1.0, math.nan, None]),
+    ('[{"temperature": 1, "temperature": 2}, {"temperature": 3}]', "array", [2.0, 3.0]),
+    ('[{"temperature": 1, "temperature": 2}, {"temperature": 3}, 5]', "array", [2.0, 3.0]),
+    ("[{'temperature': 1}]", "invalid", []),
+    ("{'temperature': 1}", "invalid", []),
     ("", "invalid", []),
 ])
 def test_landed_payloads(spark, payload, layout, temperatures):
@@ -75,6 +81,19 @@ def test_a_reply_followed_by_text_fails(spark):
         0: None, 1: "reply failed", 2: "reply failed"}
 
 
+def test_reply_bodies_are_strict_json(spark):
+    """Single quotes fail; a repeated name and values that aren't objects cost no other element."""
+    one, named = '{"user_id": "C1", "credit_score": "700", "grade": "B"}', '{"user_id": "C0", "user_id": "C2"}'
+    rows = [(i, SENT, 200, body) for i, body in enumerate([
+        "[{'user_id': 'C1', 'credit_score': 700, 'grade': 'B'}]", f"[{one}, {named}]", f"[5, {one}, null]"])]
+    replies = spark.createDataFrame(rows, "batch_id long, received_at timestamp, status_code int, body string")
+    missing = "user_id missing, credit_score invalid, grade missing"
+    assert sorted((r["batch_id"], r["position"], r["user_id"], r["reason"]) for r in decode_replies(replies).collect()
+                  if r["batch_id"]) == [(1, 1, "C1", None), (1, 2, "C2", missing.partition(", ")[2]),
+                                        (2, 1, None, missing), (2, 2, "C1", None), (2, 3, None, missing)]
+    assert decode_replies(replies).filter("batch_id = 0").first()["reason"] == "reply failed"
+
+
 def test_reading_times_have_four_digit_years(spark):
     df = spark.createDataFrame([("+12026-01-01 00:00:00",), ("2026-01-01 00:00:00",)], "t string")
     assert [r[0] for r in df.select(parse_reading_time("t")).collect()] == [None, dt.datetime(2026, 1, 1)]
