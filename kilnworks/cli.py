@@ -135,17 +135,13 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--inbox", required=True)
     c.add_argument("--sink", required=True)
     c.add_argument("--checkpoint", required=True)
-    c.add_argument("--invalid")
     c.add_argument("--continuous", action="store_true",
                    help="keep running instead of processing what has landed and stopping")
-    c.add_argument("--state-partitions", type=int,
-                   help="partitions of the per-file state (fixed at the first start)")
 
     c = sub.add_parser("ingest-folder", help="stream landed JSON files from a landing folder")
     c.add_argument("--landing", required=True)
     c.add_argument("--sink", required=True)
     c.add_argument("--checkpoint", required=True)
-    c.add_argument("--invalid")
     c.add_argument("--continuous", action="store_true")
     return p
 
@@ -214,17 +210,12 @@ def main(argv: list[str] | None = None) -> int:
             quarantine=args.quarantine)
     elif cmd == "ingest-stream":
         from kilnworks.streaming.sensor_stream import start_sensor_ingest
-        for query in start_sensor_ingest(spark, args.inbox, args.sink, args.checkpoint,
-                                         invalid_sink=args.invalid,
-                                         available_now=not args.continuous,
-                                         state_partitions=args.state_partitions):
-            query.awaitTermination()
+        start_sensor_ingest(spark, args.inbox, args.sink, args.checkpoint,
+                            available_now=not args.continuous).awaitTermination()
     elif cmd == "ingest-folder":
         from kilnworks.streaming.sensor_stream import start_folder_ingest
-        for query in start_folder_ingest(spark, args.landing, args.sink, args.checkpoint,
-                                         invalid_sink=args.invalid,
-                                         available_now=not args.continuous):
-            query.awaitTermination()
+        start_folder_ingest(spark, args.landing, args.sink, args.checkpoint,
+                            available_now=not args.continuous).awaitTermination()
     spark.stop()
     return 0
 

@@ -1,9 +1,9 @@
 """Keyed updates: set columns of matching rows, as a SQL UPDATE by key would.
 
 A Parquet table cannot be updated in place, so the update is one left join of
-the table with the new values followed by a projection; the caller writes the
-result to a new location and then replaces the table (see
-:func:`kilnworks.sources.warehouse.rewrite`). Both sides hold one row per key,
+the table with the new values followed by a projection. Stored tables keep the new
+values beside them and join when they are read (see
+:func:`kilnworks.sources.warehouse.update`). Both sides hold one row per key,
 so the join cannot multiply rows and no key can skew it; adaptive execution
 broadcasts the update side when it turns out small at run time.
 """

@@ -1,14 +1,8 @@
 """Customer scoring jobs that change the ``customers`` table.
 
-``customers`` is a path table with one row per ``user_id``. Updates are
-computed as one keyed join and written back through a staged copy, so a
-failed write never loses rows. Scores come from the default formula unless a
-model is supplied.
-
-A large table can be stored partitioned by ``user_bucket``, a hash bucket of
-``user_id`` (:func:`create_customers_table` with ``buckets``). Keyed updates
-then read and rewrite only the buckets that hold updated keys (partition
-pruning plus a partition overwrite), instead of the whole table.
+``customers`` is a path table with one row per ``user_id``. Updates write only
+the changed scores beside the table, in one step, so a failed write changes
+nothing. Scores come from the default formula unless a model is supplied.
 """
 
 from __future__ import annotations
@@ -19,22 +13,18 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kilnworks.functions.scoring import DEFAULT_SEED
 from kilnworks.operators import replies as rep
 from kilnworks.operators import requests as req
 from kilnworks.operators.common import EmptyResultError, fill_defaults
-from kilnworks.operators.keyed import DuplicateKeyError, update_by_key
+from kilnworks.operators.keyed import DuplicateKeyError
 from kilnworks.operators.scoring import score_batches, score_columns
 from kilnworks.schemas import CUSTOMERS
 from kilnworks.sources import warehouse as wh
 
 COLUMNS = [f.name for f in CUSTOMERS.fields]
 SCORE_COLUMNS = ["credit_score", "grade"]
-# Partition column of a bucketed customers table.
-BUCKET = "user_bucket"
-BUCKETED_CUSTOMERS = T.StructType(CUSTOMERS.fields + [T.StructField(BUCKET, T.IntegerType())])
 
 
 class RejectedBatchError(ValueError):
@@ -49,86 +39,30 @@ def now_utc() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def user_bucket(buckets: int) -> F.Column:
-    """Hash bucket of user_id, 0 .. buckets - 1."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def create_customers_table(spark: SparkSession, target: str, buckets: int | None = None
-                           ) -> bool:
-    """Create ``customers`` at ``target`` unless it exists (rows are kept).
-
-    With ``buckets`` the table is partitioned by ``user_bucket`` so that keyed
-    updates rewrite only the buckets they touch."""
-    if buckets:
-        created = wh.ensure_table(spark, target, BUCKETED_CUSTOMERS, [BUCKET])
-        if created:
-            wh.write_marker(spark, target, "buckets", str(buckets))
-        return created
+def create_customers_table(spark: SparkSession, target: str) -> bool:
+    """Create ``customers`` at ``target`` unless it exists (rows are kept)."""
     return wh.ensure_table(spark, target, CUSTOMERS)
 
 
-def table_buckets(spark: SparkSession, target: str) -> int | None:
-    """Bucket count of a bucketed customers table, else None."""
-    wh.finish_replacement(spark, target)
-    value = wh.read_marker(spark, target, "buckets")
-    return int(value) if value else None
-
-
 def read_customers(spark: SparkSession, target: str) -> DataFrame:
-    """The customers table in its declared columns (any bucket column dropped)."""
-    if table_buckets(spark, target):
-        return wh.read(spark, target, BUCKETED_CUSTOMERS).select(*COLUMNS)
+    """The customers table in its declared columns."""
     return wh.read(spark, target, CUSTOMERS)
 
 
 def write_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
     """Replace the whole table with ``rows`` (which may read the table)."""
-    buckets = table_buckets(spark, target)
-    if buckets:
-        wh.rewrite(rows.withColumn(BUCKET, user_bucket(buckets)), target, BUCKETED_CUSTOMERS,
-                   [BUCKET], markers=["buckets"])
-    else:
-        wh.rewrite(rows, target, CUSTOMERS)
+    wh.rewrite(rows, target, CUSTOMERS)
 
 
 def append_customers(spark: SparkSession, rows: DataFrame, target: str) -> None:
-    """Append customer rows (in the declared columns), bucketed when the table is."""
-    buckets = table_buckets(spark, target)
-    if buckets:
-        wh.append(rows.select(*COLUMNS).withColumn(BUCKET, user_bucket(buckets)), target,
-                  [BUCKET])
-    else:
-        wh.append(rows.select(*COLUMNS), target)
+    """Append customer rows."""
+    wh.append(rows.select(*COLUMNS), target)
 
 
 def apply_updates(spark: SparkSession, target: str, updates: DataFrame,
                   check_unique: bool = True) -> None:
-    """Set credit_score and grade of customers whose user_id is in ``updates``.
-
-    Flat tables are rewritten whole; bucketed tables only in the buckets that
-    hold updated keys (the bucket list is at most the bucket count).
-    """
-    buckets = table_buckets(spark, target)
-    if not buckets:
-        customers = read_customers(spark, target)
-        write_customers(spark, update_by_key(customers, updates, "user_id", SCORE_COLUMNS,
-                                             check_unique=check_unique), target)
-        return
-    schema = BUCKETED_CUSTOMERS
-    staged_updates, updates_staging = wh.stage(
-        updates.select("user_id", *SCORE_COLUMNS).withColumn(BUCKET, user_bucket(buckets)),
-        "customer-updates")
-    touched = [r[0] for r in staged_updates.select(BUCKET).distinct().collect()]
-    if touched:
-        part = wh.read(spark, target, schema).where(F.col(BUCKET).isin(touched))
-        updated = update_by_key(part, staged_updates.drop(BUCKET), "user_id", SCORE_COLUMNS,
-                                check_unique=check_unique)
-        staged, staging = wh.stage(updated.select(*[f.name for f in schema.fields]),
-                                   "customer-buckets")
-        wh.replace_partitions(staged, target, BUCKET, touched, schema, staging=staging)
-        wh.remove_staging(spark, staging)
-    wh.remove_staging(spark, updates_staging)
+    """Set credit_score and grade of customers whose user_id is in ``updates``."""
+    wh.update(updates, target, CUSTOMERS, "user_id", SCORE_COLUMNS, check_unique)
 
 
 def _quarantine(df: DataFrame, path: str | None) -> None:
@@ -166,14 +100,7 @@ def score_pending(spark: SparkSession, target: str, seed: int = DEFAULT_SEED,
     _quarantine(rejects.select("user_id", "income", "loan_amt", "reason"), quarantine)
     if ready.isEmpty():
         return customers
-    scores = _score(ready, seed, model)
-    staging = None
-    if model is not None:
-        # A model is called once: its answers are staged before they are used.
-        scores, staging = wh.stage(scores, "model-scores")
-    apply_updates(spark, target, scores, check_unique=model is not None)
-    if staging:
-        wh.remove_staging(spark, staging)
+    apply_updates(spark, target, _score(ready, seed, model), check_unique=model is not None)
     return read_customers(spark, target)
 
 
@@ -203,8 +130,8 @@ def reload_customers(spark: SparkSession, source: DataFrame, target: str,
     ``source`` unscored, all stamped with one load instant.
 
     The keys are checked before anything is written; the source may be the
-    target itself, which is why the new content is staged before the
-    overwrite. Returns the table after the reload.
+    target itself. The table is written once and replaced in one step. Returns
+    the table after the reload.
     """
     check_source_keys(source)
     now = now or now_utc()

@@ -91,7 +91,7 @@ def apply_and_log_scores(spark: SparkSession, replies: DataFrame, target: str, h
     staged, staging = wh.stage(entries.select(*[
         F.col(f.name).cast(f.dataType) for f in SCORE_HISTORY_TABLE.fields]), "score-history")
     if not staged.isEmpty():
-        wh.replace_partitions(staged, history, WRITE, [write_id], SCORE_HISTORY_TABLE, staging=staging)
+        wh.replace_partitions(staged, history, WRITE, [write_id])
         _apply_write(spark, target, history, write_id)
     wh.remove_staging(spark, staging)
     return wh.read(spark, history, SCORE_HISTORY_TABLE).select(*SCORE_HISTORY.names)

@@ -103,8 +103,7 @@ def replace_days(spark: SparkSession, batch: DataFrame, target: str, days: Itera
     days = sorted({as_date(d) for d in days})
     create_readings_table(spark, target)
     rows, staged, staging, start = _number(batch, spark, target, now)
-    present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
-    wh.replace_partitions(rows, target, PARTITION, days, SENSOR_READINGS, present=present)
+    wh.replace_partitions(rows, target, PARTITION, days)
     wh.remove_staging(spark, staging)
     return read_readings(spark, target).where(F.col(PARTITION).isin(days))
 
@@ -269,17 +268,14 @@ def dedupe_sensor_readings(spark: SparkSession, target: str,
                            now: _dt.datetime | None = None) -> DataFrame:
     """Keep one row per group of copied readings, the one with the smallest id.
 
-    Only days that hold copies are rewritten, from a staged copy; ids and
-    load times of kept rows are unchanged. A second run finds no copies and
+    Only days that hold copies are written anew; ids and load times of kept rows are unchanged. A second run finds no copies and
     writes nothing. Returns the whole table.
     """
     table = read_readings(spark, target)
     days = _days(duplicate_groups(table))
     if days:
         kept = keep_first_copy(table.where(F.col(PARTITION).isin(days)))
-        staged, staging = wh.stage(kept.select(*COLUMNS), "dedupe")
-        wh.replace_partitions(staged, target, PARTITION, days, SENSOR_READINGS, staging=staging)
-        wh.remove_staging(spark, staging)
+        wh.replace_partitions(kept.select(*COLUMNS), target, PARTITION, days)
     return read_readings(spark, target)
 
 
@@ -288,8 +284,8 @@ def quarantine_anomalies(spark: SparkSession, raw: DataFrame, folder: str) -> Da
     ``folder`` partitioned by ds (days present in ``raw`` are replaced, other
     days kept). Returns the quarantined rows as stored."""
     anomalies = ops.quarantine_anomalies(raw)
-    wh.replace_partitions(anomalies, folder, PARTITION, _days(raw), anomalies.schema)
-    stored = spark.read.schema(anomalies.schema).parquet(folder)
+    wh.replace_partitions(anomalies, folder, PARTITION, _days(raw))
+    stored = wh.read(spark, folder, anomalies.schema)
     return stored.select("sensor_id", "timestamp", "temperature", "status", "ds", "reason")
 
 

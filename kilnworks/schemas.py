@@ -54,6 +54,22 @@ SENSOR_READINGS = T.StructType([
     T.StructField("ds", T.DateType()),
 ])
 
+# What the ingest stream writes on all its routes.
+STREAMED = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("temperature", T.DoubleType()),
+    T.StructField("temperature_c", T.FloatType()),
+    T.StructField("temperature_f", T.FloatType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("ds", T.DateType()),
+    T.StructField("stream_batch", T.LongType()),
+])
+
 READING_COLUMNS = ["sensor_id", "timestamp", "temperature_c", "temperature_f", "ds"]
 
 CUSTOMERS = T.StructType([

@@ -1,32 +1,36 @@
 """Streaming ingest of landed sensor files.
 
-Deliveries arrive as rows ``(file_name, ds, landed_at, payload)`` in an inbox
-folder of Parquet files, in landed_at order. Each file name counts at its
-first delivery only: a keyed state per file_name (checkpointed, RocksDB
-backed) remembers names already seen, and within one micro-batch the
-earliest delivery of a new name wins. Payloads are decoded with the same
-expressions as the batch jobs, and results go to file sinks whose commit log
-makes every micro-batch land exactly once, across stops and restarts.
+Deliveries ``(file_name, ds, landed_at, payload)`` arrive in landed_at order, as rows
+of Parquet files in an inbox or as JSON files in a landing folder. Each file name
+counts at its first delivery only. Every micro-batch chooses its new deliveries,
+decodes them once and writes all outputs together, as partitions of one folder:
+
+* ``route=normal``: normal readings in the loaded shape,
+* ``route=anomaly``: other readings with the reason,
+* ``route=invalid``: deliveries whose payload is no JSON array and no JSON Lines.
+
+Below a route lie the run dates (``ds``) and micro-batches (``stream_batch``). A
+micro-batch that runs again after a stop replaces exactly its own partitions, and it
+ignores the names it noted itself, so restarts neither lose nor repeat a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kilnworks.functions.readings import anomaly_reason, celsius_to_fahrenheit, is_normal
-from kilnworks.schemas import LANDING_FILES
+from kilnworks.schemas import LANDED_ELEMENT, LANDING_FILES, STREAMED
 from kilnworks.sources.landing import (
-    explode_readings, stream_landing_folder, with_decoded_payload,
+    explode_readings, first_deliveries, stream_landing_folder, with_decoded_payload,
 )
+from kilnworks.sources.warehouse import path_exists
 
-_SEEN_STATE = T.StructType([T.StructField("first_landed_at", T.TimestampType())])
+ROUTES = ("normal", "anomaly", "invalid")
+BATCH = "stream_batch"
 
 
 def read_deliveries(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None
@@ -38,136 +42,63 @@ def read_deliveries(spark: SparkSession, inbox: str, max_files_per_trigger: int
     return reader.parquet(inbox)
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Only the first delivery of every file name, across the stream's life.
-
-    The state per file name is the landed_at of its first delivery. The
-    per-group function is defined here so that it is shipped to the Python
-    workers by value and needs nothing but pandas there.
-    """
-    columns = [f.name for f in LANDING_FILES.fields]
-
-    def keep_first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-                            ) -> Iterator[pd.DataFrame]:
-        # Arrow batches of one file name arrive one by one; only the earliest
-        # delivery seen so far is kept, so memory does not grow with redeliveries.
-        first = None
-        for frame in frames:
-            if state.exists or frame.empty:
-                continue
-            candidate = frame.loc[[frame["landed_at"].idxmin()]]
-            if first is None or candidate["landed_at"].iloc[0] < first["landed_at"].iloc[0]:
-                first = candidate
-        if first is None:
-            return
-        state.update((first["landed_at"].iloc[0],))
-        yield first[columns]
-
-    return deliveries.groupBy("file_name").applyInPandasWithState(
-        keep_first_delivery, LANDING_FILES, _SEEN_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def normal_readings_stream(firsts: DataFrame) -> DataFrame:
-    """Normal readings of first deliveries in the loaded shape; ds is the file's."""
-    readings = explode_readings(with_decoded_payload(firsts), keep=["ds"])
-    return readings.where(is_normal("temperature")).select(
-        "sensor_id", "timestamp",
-        F.col("temperature").cast("float").alias("temperature_c"),
-        celsius_to_fahrenheit("temperature").cast("float").alias("temperature_f"), "ds")
-
-
-def anomaly_readings_stream(firsts: DataFrame) -> DataFrame:
-    """Every reading of first deliveries that is not normal, with its reason."""
-    readings = explode_readings(with_decoded_payload(firsts), keep=["file_name", "ds"])
-    return readings.where(~is_normal("temperature")).select(
-        "file_name", "ds", "sensor_id", "timestamp", "temperature",
-        anomaly_reason("temperature").alias("reason"))
-
-
-def invalid_files_stream(firsts: DataFrame) -> DataFrame:
-    """First deliveries whose payload is neither a JSON array nor JSON Lines."""
-    return with_decoded_payload(firsts).where(F.col("layout") == "invalid").select(
-        "file_name", "ds", "landed_at", "payload",
-        F.lit("payload is neither a JSON array nor JSON Lines").alias("reason"))
-
-
-def _starting_with_partitions(spark: SparkSession, partitions: int | None, start):
-    """Run ``start`` with ``spark.sql.shuffle.partitions`` set to ``partitions``.
-
-    A stream copies the session settings when it starts and keeps the number
-    of state partitions in its checkpoint for all later restarts, so the
-    setting only needs to hold while the query starts.
-    """
-    if not partitions:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, previous)
-
-
-def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
-          available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def start_sensor_ingest(spark: SparkSession, inbox: str, readings_sink: str,
-                        checkpoint: str, invalid_sink: str | None = None,
-                        available_now: bool = True, state_partitions: int | None = None
-                        ) -> list[StreamingQuery]:
-    """Start the ingest: normal readings to ``readings_sink`` (partitioned by
-    ds, a folder apart from the loaded table) and, optionally, undecodable
-    deliveries to ``invalid_sink``. Each query keeps its own checkpoint below
-    ``checkpoint``. With ``available_now`` the queries process what has landed
-    and stop. ``state_partitions`` sets how many partitions hold the per-file
-    state (fixed at the first start; the session's shuffle setting otherwise)."""
-    firsts = first_deliveries(read_deliveries(spark, inbox))
-
-    def start():
-        queries = [_sink(normal_readings_stream(firsts), readings_sink,
-                         f"{checkpoint}/readings", ["ds"], available_now)]
-        if invalid_sink:
-            queries.append(_sink(invalid_files_stream(firsts), invalid_sink,
-                                 f"{checkpoint}/invalid", ["ds"], available_now))
-        return queries
-
-    return _starting_with_partitions(spark, state_partitions, start)
-
-
-def start_anomaly_stream(spark: SparkSession, inbox: str, anomaly_sink: str,
-                         checkpoint: str, available_now: bool = True,
-                         state_partitions: int | None = None) -> StreamingQuery:
-    """Route every anomalous reading of newly landed files to ``anomaly_sink``
-    (partitioned by ds) with its reason."""
-    firsts = first_deliveries(read_deliveries(spark, inbox))
-    return _starting_with_partitions(spark, state_partitions, lambda: _sink(
-        anomaly_readings_stream(firsts), anomaly_sink, f"{checkpoint}/anomalies", ["ds"],
-        available_now))
-
-
-def start_folder_ingest(spark: SparkSession, landing_folder: str, readings_sink: str,
-                        checkpoint: str, invalid_sink: str | None = None,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Ingest landed JSON files straight from the landing folder.
-
-    The file source lists the folder, never reads a path twice (so only the
-    first delivery of a file name counts, without any keyed state) and
-    records what it read in the checkpoint; outputs are as in
-    :func:`start_sensor_ingest`.
-    """
-    deliveries = stream_landing_folder(spark, landing_folder)
-    queries = [_sink(normal_readings_stream(deliveries), readings_sink,
-                     f"{checkpoint}/readings", ["ds"], available_now)]
-    if invalid_sink:
-        queries.append(_sink(invalid_files_stream(deliveries), invalid_sink,
-                             f"{checkpoint}/invalid", ["ds"], available_now))
-    return queries
+def routed_readings(deliveries: DataFrame) -> DataFrame:
+    """Every reading of the deliveries on its route, and undecodable deliveries with their payload."""
+    unreadable = F.col("layout") == "invalid"
+    # One blank reading stands for a delivery that can't be read.
+    blank = F.array(F.struct(*(F.lit(None).cast("string").alias(name) for name in LANDED_ELEMENT.names)))
+    decoded = with_decoded_payload(deliveries).withColumns({
+        "payload": F.when(unreadable, F.col("payload")),
+        "elements": F.when(unreadable, blank).otherwise(F.col("elements"))})
+    invalid, normal = F.col("payload").isNotNull(), is_normal("temperature")
+    rows = explode_readings(decoded, keep=["file_name", "ds", "landed_at", "payload"])
+    celsius = F.when(normal, F.col("temperature").cast("float"))
+    fahrenheit = F.when(normal, celsius_to_fahrenheit("temperature").cast("float"))
+    return rows.select(
+        "file_name", "landed_at", "sensor_id", "timestamp", "temperature",
+        celsius.alias("temperature_c"), fahrenheit.alias("temperature_f"),
+        F.when(invalid, "payload is neither a JSON array nor JSON Lines")
+        .when(~normal, anomaly_reason("temperature")).alias("reason"), "payload",
+        F.when(invalid, "invalid").when(normal, "normal").otherwise("anomaly").alias("route"), "ds")
+
+
+def ingest_batch(deliveries: DataFrame, number: int, sink: str, seen: str,
+                 routes: Sequence[str] = ROUTES) -> None:
+    """Write what one micro-batch of deliveries adds to ``sink`` and note its file names in ``seen``."""
+    spark = deliveries.sparkSession
+    new = first_deliveries(deliveries)
+    if path_exists(spark, seen):
+        noted = spark.read.schema(f"file_name string, {BATCH} long").parquet(seen)
+        new = new.join(noted.where(F.col(BATCH) < number), "file_name", "left_anti")
+    rows = routed_readings(new).where(F.col("route").isin(*routes)).withColumn(BATCH, F.lit(number))
+    (rows.hint("rebalance", "route", "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("route", "ds", BATCH).parquet(sink))
+    deliveries.select("file_name").distinct().write.mode("overwrite").parquet(f"{seen}/{BATCH}={number}")
+
+
+def read_route(spark: SparkSession, sink: str, route: str) -> DataFrame:
+    """The rows that the stream has written on one route."""
+    return spark.read.schema(STREAMED).parquet(sink).where(F.col("route") == route)
+
+
+def _start(deliveries: DataFrame, sink: str, checkpoint: str, routes: Sequence[str], available_now: bool
+           ) -> StreamingQuery:
+    writer = deliveries.writeStream.option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(
+        lambda batch, number: ingest_batch(batch, number, sink, f"{checkpoint}/seen_files", routes))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_sensor_ingest(spark: SparkSession, inbox: str, sink: str, checkpoint: str,
+                        routes: Sequence[str] = ROUTES, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest of the deliveries that arrive in ``inbox`` (see the module's outputs).
+
+    ``sink`` is a folder apart from the loaded table; read it with :func:`read_route`. Only the
+    named ``routes`` are written. With ``available_now`` the stream processes what has landed
+    and stops."""
+    return _start(read_deliveries(spark, inbox), sink, checkpoint, routes, available_now)
+
+
+def start_folder_ingest(spark: SparkSession, landing_folder: str, sink: str, checkpoint: str,
+                        routes: Sequence[str] = ROUTES, available_now: bool = True) -> StreamingQuery:
+    """The same for landed JSON files, straight from the landing folder."""
+    return _start(stream_landing_folder(spark, landing_folder), sink, checkpoint, routes, available_now)

@@ -220,40 +220,21 @@ def test_score_and_insert_without_accepted_batches_fails(spark, customers):
         customer_jobs.score_and_insert(spark, only_bad, customers)
 
 
-def _bucketed_copy(spark, flat, path, buckets=4):
-    customer_jobs.create_customers_table(spark, path, buckets=buckets)
-    customer_jobs.append_customers(spark, customer_jobs.read_customers(spark, flat), path)
-    return path
-
-
-def _bucket_files(path):
-    import os
-    out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith("user_bucket="):
-            out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
-    return out
-
-
-def test_bucketed_table_matches_flat_and_rewrites_only_touched_buckets(spark, customers, scratch):
-    bucketed = _bucketed_copy(spark, customers, f"{scratch}/bucketed")
-    assert customer_jobs.table_buckets(spark, bucketed) == 4
-    flat_out = customer_jobs.score_pending(spark, customers).collect()
-    bucket_out = customer_jobs.score_pending(spark, bucketed).collect()
-    assert sorted(flat_out) == sorted(bucket_out)
-    before = _bucket_files(bucketed)
-    # Update a single key: only its bucket's files may change.
+def test_updates_write_only_changed_rows(spark, customers):
+    pending = customer_jobs.read_customers(spark, customers).where(
+        "credit_score IS NULL AND income IS NOT NULL AND loan_amt IS NOT NULL").count()
+    customer_jobs.score_pending(spark, customers)
+    assert spark.read.parquet(f"{customers}/_updates").count() == pending
     t = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
     replies = spark.createDataFrame(
-        [(1, t, 200, '[{"user_id": "C003", "credit_score": 901, "grade": "A"}]')],
+        [(1, t, 200, '[{"user_id": "C003", "credit_score": 901, "grade": "A"}, '
+                     '{"user_id": "nobody", "credit_score": 901, "grade": "A"}]')],
         "batch_id long, received_at timestamp, status_code int, body string")
-    out = {r.user_id: r for r in customer_jobs.apply_score_replies(spark, replies, bucketed)
+    out = {r.user_id: r for r in customer_jobs.apply_score_replies(spark, replies, customers)
            .collect()}
     assert (out["C003"].credit_score, out["C003"].grade) == (901, "A")
     assert len(out) == len(CUSTOMER_ROWS)
-    after = _bucket_files(bucketed)
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert len(changed) == 1
+    assert spark.read.parquet(f"{customers}/_updates").count() == pending + 1
 
 
 def test_custom_model_answers_are_validated(spark, customers):
@@ -276,15 +257,15 @@ def test_custom_model_answers_are_validated(spark, customers):
     assert [r.user_id for r in ok] == ["C1", "C2"]
 
 
-def test_bucketed_table_reload_and_insert(spark, customers, scratch):
-    bucketed = _bucketed_copy(spark, customers, f"{scratch}/bucketed2", buckets=3)
+def test_reload_and_insert(spark, customers, scratch):
+    created = f"{scratch}/created"
+    customer_jobs.create_customers_table(spark, created)
     src = customer_jobs.read_customers(spark, customers).select("user_id", "income", "loan_amt")
-    out = customer_jobs.reload_and_score_customers(spark, src, bucketed, now=NOW).collect()
-    flat = customer_jobs.reload_and_score_customers(spark, src, customers, now=NOW).collect()
-    assert sorted(out) == sorted(flat)
-    assert customer_jobs.table_buckets(spark, bucketed) == 3
-    inserted = customer_jobs.score_and_insert(spark, _requests(spark), bucketed, now=NOW)
+    out = customer_jobs.reload_and_score_customers(spark, src, created, now=NOW).collect()
+    plain = customer_jobs.reload_and_score_customers(spark, src, customers, now=NOW).collect()
+    assert sorted(out) == sorted(plain)
+    inserted = customer_jobs.score_and_insert(spark, _requests(spark), created, now=NOW)
     assert sorted(r.user_id for r in inserted.collect()) == ["N001", "N002", "N005"]
-    table = customer_jobs.read_customers(spark, bucketed)
+    table = customer_jobs.read_customers(spark, created)
     assert table.count() == len(CUSTOMER_ROWS) + 3
     assert table.columns == [f.name for f in CUSTOMERS.fields]

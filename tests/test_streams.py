@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from kilnworks.operators.requests import parse_requests
 from kilnworks.operators.scoring import score_columns
 from kilnworks.schemas import LANDING_FILES, SCORE_REQUESTS
@@ -24,27 +27,58 @@ def _drop(spark, rows, inbox):
 def test_sensor_ingest_first_delivery_and_restart(spark, scratch):
     d = dt.date(2026, 3, 1)
     t = dt.datetime(2026, 3, 1, 2)
-    inbox, sink, ckpt = f"{scratch}/inbox", f"{scratch}/sink", f"{scratch}/ckpt"
+    inbox, sink = f"{scratch}/inbox", f"{scratch}/sink"
 
     def run():
-        for q in sensor_stream.start_sensor_ingest(spark, inbox, sink, ckpt,
-                                                   invalid_sink=f"{scratch}/invalid"):
-            q.awaitTermination()
+        sensor_stream.start_sensor_ingest(spark, inbox, sink, f"{scratch}/ckpt").awaitTermination()
 
     _drop(spark, [("a.json", d, t, _payload(10.0, 200.0)),
                   ("b.json", d, t + dt.timedelta(hours=2), _payload(30.0)),
                   ("b.json", d, t + dt.timedelta(hours=1), _payload(20.0)),   # earlier copy
-                  ("bad.json", d, t, "[{")], inbox)
+                  ("empty.json", d, t, "[]"), ("bad.json", d, t, "[{")], inbox)
     run()
     _drop(spark, [("a.json", d, t + dt.timedelta(days=3), _payload(40.0)),  # redelivery
                   ("c.json", d, t + dt.timedelta(days=3), "{\"sensor_id\": \"S\", "
                    "\"temperature\": 50.0}")], inbox)
     run()
     run()   # nothing new: adds nothing
-    temps = sorted(r.temperature_c for r in spark.read.parquet(sink).collect())
-    assert temps == [10.0, 20.0, 50.0]
-    assert [r.file_name for r in spark.read.parquet(f"{scratch}/invalid").collect()] == \
-        ["bad.json"]
+    normal = sensor_stream.read_route(spark, sink, "normal").collect()
+    assert sorted((r.temperature_c, r.temperature_f) for r in normal) == [(10.0, 50.0), (20.0, 68.0), (50.0, 122.0)]
+    assert [(r.file_name, r.temperature, r.reason) for r in
+            sensor_stream.read_route(spark, sink, "anomaly").collect()] == [("a.json", 200.0, "high")]
+    assert [(r.file_name, r.payload, r.sensor_id) for r in
+            sensor_stream.read_route(spark, sink, "invalid").collect()] == [("bad.json", "[{", None)]
+
+
+@pytest.mark.parametrize("stop_after", ["nothing", "readings", "names"])
+def test_a_repeated_micro_batch_changes_nothing(spark, scratch, monkeypatch, stop_after):
+    """The second micro-batch stops before, between or after its writes, and runs again."""
+    d, t = dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 2)
+    inbox, sink, ingest = f"{scratch}/inbox", f"{scratch}/sink", sensor_stream.ingest_batch
+
+    def run():
+        sensor_stream.start_sensor_ingest(spark, inbox, sink, f"{scratch}/ckpt").awaitTermination()
+
+    def stopping(deliveries, number, sink, seen, routes):
+        if stop_after == "names":
+            ingest(deliveries, number, sink, seen, routes)
+        elif stop_after == "readings":
+            # The names go to a folder that nobody reads, as if they had not been written.
+            ingest(deliveries, number, sink, f"{scratch}/lost", routes)
+        raise RuntimeError("stopped")
+
+    _drop(spark, [("a.json", d, t, _payload(10.0, 200.0))], inbox)
+    run()
+    _drop(spark, [("a.json", d, t, _payload(1.0)), ("b.json", d, t, _payload(20.0, 300.0))], inbox)
+    if stop_after == "readings":
+        # That folder starts with what the first micro-batch noted.
+        spark.createDataFrame([("a.json",)], "file_name string").write.parquet(f"{scratch}/lost/stream_batch=0")
+    with monkeypatch.context() as patched:
+        patched.setattr(sensor_stream, "ingest_batch", stopping)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run()
+    run()
+    assert sorted(r.temperature for r in spark.read.parquet(sink).collect()) == [10.0, 20.0, 200.0, 300.0]
 
 
 def test_request_stream_equals_batch_after_restart(spark, scratch):
@@ -85,9 +119,7 @@ def test_folder_ingest_reads_each_file_once(spark, scratch):
             out.write(text)
 
     def run():
-        for q in sensor_stream.start_folder_ingest(spark, folder, sink, ckpt,
-                                                   invalid_sink=f"{scratch}/invalid"):
-            q.awaitTermination()
+        sensor_stream.start_folder_ingest(spark, folder, sink, ckpt).awaitTermination()
 
     land("sensor_data_20260301_000.json", "[\n" + _payload(10.0, 150.0)[1:-1] + "\n]")
     land("sensor_data_20260301_001.json", "not json")
@@ -96,7 +128,7 @@ def test_folder_ingest_reads_each_file_once(spark, scratch):
     land("sensor_data_20260301_000.json", _payload(99.0))    # redelivery: ignored
     run()
     run()
-    rows = sorted((r.temperature_c, str(r.ds)) for r in spark.read.parquet(sink).collect())
+    rows = sorted((r.temperature_c, str(r.ds)) for r in sensor_stream.read_route(spark, sink, "normal").collect())
     assert rows == [(10.0, "2026-03-01"), (20.0, "2026-03-02")]
-    assert [r.file_name for r in spark.read.parquet(f"{scratch}/invalid").collect()] == \
+    assert [r.file_name for r in sensor_stream.read_route(spark, sink, "invalid").collect()] == \
         ["sensor_data_20260301_001.json"]

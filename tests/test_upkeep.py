@@ -12,7 +12,6 @@ from kilnworks.operators.ids import assign_ids
 from kilnworks.operators.replies import decode_replies
 from kilnworks.plans import credit_model, customer_jobs, score_upkeep, sensor_jobs
 from kilnworks.schemas import CUSTOMERS, RAW_READINGS_TABLE, SCORE_REPLIES, SCORE_REQUESTS
-from kilnworks.sources import warehouse as wh
 
 DAY = dt.date(2026, 3, 1)
 T0 = dt.datetime(2026, 3, 1, 12)
@@ -132,23 +131,6 @@ def test_reply_fields_keep_their_json_types(spark):
         (1, "user_id missing"), (2, everything), (3, everything), (4, "grade missing"), (5, "credit_score invalid")]
 
 
-@pytest.mark.parametrize("step, scores", [("write_text", [500, None, None]), ("_replace", [1, 1, 1])])
-def test_an_interrupted_replacement_leaves_a_whole_table(spark, customers, monkeypatch, step, scores):
-    """The job stops before it has noted its work, or when it has emptied the table."""
-    def stop(*_):
-        if step == "_replace":
-            spark.createDataFrame([], CUSTOMERS).write.mode("overwrite").parquet(customers)
-        raise RuntimeError("stopped")
-
-    changed = customer_jobs.read_customers(spark, customers).withColumn("credit_score", F.lit(1))
-    with monkeypatch.context() as patched:
-        patched.setattr(wh, step, stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            customer_jobs.write_customers(spark, changed, customers)
-    found = customer_jobs.read_customers(spark, customers).orderBy("user_id").collect()
-    assert [r.credit_score for r in found] == scores
-
-
 def test_keys_taken_by_an_earlier_batch_are_reported(spark, scratch):
     rows = [(1, "a", "1", "1", T0), (2, "a", "1", "1", T0), (2, "b", "1", "1", T0)]
     customer_jobs.score_and_insert(spark, spark.createDataFrame(rows, SCORE_REQUESTS), f"{scratch}/new",
