@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +41,16 @@ def require_rows(df: DataFrame, message: str) -> DataFrame:
     return df
 
 
-def route_rows(df: DataFrame, predicate: Column,
-               step: Callable[[DataFrame], DataFrame] | None = None,
+def route_rows(df: DataFrame, predicate: Column, step: dict[str, Column] | None = None,
                route: str = "route") -> DataFrame:
-    """Send rows where ``predicate`` is true down a 'process' path (where
-    ``step`` runs) and all others, NULL included, down a 'skip' path, then
-    rejoin them by column name. No row is lost or added."""
+    """Send rows where ``predicate`` is true down a 'process' path and all others, NULL
+    included, down a 'skip' path. ``step`` holds the columns that processing sets; on the
+    skip path they keep their values, or are NULL if new. One projection does it all, so
+    the input is read once, and no row is lost or added."""
     chosen = F.coalesce(predicate, F.lit(False))
-    processed = df.where(chosen)
-    if step is not None:
-        processed = step(processed)
-    return (processed.withColumn(route, F.lit("process"))
-            .unionByName(df.where(~chosen).withColumn(route, F.lit("skip")),
-                         allowMissingColumns=True))
+    columns = {name: F.when(chosen, value).otherwise(F.col(name) if name in df.columns else F.lit(None))
+               for name, value in (step or {}).items()}
+    return df.withColumns(columns | {route: F.when(chosen, "process").otherwise("skip")})
 
 
 def encode_records(df: DataFrame, key: Sequence[str], fields: Sequence[str],

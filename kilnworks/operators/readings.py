@@ -8,8 +8,6 @@ overload one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,18 +52,13 @@ def quarantine_anomalies(raw: DataFrame) -> DataFrame:
                     anomaly_reason("temperature").alias("reason")))
 
 
-def route_readings(raw: DataFrame,
-                   step: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Send each reading down a 'process' or a 'skip' path and rejoin them.
+def route_readings(raw: DataFrame) -> DataFrame:
+    """Send each reading down a 'process' or a 'skip' path.
 
-    Normal readings take the process path, where ``step`` runs (by default it
-    adds ``temperature_f``); the rest keep their columns with NULLs for what the
-    step adds. No row is lost or added.
+    Normal readings take the process path, where they get ``temperature_f``; it is
+    NULL for the rest. No row is lost or added.
     """
-    if step is None:
-        def step(df: DataFrame) -> DataFrame:
-            return df.withColumn("temperature_f", celsius_to_fahrenheit("temperature"))
-    return route_rows(raw, is_normal("temperature"), step)
+    return route_rows(raw, is_normal("temperature"), {"temperature_f": celsius_to_fahrenheit("temperature")})
 
 
 def daily_anomaly_share(raw: DataFrame) -> DataFrame:

@@ -9,9 +9,13 @@ Arrow batches of bounded size with ``mapInPandas``.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pa_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +49,7 @@ def score_customers(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 
 def score_with_model(requests: DataFrame,
                      model: Callable[[pd.DataFrame], pd.DataFrame],
-                     batch_rows: int = 500) -> DataFrame:
+                     batch_rows: int = 500, answers: str | None = None) -> DataFrame:
     """Score requests with a user-supplied model, ``batch_rows`` rows per call.
 
     ``requests`` must hold validated ``user_id, income, loan_amt`` rows.
@@ -55,8 +59,9 @@ def score_with_model(requests: DataFrame,
     The answer is checked like a service reply (row count, order of user_ids,
     integer scores, grades present); a bad answer fails the task.
 
-    Spark may run a task again after a failure, calling the model again for
-    that partition; materialise the result once (write it, or checkpoint it)
+    Spark may run a task again after a failure. With ``answers``, a folder that all
+    machines reach, each checked answer is kept there under a digest of its call, and
+    a call that was answered before isn't made again. Without it, write the result
     before using it more than once.
     """
     if batch_rows <= 0:
@@ -64,7 +69,7 @@ def score_with_model(requests: DataFrame,
     cols = ["user_id", "income", "loan_amt"]
 
     # Everything below runs on the executors; it is a closure so that it is
-    # shipped by value and needs only pandas there.
+    # shipped by value and needs only pandas and PyArrow there.
     def checked(chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         # Validated like a scoring-service response: one row per request, in
         # request order, same user_id, an integer score within INT range and a grade.
@@ -86,30 +91,46 @@ def score_with_model(requests: DataFrame,
             "grade": answer["grade"].astype("string"),
         })
 
+    def answered(chunk: pd.DataFrame) -> pd.DataFrame:
+        if answers is None:
+            return checked(chunk, model(chunk))
+        digest = hashlib.sha256(chunk.to_json(orient="values").encode()).hexdigest()
+        store, folder = pa_fs.FileSystem.from_uri(answers)
+        name = f"{folder}/{digest}.arrow"
+        if store.get_file_info(name).type == pa_fs.FileType.NotFound:
+            table = pa.Table.from_pandas(checked(chunk, model(chunk)), preserve_index=False)
+            store.create_dir(folder)
+            # An answer appears under its name when it is whole.
+            draft = f"{name}.{uuid.uuid4().hex}"
+            with store.open_output_stream(draft) as out, pa.ipc.new_stream(out, table.schema) as writer:
+                writer.write_table(table)
+            store.move(draft, name)
+        with store.open_input_stream(name) as stored:
+            return pa.ipc.open_stream(stored).read_all().to_pandas()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             for start in range(0, len(frame), batch_rows):
-                chunk = frame.iloc[start:start + batch_rows][cols].reset_index(drop=True)
-                yield checked(chunk, model(chunk))
+                yield answered(frame.iloc[start:start + batch_rows][cols].reset_index(drop=True))
 
-    return requests.select(*cols).mapInPandas(run, SCORE_RESPONSE)
+    requests = requests.select(*cols)
+    # In one order, a task that runs again makes the same calls.
+    return (requests.sortWithinPartitions(*cols) if answers else requests).mapInPandas(run, SCORE_RESPONSE)
 
 
 def score_batches(requests: DataFrame, scorer: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-                  seed: int = DEFAULT_SEED, batch_rows: int = 500) -> DataFrame:
+                  seed: int = DEFAULT_SEED, batch_rows: int = 500, answers: str | None = None) -> DataFrame:
     """``(user_id, credit_score, grade)`` for validated requests: the built-in
     formula by default (pure JVM expressions), or ``scorer`` called on bounded
-    Arrow batches."""
+    Arrow batches (see :func:`score_with_model`)."""
     if scorer is None:
         return score_columns(requests.select("user_id", "income"), seed).select(
             "user_id", "credit_score", "grade")
-    return score_with_model(requests, scorer, batch_rows)
+    return score_with_model(requests, scorer, batch_rows, answers)
 
 
 def formula_model(seed: int = DEFAULT_SEED) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The default formula as a pandas model, for checking custom-model plumbing."""
-    import hashlib
-
     def model(frame: pd.DataFrame) -> pd.DataFrame:
         def base(uid: str) -> int:
             digest = hashlib.md5(f"{seed}:score:{uid}".encode("utf-8")).hexdigest()

@@ -18,9 +18,11 @@ from kilnworks.functions.scoring import DEFAULT_SEED
 from kilnworks.operators import replies as rep
 from kilnworks.operators import requests as req
 from kilnworks.operators.common import EmptyResultError, fill_defaults
+from kilnworks.operators.components import connected_components
 from kilnworks.operators.keyed import DuplicateKeyError
 from kilnworks.operators.scoring import score_batches, score_columns
 from kilnworks.schemas import CUSTOMERS
+from kilnworks.session import scratch_path
 from kilnworks.sources import warehouse as wh
 
 COLUMNS = [f.name for f in CUSTOMERS.fields]
@@ -71,10 +73,10 @@ def _quarantine(df: DataFrame, path: str | None) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
-def _score(rows: DataFrame, seed: int,
-           model: Callable[[pd.DataFrame], pd.DataFrame] | None) -> DataFrame:
+def _score(rows: DataFrame, seed: int, model: Callable[[pd.DataFrame], pd.DataFrame] | None,
+           answers: str | None = None) -> DataFrame:
     """(user_id, credit_score, grade) for validated rows, by formula or model."""
-    return score_batches(rows.select("user_id", "income", "loan_amt"), model, seed)
+    return score_batches(rows.select("user_id", "income", "loan_amt"), model, seed, answers=answers)
 
 
 def pending_inputs(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,19 +90,24 @@ def pending_inputs(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score_pending(spark: SparkSession, target: str, seed: int = DEFAULT_SEED,
                   quarantine: str | None = None,
-                  model: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+                  model: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                  answers: str | None = None) -> DataFrame:
     """Score customers without a score and write score and grade back by key.
 
     Pending rows missing income or loan amount are left unscored (and written
     to ``quarantine`` with the reason). Nothing pending changes nothing, so a
-    second run is a no-op. Returns the table after the job.
+    second run is a no-op. A model's answers are logged in the shared folder
+    ``answers`` (by default a fresh one), so that no call is made twice. Returns
+    the table after the job.
     """
     customers = read_customers(spark, target)
     ready, rejects = pending_inputs(customers)
     _quarantine(rejects.select("user_id", "income", "loan_amt", "reason"), quarantine)
     if ready.isEmpty():
         return customers
-    apply_updates(spark, target, _score(ready, seed, model), check_unique=model is not None)
+    if model is not None and answers is None:
+        answers = scratch_path(spark, "model-answers")
+    apply_updates(spark, target, _score(ready, seed, model, answers), check_unique=model is not None)
     return read_customers(spark, target)
 
 
@@ -168,18 +175,57 @@ def apply_score_replies(spark: SparkSession, replies: DataFrame, target: str,
 
 # -- scoring and inserting request batches ------------------------------------------
 
-def accepted_batches(requests: DataFrame, customers: DataFrame, checkpoint: bool = True
-                     ) -> tuple[DataFrame, DataFrame]:
+def decide_in_order(pairs: DataFrame, task_pairs: int = 100_000) -> DataFrame:
+    """Accept batches in ascending order unless an accepted one holds one of their keys.
+
+    ``pairs`` are the distinct ``batch_id, user_id`` of all candidates; returns
+    ``batch_id, accepted``. First every batch that is the earliest of all its keys is
+    accepted, which rejects those that share a key with it; in practice this decides
+    nearly all. The others fall into groups that share no key with each other. Each group
+    of up to ``task_pairs`` pairs is decided in one task, and larger ones go round again.
+    """
+    def in_order(group: pd.DataFrame) -> pd.DataFrame:
+        taken, verdicts = set(), []
+        for batch, keys in group.groupby("batch_id")["user_id"]:
+            free = taken.isdisjoint(keys)
+            verdicts.append((batch, free))
+            if free:
+                taken.update(keys)
+        return pd.DataFrame(verdicts, columns=["batch_id", "accepted"])
+
+    decided = None
+    while True:
+        first = pairs.groupBy("user_id").agg(F.min("batch_id").alias("first"))
+        owned = pairs.join(first, "user_id").groupBy("batch_id").agg(
+            F.bool_and(F.col("first") == F.col("batch_id")).alias("accepted")).where("accepted").checkpoint()
+        taken = pairs.join(owned, "batch_id", "left_semi").select("user_id")
+        blocked = (pairs.join(taken, "user_id", "left_semi").join(owned, "batch_id", "left_anti")
+                   .select("batch_id").distinct().withColumn("accepted", F.lit(False)))
+        now = owned.unionByName(blocked).checkpoint()
+        decided = now if decided is None else decided.unionByName(now)
+        pairs = pairs.join(now, "batch_id", "left_anti").checkpoint()
+        if pairs.isEmpty():
+            return decided
+        first = pairs.groupBy("user_id").agg(F.min("batch_id").alias("first"))
+        groups = connected_components(pairs.join(first, "user_id").select("batch_id", "first"))
+        grouped = pairs.join(groups.withColumnRenamed("id", "batch_id"), "batch_id", "left").withColumn(
+            "component", F.coalesce("component", "batch_id"))
+        small = grouped.groupBy("component").count().where(F.col("count") <= task_pairs)
+        solved = (grouped.join(small, "component", "left_semi").groupBy("component")
+                  .applyInPandas(in_order, "batch_id long, accepted boolean").checkpoint())
+        decided = decided.unionByName(solved)
+        pairs = pairs.join(solved, "batch_id", "left_anti").checkpoint()
+        if pairs.isEmpty():
+            return decided
+
+
+def accepted_batches(requests: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide which request batches may be inserted as new customers.
 
     Batches are taken in ascending batch_id. A batch is accepted when all its
     rows are valid, no user_id repeats in it, none is stored, and none was
-    inserted by an earlier accepted batch. The last rule chains batches, so it
-    is resolved in rounds over (user_id, batch_id) pairs: a batch is accepted
-    once it is the earliest still-possible batch for each of its keys, and
-    rejected once an earlier accepted batch holds one of its keys. Every round
-    decides at least the earliest open batch; in practice one or two rounds
-    suffice. Returns ``(accepted batch ids, rejected batches with reasons)``.
+    inserted by an earlier accepted batch (:func:`decide_in_order`). Returns
+    ``(accepted batch ids, rejected batches with reasons)``.
     """
     parsed = req.parse_requests(requests)
     stored = customers.select("user_id").distinct().withColumn("_stored", F.lit(True))
@@ -197,50 +243,13 @@ def accepted_batches(requests: DataFrame, customers: DataFrame, checkpoint: bool
                           F.when(F.col("_repeated") > 0, F.lit("repeated user_id")),
                           F.when(F.col("_stored_keys") > 0, F.lit("user_id already stored")))
     verdict = verdict.withColumn("reason", F.when(reasons != "", reasons))
-    if checkpoint:
-        # Reused by every round below: computed once, lineage cut.
-        verdict = verdict.checkpoint()
-    statically_rejected = verdict.where(F.col("reason").isNotNull()).select("batch_id", "reason")
+    verdict = verdict.checkpoint()
     candidates = verdict.where(F.col("reason").isNull()).select("batch_id")
-    pairs = keys.join(candidates, "batch_id", "left_semi").select("batch_id", "user_id")
-    if checkpoint:
-        pairs = pairs.checkpoint()
-
-    state = candidates.withColumn("status", F.lit("open"))
-    while True:
-        if checkpoint:
-            state = state.checkpoint()
-        open_or_ok = state.where(F.col("status") != "rejected")
-        live = pairs.join(open_or_ok.select("batch_id"), "batch_id", "left_semi")
-        first = live.groupBy("user_id").agg(F.min("batch_id").alias("_first"))
-        owner = (live.join(first, "user_id")
-                 .groupBy("batch_id").agg(F.bool_and(F.col("_first") == F.col("batch_id"))
-                                          .alias("_owns_all")))
-        accepted_now = (state.where(F.col("status") == "open").join(owner, "batch_id")
-                        .where("_owns_all").select("batch_id"))
-        accepted_ids = state.where(F.col("status") == "accepted").select("batch_id") \
-            .unionByName(accepted_now)
-        taken = (pairs.join(accepted_ids, "batch_id", "left_semi")
-                 .select("user_id", F.col("batch_id").alias("_by")))
-        blocked = (pairs.join(taken, "user_id").where(F.col("_by") < F.col("batch_id"))
-                   .select("batch_id").distinct())
-        new_state = (state.join(accepted_now.withColumn("_acc", F.lit(True)), "batch_id", "left")
-                     .join(blocked.withColumn("_blk", F.lit(True)), "batch_id", "left")
-                     .select("batch_id", F.when(F.col("status") != "open", F.col("status"))
-                             .when(F.col("_acc").isNotNull(), F.lit("accepted"))
-                             .when(F.col("_blk").isNotNull(), F.lit("rejected"))
-                             .otherwise(F.lit("open")).alias("status")))
-        if checkpoint:
-            new_state = new_state.checkpoint()
-        if new_state.where(F.col("status") == "open").isEmpty():
-            state = new_state
-            break
-        state = new_state
-    accepted = state.where(F.col("status") == "accepted").select("batch_id")
-    rejected = statically_rejected.unionByName(
-        state.where(F.col("status") == "rejected").select(
+    decided = decide_in_order(keys.join(candidates, "batch_id", "left_semi").select("batch_id", "user_id").checkpoint())
+    rejected = verdict.where(F.col("reason").isNotNull()).select("batch_id", "reason").unionByName(
+        decided.where("NOT accepted").select(
             "batch_id", F.lit("user_id inserted by an earlier batch").alias("reason")))
-    return accepted, rejected
+    return decided.where("accepted").select("batch_id"), rejected
 
 
 def taken_keys(requests: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def test_require_rows(spark):
 
 def test_route_rows_keeps_every_row(spark):
     df = spark.createDataFrame([(1,), (5,), (None,)], "x int")
-    out = route_rows(df, F.col("x") < 3, lambda d: d.withColumn("y", F.col("x") * 2)).collect()
+    out = route_rows(df, F.col("x") < 3, {"y": F.col("x") * 2}).collect()
     assert sorted((r.x, r.route, r.y) for r in out if r.x is not None) == \
         [(1, "process", 2), (5, "skip", None)]
     assert [r.route for r in out if r.x is None] == ["skip"]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kilnworks.operators.keyed import DuplicateKeyError, update_by_key
-from kilnworks.operators.scoring import formula_model
+from kilnworks.operators.scoring import formula_model, score_batches
 from kilnworks.plans import customer_jobs, sensor_jobs
 from kilnworks.schemas import CUSTOMERS, RAW_READINGS_TABLE, READING_COLUMNS, SCORE_REQUESTS
 
@@ -269,3 +270,38 @@ def test_reload_and_insert(spark, customers, scratch):
     table = customer_jobs.read_customers(spark, created)
     assert table.count() == len(CUSTOMER_ROWS) + 3
     assert table.columns == [f.name for f in CUSTOMERS.fields]
+
+
+def test_answered_calls_are_not_repeated(spark, customers, scratch):
+    """The job stops after the model has answered; the next run asks for nothing again."""
+    def silent(frame):
+        raise RuntimeError("called again")
+
+    answers = f"file://{scratch}/answers"
+    requests = customer_jobs.pending_inputs(customer_jobs.read_customers(spark, customers))[0]
+    first = {r.user_id: r.credit_score for r in score_batches(requests, formula_model(), answers=answers).collect()}
+    table = customer_jobs.score_pending(spark, customers, model=silent, answers=answers)
+    assert first and first.items() <= {r.user_id: r.credit_score for r in table.collect()}.items()
+
+
+def _in_order(batches):
+    taken, accepted = set(), set()
+    for batch, keys in sorted(batches.items()):
+        if taken.isdisjoint(keys):
+            accepted.add(batch)
+            taken |= keys
+    return accepted
+
+
+@pytest.mark.parametrize("task_pairs", [20, 100_000])
+def test_batches_are_decided_as_one_after_the_other(spark, task_pairs):
+    """Random conflicts, and a chain in which each batch shares a key with the next."""
+    draw = random.Random(task_pairs)
+    batches = {batch: {f"k{draw.randrange(90)}" for _ in range(draw.randrange(1, 4))} for batch in range(60)}
+    length = 1000 if task_pairs > 1000 else 18
+    batches |= {1000 + i: {f"c{i}", f"c{i + 1}"} for i in range(length)}
+    pairs = spark.createDataFrame([(batch, key) for batch, keys in batches.items() for key in keys],
+                                  "batch_id long, user_id string")
+    found = {r.batch_id: r.accepted for r in customer_jobs.decide_in_order(pairs, task_pairs).collect()}
+    assert found.keys() == batches.keys()
+    assert {batch for batch, accepted in found.items() if accepted} == _in_order(batches)

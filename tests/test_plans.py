@@ -57,3 +57,8 @@ def test_reconcile_counts_without_joining_readings(spark, data_dir):
     assert "Union" in plan
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert joins and all("[ds#" in line or "LeftSemi" in line for line in joins)
+
+
+def test_routing_reads_its_input_once(spark, data_dir):
+    plan = _plan(sensor_reports.route_readings(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan") == 1 and "Union" not in plan
