@@ -3,6 +3,7 @@
 An item that occurs with at most k edits keeps at least one of k + 1 pieces
 unchanged. One automaton finds all pieces of all items in a single pass over a
 document; around each hit, Myers' bit-parallel algorithm measures the distance.
+Short items are one piece: they count where they occur word for word.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], error_percent: int, min_chars: int):
         texts = ((item_id, plain(text)) for item_id, text in items)
-        self.items = [(i, text, len(text) * error_percent // 100)
-                      for i, text in texts if len(text) >= min_chars]
+        self.items = [(i, text, len(text) * error_percent // 100 if len(text) >= min_chars else 0)
+                      for i, text in texts if text.strip()]
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
@@ -79,7 +80,7 @@ class ItemIndex:
         return [letter_masks(text) for _, text, _ in self.items]
 
     def find(self, text: bytes | None) -> list[dict]:
-        """The items that occur in a text, with their distance, nearest place first met."""
+        """The items that occur in a text, with the distance of the place most like them."""
         if not text or not self.items:
             return []
         words, found, tried = plain(text.decode("utf-8", "replace")), {}, {}
@@ -87,12 +88,13 @@ class ItemIndex:
             for number, offset in places:
                 item_id, item, budget = self.items[number]
                 start = end + 1 - offset
-                if number in found or start == tried.get(number):
+                least = found[number]["distance"] if number in found else budget + 1
+                if not least or start == tried.get(number):
                     continue
                 tried[number] = start
                 window = words[max(0, start - budget):start + len(item) + budget]
                 distance = least_distance(self.masks[number], len(item), window)
-                if distance <= budget:
+                if distance < least:
                     found[number] = {"item_id": item_id, "distance": distance}
         return list(found.values())
 
@@ -110,10 +112,10 @@ def leaked_items(text: Column | str, items: DataFrame, error_percent: int = 5,
 
     An array of structs ``item_id, distance``, empty for null and clean texts. Case,
     punctuation and white space don't count; up to ``error_percent`` edits for each
-    hundred characters of the item are allowed. Null items and items shorter than
-    ``min_chars``, which ordinary prose contains too, are left out. Items come to the
-    tasks in blocks of ``block``, each with an automaton of its own, so memory
-    doesn't grow with their number.
+    hundred characters of the item are allowed, and none in items shorter than
+    ``min_chars``, which must stand there as whole words. ``distance`` is the smallest over
+    all places. Null items and items without a word are left out. Items come to the tasks in
+    blocks of ``block``, each with an automaton of its own.
     """
     columns = [
         per_text(lambda text, index=ItemIndex(part, error_percent, min_chars): (index.find(text),),

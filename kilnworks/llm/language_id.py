@@ -9,6 +9,7 @@ text belongs to the language whose prototype has the highest cosine with it.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from kilnworks.llm.common import bounded_sample, per_text
 
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Signs for numbers, such as ½ and ², that a pattern's \\w takes for letters.
+NUMBERS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isalnum() and not sign.isalpha())
+NOT_LETTERS = re.compile(rf"[\W_{NUMBERS}]+")
 TRIGRAM_BLOCK = 4096
 #: Numbers of trigrams for which the usual cosines are learned.
 LENGTHS = 2 ** np.arange(2, 12)
