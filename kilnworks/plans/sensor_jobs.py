@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from kilnworks.schemas import READING_COLUMNS, SENSOR_READINGS, STAGED_TEXT
 from kilnworks.sources import files
 from kilnworks.sources import warehouse as wh
 from kilnworks.sources.landing import (
-    explode_readings, latest_deliveries, with_decoded_payload,
+    explode_readings, latest_deliveries, routed_readings, with_decoded_payload,
 )
 
 PARTITION = "ds"
@@ -121,15 +120,6 @@ def decoded_deliveries(landing: DataFrame) -> DataFrame:
     return with_decoded_payload(latest_deliveries(landing))
 
 
-def quarantine_unparseable(decoded: DataFrame, quarantine: str) -> None:
-    """Write deliveries whose payload is neither a JSON array nor JSON Lines to
-    ``quarantine`` (one folder per run date, replaced per run)."""
-    bad = decoded.where(F.col("layout") == "invalid").select(
-        "file_name", "ds", "landed_at", "payload")
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ds").parquet(quarantine))
-
-
 def landed_readings(decoded: DataFrame) -> DataFrame:
     """Normal readings of decoded deliveries in the loaded shape."""
     readings = explode_readings(decoded, keep=["ds"]).where(is_normal("temperature"))
@@ -139,31 +129,21 @@ def landed_readings(decoded: DataFrame) -> DataFrame:
         celsius_to_fahrenheit("temperature").cast("float").alias("temperature_f"), "ds")
 
 
-def landed_batch(landing: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Normal readings of the latest delivery of each landed file, loaded shape.
-
-    With ``quarantine``, undecodable deliveries are written there first.
-    """
-    decoded = decoded_deliveries(landing)
-    if quarantine:
-        quarantine_unparseable(decoded, quarantine)
-    return landed_readings(decoded)
-
-
 def _load_landed(spark: SparkSession, landing: DataFrame, quarantine: str | None, load
                  ) -> DataFrame:
-    """Decode once, quarantine undecodable deliveries, then ``load`` the normal
-    readings; the decoded deliveries are kept for both uses and released after."""
-    decoded = decoded_deliveries(landing)
-    if quarantine:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine:
-            quarantine_unparseable(decoded, quarantine)
-        return load(landed_readings(decoded))
-    finally:
-        if quarantine:
-            decoded.unpersist()
+    """``load`` the normal readings of the landed files.
+
+    With ``quarantine``, deliveries whose payload can't be read go there (one folder per
+    run date, replaced per run). Both come from one staged copy of the decoded rows, so
+    payloads are decoded once."""
+    if not quarantine:
+        return load(landed_readings(decoded_deliveries(landing)))
+    staged, staging = wh.stage(routed_readings(latest_deliveries(landing)).where("route != 'anomaly'"), "landed")
+    (staged.where("route = 'invalid'").select("file_name", "ds", "landed_at", "payload")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(quarantine))
+    loaded = load(staged.where("route = 'normal'").select(*READING_COLUMNS))
+    wh.remove_staging(spark, staging)
+    return loaded
 
 
 def _days(df: DataFrame) -> list[_dt.date]:
@@ -257,11 +237,13 @@ def complete_partial_loads(spark: SparkSession, landing: DataFrame, target: str,
                            now: _dt.datetime | None = None) -> DataFrame:
     """Append the landed normal readings that the loaded table still lacks.
 
-    Loaded rows never change. Each run compares anew, so one that follows a
-    stopped run appends only what that one didn't. Returns the appended rows."""
+    Loaded rows never change. Only run dates with landed files are read. Each run compares
+    anew, so one that follows a stopped run appends only what that one didn't. Returns the
+    appended rows."""
     create_readings_table(spark, target)
     expected = landed_readings(decoded_deliveries(landing))
-    return append_batch(spark, lacking_readings(expected, read_readings(spark, target)), target, now)
+    loaded = read_readings(spark, target).where(F.col(PARTITION).isin(_days(landing)))
+    return append_batch(spark, lacking_readings(expected, loaded), target, now)
 
 
 def dedupe_sensor_readings(spark: SparkSession, target: str,

@@ -7,7 +7,6 @@ header name and a header that differs from the schema fails the read.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +88,3 @@ def read_stage_csv(spark: SparkSession, root: str, ds) -> DataFrame:
             .option("nullValue", "\u0000")
             .option("enforceSchema", "false").csv(path)
             .withColumn("ds", F.lit(as_date(ds))))
-
-
-def today_utc() -> _dt.date:
-    return _dt.datetime.now(_dt.timezone.utc).date()

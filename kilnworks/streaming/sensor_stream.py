@@ -22,11 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilnworks.functions.readings import anomaly_reason, celsius_to_fahrenheit, is_normal
-from kilnworks.schemas import LANDED_ELEMENT, LANDING_FILES, STREAMED
-from kilnworks.sources.landing import (
-    explode_readings, first_deliveries, stream_landing_folder, with_decoded_payload,
-)
+from kilnworks.schemas import LANDING_FILES, STREAMED
+from kilnworks.sources.landing import first_deliveries, routed_readings, stream_landing_folder
 from kilnworks.sources.warehouse import path_exists
 
 ROUTES = ("normal", "anomaly", "invalid")
@@ -42,26 +39,6 @@ def read_deliveries(spark: SparkSession, inbox: str, max_files_per_trigger: int
     return reader.parquet(inbox)
 
 
-def routed_readings(deliveries: DataFrame) -> DataFrame:
-    """Every reading of the deliveries on its route, and undecodable deliveries with their payload."""
-    unreadable = F.col("layout") == "invalid"
-    # One blank reading stands for a delivery that can't be read.
-    blank = F.array(F.struct(*(F.lit(None).cast("string").alias(name) for name in LANDED_ELEMENT.names)))
-    decoded = with_decoded_payload(deliveries).withColumns({
-        "payload": F.when(unreadable, F.col("payload")),
-        "elements": F.when(unreadable, blank).otherwise(F.col("elements"))})
-    invalid, normal = F.col("payload").isNotNull(), is_normal("temperature")
-    rows = explode_readings(decoded, keep=["file_name", "ds", "landed_at", "payload"])
-    celsius = F.when(normal, F.col("temperature").cast("float"))
-    fahrenheit = F.when(normal, celsius_to_fahrenheit("temperature").cast("float"))
-    return rows.select(
-        "file_name", "landed_at", "sensor_id", "timestamp", "temperature",
-        celsius.alias("temperature_c"), fahrenheit.alias("temperature_f"),
-        F.when(invalid, "payload is neither a JSON array nor JSON Lines")
-        .when(~normal, anomaly_reason("temperature")).alias("reason"), "payload",
-        F.when(invalid, "invalid").when(normal, "normal").otherwise("anomaly").alias("route"), "ds")
-
-
 def ingest_batch(deliveries: DataFrame, number: int, sink: str, seen: str,
                  routes: Sequence[str] = ROUTES) -> None:
     """Write what one micro-batch of deliveries adds to ``sink`` and note its file names in ``seen``."""
