@@ -203,7 +203,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     windows = open_windows(docs.select("text", *keys).join(
         spans.filter(F.size("open") > 0).select(*keys, "open"), keys), length)
     equal = Window.partitionBy("half", "window")
-    single = (windows.withColumn("times", F.count("*").over(equal)).filter("times > 1")
+    # Dealt by their half, the windows of an entry stay together and shrink well on disk.
+    single = (windows.repartition("half").withColumn("times", F.count("*").over(equal)).filter("times > 1")
               .select(*keys, F.struct("first", F.col("first").alias("last")).alias("span")))
     found = single.union(spans.select(*keys, F.explode("settled"))).groupBy(keys).agg(
         F.collect_list("span").alias("spans"))
