@@ -74,20 +74,26 @@ def kept_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
     return kept[key]
 
 
-def per_text(function: Callable[[bytes | None], tuple], fields: str) -> Callable[..., Column]:
-    """A vectorised UDF that applies ``function`` to the UTF-8 bytes of every text.
+def per_batch(function: Callable[[list[bytes | None]], list[tuple]],
+              fields: str) -> Callable[..., Column]:
+    """A vectorised UDF that applies ``function`` to the UTF-8 bytes of a batch of texts.
 
-    ``function`` gets None for a null text and returns one value for each of
-    ``fields`` (a DDL string); the column is a struct of them.
+    ``function`` gets None for a null text and returns, for every text, one value for
+    each of ``fields`` (a DDL string); the column is a struct of them.
     """
     schema = T.StructType.fromDDL(fields)
     kind = to_arrow_type(schema)
 
     def run(texts: pa.Array) -> pa.Array:
-        rows = [function(text) for text in texts.cast(pa.binary()).to_pylist()]
+        rows = function(texts.cast(pa.binary()).to_pylist())
         columns = zip(*rows) if rows else [[] for _ in kind]
         return pa.StructArray.from_arrays(
             [pa.array(list(values), field.type) for values, field in zip(columns, kind)],
             fields=list(kind))
 
     return F.arrow_udf(run, schema)
+
+
+def per_text(function: Callable[[bytes | None], tuple], fields: str) -> Callable[..., Column]:
+    """Like ``per_batch``, for a ``function`` of one text."""
+    return per_batch(lambda texts: [function(text) for text in texts], fields)

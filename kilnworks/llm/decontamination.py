@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import islice
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnworks.llm.common import per_text
+from kilnworks.llm.common import per_batch
 
 NOT_WORDS = re.compile(r"[\W_]+")
 
@@ -98,6 +98,11 @@ class ItemIndex:
                     found[number] = {"item_id": item_id, "distance": distance}
         return list(found.values())
 
+    def release(self) -> None:
+        """Free the automaton and the masks; the next search builds them again."""
+        for built in ("pieces", "masks"):
+            vars(self).pop(built, None)
+
 
 def item_blocks(items: DataFrame, block: int) -> Iterator[list[tuple[int, str]]]:
     rows = ((row["item_id"], row["text"]) for row in
@@ -114,12 +119,19 @@ def leaked_items(text: Column | str, items: DataFrame, error_percent: int = 5,
     punctuation and white space don't count; up to ``error_percent`` edits for each
     hundred characters of the item are allowed, and none in items shorter than
     ``min_chars``, which must stand there as whole words. ``distance`` is the smallest over
-    all places. Null items and items without a word are left out. Items come to the tasks in
-    blocks of ``block``, each with an automaton of its own.
+    all places. Null items and items without a word are left out. A batch of texts is
+    searched for one block of ``block`` items after another, so a worker holds one automaton
+    at a time, however many items there are.
     """
-    columns = [
-        per_text(lambda text, index=ItemIndex(part, error_percent, min_chars): (index.find(text),),
-                 "items array<struct<item_id: long, distance: int>>")(text)["items"]
-        for part in item_blocks(items, block)]
-    nothing = F.array().cast("array<struct<item_id: long, distance: int>>")
-    return reduce(F.concat, columns) if columns else nothing
+    indexes = [ItemIndex(part, error_percent, min_chars) for part in item_blocks(items, block)]
+
+    def search(texts: list[bytes | None]) -> list[tuple]:
+        found: list[list[dict]] = [[] for _ in texts]
+        for index in indexes:
+            for leaks, text in zip(found, texts):
+                leaks += index.find(text)
+            if len(indexes) > 1:
+                index.release()
+        return [(leaks,) for leaks in found]
+
+    return per_batch(search, "items array<struct<item_id: long, distance: int>>")(text)["items"]
