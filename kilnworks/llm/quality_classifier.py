@@ -8,10 +8,11 @@ that into the probability of good quality.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnworks.llm.common import bounded_sample, per_text
@@ -48,38 +49,60 @@ class ByteConvNet:
             total += self.filters[place][data[place:place + n]]
         return total.reshape(-1, CHUNK, total.shape[1])
 
+    def strongest(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strongest response of every filter in every chunk, and its place there."""
+        found = self.responses(block)
+        where = found.argmax(axis=1)
+        return np.tanh(np.take_along_axis(found, where[:, None], 1)[:, 0] + self.bias), where
+
+    def features(self, data: np.ndarray) -> tuple[np.ndarray, int]:
+        """Mean and maximum of the chunks' strongest responses, and the number of chunks."""
+        tops = (np.tanh(self.responses(block).max(axis=1) + self.bias) for block in blocks(data))
+        sums, peaks, sizes = zip(*((top.sum(axis=0), top.max(axis=0), len(top)) for top in tops))
+        return np.concatenate([sum(sums) / sum(sizes), np.max(peaks, axis=0)]), sum(sizes)
+
+    def probability(self, features: np.ndarray) -> float:
+        z = features @ self.weights + self.offset[0]
+        return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+
     def score(self, text: bytes | None) -> float:
         """The probability that a text is good; null counts as empty."""
-        data, step = padded(text or b""), BLOCK_CHUNKS * CHUNK
-        peak, total, chunks = 0.0, 0.0, 0
-        for at in range(0, len(data) - WIDTH + 1, step):
-            top = np.tanh(self.responses(data[at:at + step + WIDTH - 1]).max(axis=1) + self.bias)
-            peak = np.maximum(peak, top.max(axis=0)) if chunks else top.max(axis=0)
-            total, chunks = total + top.sum(axis=0), chunks + len(top)
-        z = np.concatenate([total / chunks, peak]) @ self.weights + self.offset[0]
-        return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+        return self.probability(self.features(padded(text or b""))[0])
 
     def column(self, text: Column | str) -> Column:
         """The score of a text column."""
         return per_text(lambda text: (self.score(text),), "score double")(text)["score"]
 
     def gradients(self, text: bytes, label: int) -> list[np.ndarray]:
-        """Of the log loss, for one text, in the order of ``parts``."""
+        """Of the log loss, for one text, in the order of ``parts``.
+
+        The text is passed twice, block by block: once for its features and once for
+        the slopes, so memory doesn't grow with its length.
+        """
         data = padded(text)
-        found = self.responses(data)
-        where = found.argmax(axis=1)
-        top = np.tanh(np.take_along_axis(found, where[:, None], 1)[:, 0] + self.bias)
-        features = np.concatenate([top.mean(axis=0), top.max(axis=0)])
-        error = 1 / (1 + np.exp(-np.clip(features @ self.weights + self.offset[0], -30, 30))) - label
-        n = top.shape[1]
-        back = np.tile(error * self.weights[:n] / len(top), (len(top), 1))
-        back[top.argmax(axis=0), np.arange(n)] += error * self.weights[n:]
-        back *= 1 - top * top
-        filters = np.zeros_like(self.filters)
-        start = where + np.arange(len(top))[:, None] * CHUNK
-        for place in range(WIDTH):
-            np.add.at(filters[place], (data[start + place], np.arange(n)), back)
-        return [filters, back.sum(axis=0), error * features, np.array([error])]
+        features, chunks = self.features(data)
+        error = self.probability(features) - label
+        n = len(self.bias)
+        filters, bias, unmet = np.zeros_like(self.filters), np.zeros(n), np.ones(n, bool)
+        for block in blocks(data):
+            top, where = self.strongest(block)
+            back = np.tile(error * self.weights[:n] / chunks, (len(top), 1))
+            peaks = unmet & (top.max(axis=0) >= features[n:])
+            back[top.argmax(axis=0)[peaks], peaks.nonzero()[0]] += error * self.weights[n:][peaks]
+            unmet &= ~peaks
+            back *= 1 - top * top
+            start = where + np.arange(len(top))[:, None] * CHUNK
+            for place in range(WIDTH):
+                np.add.at(filters[place], (block[start + place], np.arange(n)), back)
+            bias += back.sum(axis=0)
+        return [filters, bias, error * features, np.array([error])]
+
+
+def blocks(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Padded bytes in parts of up to ``BLOCK_CHUNKS`` chunks."""
+    step = BLOCK_CHUNKS * CHUNK
+    for at in range(0, len(data) - WIDTH + 1, step):
+        yield data[at:at + step + WIDTH - 1]
 
 
 def padded(text: bytes) -> np.ndarray:
@@ -89,17 +112,21 @@ def padded(text: bytes) -> np.ndarray:
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000,
-                     n_filters: int = 16, epochs: int = 6, batch: int = 16,
+                     sample_bytes: int = 64_000_000, n_filters: int = 16, epochs: int = 6, batch: int = 16,
                      rate: float = 0.01, seed: int = 5) -> ByteConvNet:
     """Fit the network to ``labels`` (``doc_id, quality``) of ``docs`` (``doc_id, text``).
 
     About ``sample_docs`` labelled documents are drawn by a hash of their id and
-    trained on whole, on the driver, with Adam. Null labels are left out, null texts
-    count as empty. Without labels the network stays as drawn.
+    trained on whole, on the driver, with Adam. If they have more than ``sample_bytes``
+    together, the longest are left out. Null labels are left out, null texts count as
+    empty. Without labels the network stays as drawn.
     """
     chosen = bounded_sample(labels.select("doc_id", "quality").dropna(), sample_docs)
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    so_far = F.sum(size).over(Window.orderBy(size, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect())
+            .join(F.broadcast(chosen), "doc_id").withColumn("so_far", so_far)
+            .filter(F.col("so_far") <= sample_bytes).orderBy("doc_id").collect())
     examples = [(bytes(row["text"] or b""), row["quality"]) for row in rows]
     net, order = ByteConvNet.random(n_filters, seed), np.random.default_rng(seed)
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parts()]
