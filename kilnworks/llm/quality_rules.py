@@ -18,16 +18,19 @@ SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: The least distance between a group's upper quartile and its limit, per share.
-#: It keeps a group in which nearly all documents are alike from rejecting the
-#: first one that differs a little.
+#: The least distance between a group's usual range and its limit, per share. It keeps
+#: a group in which nearly all documents are alike from rejecting the first one that
+#: differs a little; one line of three that repeats is ordinary in a short text.
 LEAST_MARGINS = {
     "symbol_share": 0.02,
-    "capital_share": 0.1,
-    "dup_line_share": 0.5,
-    "repeat_share": 0.4,
+    "capital_share": 0.05,
+    "dup_line_share": 0.35,
+    "repeat_share": 0.3,
 }
 
+#: The median, the upper quartile, and the ranks up to which a usual range may reach.
+RANKS = (0.5, 0.75, 0.8, 0.85, 0.9, 0.95, 0.99)
+
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, n_lines long, n_capitals long")
 
@@ -75,17 +78,21 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50)
     })
 
 
-def group_limits(measured: DataFrame, min_group: int = 200, spread: float = 3.0) -> DataFrame:
+def group_limits(measured: DataFrame, min_group: int = 200, spread: float = 2.0) -> DataFrame:
     """The highest accepted shares per (lang, source).
 
-    A limit is the upper quartile plus ``spread`` times the distance between the
-    quartiles. Groups of fewer than ``min_group`` documents take the limits of
+    A group's usual range ends at its upper quartile at first. The limit lies above that
+    end by ``spread`` times its distance from the median, or by the least margin. Each
+    further quantile of ``RANKS`` that is within the limit becomes the new end and moves
+    the limit; one far above it, as where a tenth of a group is junk, doesn't. Groups of fewer than ``min_group`` documents take the limits of
     their language, and languages as small as that those of the whole corpus:
     the groups' sketches are merged for these, no document is read again.
     """
     def limit(sketch, share):
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(spread * (high - low), F.lit(LEAST_MARGINS[share]))
+        at = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, RANKS)))
+        above = lambda end: end + F.greatest(spread * (end - at[0]), F.lit(LEAST_MARGINS[share]))
+        return F.aggregate(F.slice(at, 3, len(RANKS)), at[1],
+                           lambda end, value: F.when(value <= above(end), value).otherwise(end), above)
 
     merged = lambda: [F.sum("n").alias("n"),
                       *(F.kll_merge_agg_double(s).alias(s) for s in LEAST_MARGINS)]
@@ -105,7 +112,7 @@ def group_limits(measured: DataFrame, min_group: int = 200, spread: float = 3.0)
 
 
 def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                        min_group: int = 200, spread: float = 3.0) -> DataFrame:
+                        min_group: int = 200, spread: float = 2.0) -> DataFrame:
     """Judge every document by the base rules and by the limits of its language and source.
 
     Takes ``doc_id, text, lang, source`` (other columns are ignored) and returns one
