@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from kilnworks.llm.decontamination import leaked_items, least_distance, letter_masks, plain
-from kilnworks.llm.language_id import learn_profiles, letters
+from kilnworks.llm.language_id import LENGTHS, Encoder, learn_profiles, letters, unit
 from kilnworks.llm.quality_classifier import ByteConvNet, train_classifier
 from kilnworks.llm.quality_rules import (
     LEAST_MARGINS, RANKS, apply_quality_rules, group_limits, text_counts)
@@ -92,6 +92,28 @@ def test_short_texts_of_a_known_language_stay(spark):
     assert kept == set(range(330))
 
 
+def test_profiles_hold_every_text(spark):
+    """The prototype and the usual cosines equal those computed from all rows in one place."""
+    rows = [(i, prose(i, 3), "xa") for i in range(4500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    profiles = learn_profiles(docs)
+    encoder = Encoder(profiles.prototypes.shape[1], profiles.seed)
+    prototype = unit(sum(encoder.encode(text).astype(float) for _, text, _ in rows))
+    assert profiles.prototypes[0] == pytest.approx(prototype, abs=1e-6)
+    spaced = [letters(text) for _, text, _ in rows]
+    for size, least in zip(LENGTHS[:3], profiles.least):
+        cosines = [prototype @ encoder.bundle(text[:size + 2]) for text in spaced if len(text) >= size + 2]
+        low, high = np.quantile(cosines, [0.25, 0.75], method="inverted_cdf")
+        assert least == pytest.approx(max(0, low - 3 * (high - low)), abs=1e-5)
+
+
+def test_remembering_few_trigrams_changes_nothing():
+    few, many = Encoder(64, 1, remembered=256), Encoder(64, 1)
+    for seed in range(20):
+        text = prose(seed, 200) + "".join(map(chr, range(0x4E00 + 400 * seed, 0x5000 + 400 * seed)))
+        assert few.encode(text) == pytest.approx(many.encode(text), abs=1e-6)
+
+
 def test_number_signs_are_no_letters():
     assert letters("½ ² Ⅷ 12 ٣ a1b É") == " a b é "
     assert not letters("½ ²").strip()
