@@ -193,6 +193,15 @@ def test_the_model_learns_what_follows(spark):
     assert row["score"] > 0.5 * row["base_score"]
 
 
+def test_the_model_learns_from_every_word(spark):
+    """Only the second of four tokens depends on the one before it."""
+    rows = [(i, "red up x" if i % 2 else "blue down x") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    asked = spark.createDataFrame([(1, "red up x"), (2, "red down x")], "doc_id long, text string")
+    scores = {row["doc_id"]: row["score"] for row in score_texts(asked, docs, covered=1.0).collect()}
+    assert scores[1] > scores[2] + 0.5
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
