@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kilnworks.operators.components import connected_components
-from kilnworks.llm.language_model import LogBilinear, score_texts
+from kilnworks.llm.language_model import LogBilinear, Trainer, score_texts, split_words
 from kilnworks.llm.near_duplicates import near_duplicates
 from kilnworks.llm.packing import pack_documents
 from kilnworks.llm.sharding import shard_by_bytes
@@ -202,6 +204,52 @@ def test_the_model_learns_from_every_word(spark):
     assert scores[1] > scores[2] + 0.5
 
 
+def test_a_training_step_is_the_plain_one_at_less_cost():
+    """Words that a step doesn't meet cost it little, and the vectors are those of whole-table sums."""
+    size, dims, draw = 20_000, 32, np.random.default_rng(5)
+    shares = np.full(size, 1 / size)
+    quick, plain = (LogBilinear.untrained(shares, dims) for _ in range(2))
+    trainer = Trainer(quick, shares, 0.02, 1)
+    squares = [np.full_like(part, 1e-6) for part in plain.parts]
+
+    def plain_step(first, second, target, others):
+        contexts, words, places, bias = plain.parts
+        expected = contexts[first] * places[0] + contexts[second] * places[1]
+        level = bias - np.log(shares * 64)
+        real = -1 / (1 + np.exp((expected * words[target]).sum(axis=1) + level[target])) / len(target)
+        fake = 1 / (1 + np.exp(-(expected @ words[others].T + level[others]))) / len(target)
+        back = real[:, None] * words[target] + fake @ words[others]
+        slopes = [np.zeros_like(part) for part in plain.parts]
+        np.add.at(slopes[0], first, back * places[0])
+        np.add.at(slopes[0], second, back * places[1])
+        np.add.at(slopes[1], target, real[:, None] * expected)
+        np.add.at(slopes[1], others, fake.T @ expected)
+        slopes[2][:] = (back * contexts[first]).sum(axis=0), (back * contexts[second]).sum(axis=0)
+        np.add.at(slopes[3], target, real)
+        np.add.at(slopes[3], others, fake.sum(axis=0))
+        for part, slope, square in zip(plain.parts, slopes, squares):
+            square += 0.01 * (slope * slope - square)
+            part -= 0.02 * slope / (np.sqrt(square) + 1e-4)
+
+    times = [[], []]
+    for others in trainer.drawn(20):
+        tokens = draw.integers(0, size, (3, 256)) // draw.integers(1, 500, (3, 256))
+        for step, taken in zip((trainer.step, plain_step), times):
+            start = time.process_time()
+            step(*tokens, others)
+            taken.append(time.process_time() - start)
+    assert quick.flat() == pytest.approx(plain.flat(), abs=1e-9)
+    assert min(times[0]) < 0.6 * min(times[1])
+
+
+def test_words_split_as_in_python():
+    texts = ["  The cat\x0b\x0cSAT\r\n", None, "", " \t", "\x1c a\x1f\u00a0B \u00c4rger", "end"]
+    words, counts = split_words(pa.array(texts))
+    expected = [(text or "").encode().lower().split() for text in texts]
+    assert words.cast("binary").to_pylist() == [word for found in expected for word in found]
+    assert counts.tolist() == [len(found) for found in expected]
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
